@@ -36,6 +36,19 @@ def distinct_redemptions(redemptions: DataFrame) -> DataFrame:
     return redemptions.dropDuplicates(["redemption_id"])
 
 
+def distinct_redemptions_by_date(redemptions: DataFrame) -> DataFrame:
+    """Collapse repeated deliveries inside a range partitioning by date, for storage.
+
+    Copies share ``redemption_date`` and ``redemption_id``, so range-partitioning on
+    that pair keeps every copy in one partition and the de-duplication needs no second
+    exchange. Each partition then holds a contiguous range of dates (split inside a date
+    by id, so one busy day cannot overload a task), which makes a year-partitioned write
+    produce few, date-sorted files instead of one file per task and year.
+    """
+    keys = ["redemption_date", "redemption_id"]
+    return redemptions.repartitionByRange(*keys).dropDuplicates(keys)
+
+
 def redemption_keys(r: DataFrame | None = None) -> dict[str, Column]:
     """The five hashed keys of a redemption row, by output name."""
     return {

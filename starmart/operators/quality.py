@@ -30,18 +30,32 @@ def check_not_null(df: DataFrame, col: str) -> DataFrame:
     return df.filter(F.col(col).isNull())
 
 
+def orphan_keys(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
+    """Distinct non-null values of ``child.col`` with no ``parent.field``, with row counts.
+
+    The child side is first reduced to one row per key value with map-side combining,
+    so a key held by a large share of the child rows costs one partial row per task;
+    the anti-join then compares distinct values only.
+    """
+    keys = parent.select(F.col(field).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
+    values = (child.filter(F.col(col).isNotNull())
+              .groupBy(F.col(col).alias("missing_id")).agg(F.count(F.lit(1)).alias("rows")))
+    return values.join(keys, values["missing_id"] == keys["_pk"], "left_anti")
+
+
 def check_relationships(child: DataFrame, col: str, parent: DataFrame, field: str,
                         row_id: str | None = None) -> DataFrame:
     """Child rows whose non-null ``col`` matches no ``field`` of ``parent``.
 
     Returns ``row_id`` (the child's first column unless given) and ``missing_id``. The
-    parent keys are reduced to a distinct set before the anti-join.
+    orphan values are found on distinct keys first (see ``orphan_keys``); child rows are
+    then semi-joined with that usually small set, which Spark broadcasts when its
+    measured size allows.
     """
     rid = row_id or child.columns[0]
-    keys = parent.select(F.col(field).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
-    c = child.select(F.col(rid).alias("row_id"), F.col(col).alias("missing_id")).filter(
-        F.col("missing_id").isNotNull())
-    return c.join(keys, c["missing_id"] == keys["_pk"], "left_anti")
+    missing = orphan_keys(child, col, parent, field).select(F.col("missing_id").alias("_m"))
+    c = child.select(F.col(rid).alias("row_id"), F.col(col).alias("missing_id"))
+    return c.join(missing, c["missing_id"] == missing["_m"], "left_semi")
 
 
 # The seven declared foreign keys of the raw tables: child table, column, parent, field.
@@ -237,8 +251,11 @@ def quality_report(tables: dict[str, DataFrame], rules: Sequence[Rule] | None =
         if r.kind == "unique":
             parts.append(_failures(check_unique(tables[r.table], r.column), r))
         elif r.kind == "relationships":
-            parts.append(_failures(check_relationships(
-                tables[r.table], r.column, tables[r.parent], r.field), r))
+            orphans = orphan_keys(tables[r.table], r.column, tables[r.parent], r.field)
+            parts.append(orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long")
+                                     .alias("failures")).select(
+                F.lit(r.table).alias("table_name"), F.lit(r.column).alias("column_name"),
+                F.lit(r.kind).alias("rule"), "failures"))
         elif r.kind != "not_null":
             raise ValueError(f"unknown rule kind {r.kind!r}")
     return _union(parts)
@@ -257,22 +274,23 @@ def classify_redemptions(redemptions: DataFrame, vouchers: DataFrame, students:
 
     Repeats are found by grouping identical rows (map-side combined): one copy of each
     group stays a candidate, the other copies come back as ``repeated``. Each parent
-    check is a left join against the parent's distinct ids, flagged with a marker.
+    check finds the orphan ids on distinct keys first and left-joins that small set, so
+    the skewed voucher, student and course keys never meet the full parent tables.
     """
     cols = redemptions.columns
     groups = redemptions.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
 
-    def known(df: DataFrame, key: str, flag: str) -> DataFrame:
-        return df.select(F.col(key).alias(key)).filter(F.col(key).isNotNull()).distinct() \
-            .withColumn(flag, F.lit(True))
+    def unknown(key: str, parent: DataFrame, flag: str) -> DataFrame:
+        return (orphan_keys(redemptions, key, parent, key)
+                .select(F.col("missing_id").alias(key), F.lit(True).alias(flag)))
 
-    g = (groups.join(known(vouchers, "voucher_id", "_v"), "voucher_id", "left")
-         .join(known(students, "student_id", "_s"), "student_id", "left")
-         .join(known(courses, "course_id", "_c"), "course_id", "left"))
+    g = (groups.join(unknown("voucher_id", vouchers, "_v"), "voucher_id", "left")
+         .join(unknown("student_id", students, "_s"), "student_id", "left")
+         .join(unknown("course_id", courses, "_c"), "course_id", "left"))
     d = F.col("redemption_date")
-    reason = (F.when(F.col("_v").isNull(), F.lit("unknown_voucher"))
-              .when(F.col("_s").isNull(), F.lit("unknown_student"))
-              .when(F.col("_c").isNull(), F.lit("unknown_course"))
+    reason = (F.when(F.col("_v"), F.lit("unknown_voucher"))
+              .when(F.col("_s"), F.lit("unknown_student"))
+              .when(F.col("_c"), F.lit("unknown_course"))
               .when(F.col("discount_applied").isNull(), F.lit("null_discount"))
               .when((d < F.lit(first_day).cast("date")) | (d > F.lit(last_day).cast("date")),
                     F.lit("date_outside_calendar")))

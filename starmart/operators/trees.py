@@ -10,7 +10,8 @@ empty; the only value that reaches the Spark driver per level is the frontier's
 Join strategy per level: the frontier is broadcast when its counted row count is at
 most ``broadcast_rows`` (a proven size bound); beyond that, both sides are shuffled on
 the parent key and adaptive execution splits a parent with a huge number of children.
-The edge table itself is never broadcast and never collected.
+The edge table itself is never broadcast, collected or copied: each level re-reads
+its narrow projection from the source, which is deterministic and cheap to recompute.
 
 A downward walk from the roots (rows with a null parent) cannot enter a cycle when ids
 are unique, because a node on a cycle has no root above it. Self-parents, cycles,
@@ -84,7 +85,6 @@ def walk_down(nodes: DataFrame, id_col: str, parent_col: str, label_col: str | N
                          *label, *[F.col(a) for a in attrs if a not in (id_col, parent_col)])
     if check_unique:
         assert_unique_ids(edges, "_id")
-    edges = edges.checkpoint(eager=True)
 
     own_attrs = [a for a in attrs if a not in (id_col, parent_col)]
     roots = edges.filter(F.col("_parent").isNull()).select(
@@ -148,8 +148,7 @@ def walk_up(nodes: DataFrame, id_col: str, parent_col: str, start: DataFrame,
     spark = nodes.sparkSession
     checkpoint_dir(spark)
     keep = [k for k in keep if k not in (id_col, parent_col)]
-    edges = nodes.select(F.col(id_col).alias("_id"), F.col(parent_col).alias("_parent"),
-                         *keep).checkpoint(eager=True)
+    edges = nodes.select(F.col(id_col).alias("_id"), F.col(parent_col).alias("_parent"), *keep)
     first = start.select(F.col(start.columns[0]).alias("_start"))
     frontier = edges.join(first, edges["_id"] == first["_start"], "inner").select(
         "_start", "_id", "_parent", *keep, F.lit(1).alias("level"),

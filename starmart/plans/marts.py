@@ -115,7 +115,8 @@ def build_marts(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE
      divisions) = load(spark, data_dir, "raw_vouchers", "raw_courses", "raw_students",
                        "raw_voucher_redemptions", "raw_categories", "raw_employees",
                        "raw_departments", "raw_divisions")
-    fact_input = facts.distinct_redemptions(redemptions) if distinct_fact else redemptions
+    fact_input = (facts.distinct_redemptions_by_date(redemptions) if distinct_fact
+                  else redemptions)
     return {
         "dim_voucher": dims.dim_voucher(vouchers, as_of),
         "dim_course": dims.dim_course(courses),
@@ -158,7 +159,7 @@ def publish_fact_voucher_redemption(spark: SparkSession, data_dir: str,
                                     out_path: str | None = None) -> DataFrame:
     """Store the fact (over distinct redemptions) partitioned by year; return it read back."""
     target = out_path or scratch_path(spark, "fact")
-    r = facts.distinct_redemptions(load_one(spark, data_dir, "raw_voucher_redemptions"))
+    r = facts.distinct_redemptions_by_date(load_one(spark, data_dir, "raw_voucher_redemptions"))
     fact = facts.fact_voucher_redemption(r)
     return publish_table(fact, target, partition_by=["redemption_year"],
                          sort_by=["redemption_date"])
