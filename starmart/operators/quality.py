@@ -213,52 +213,73 @@ def declared_rules() -> list[Rule]:
     return rules
 
 
-def _table_row_rules(table: str, df: DataFrame, rules: list[Rule]) -> DataFrame:
-    """not_null failures of one table, all counted in a single aggregate pass."""
-    aggs = [F.count_if(F.col(r.column).isNull()).alias(f"_nn{i}") for i, r in enumerate(rules)]
-    counts = df.agg(*aggs)
-    stack = F.array(*[F.struct(F.lit(r.table).alias("table_name"),
-                               F.lit(r.column).alias("column_name"),
-                               F.lit(r.kind).alias("rule"),
-                               F.col(f"_nn{i}").cast("long").alias("failures"))
-                      for i, r in enumerate(rules)])
-    return counts.select(F.explode(stack).alias("_r")).select("_r.*")
+def _rule_entries(df: DataFrame, indexed: list[tuple[int, Rule]]) -> DataFrame:
+    """One pass over a table: ``(rule, value)`` entries for all of its rules.
 
-
-def _failures(df: DataFrame, rule: Rule) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
-        F.lit(rule.table).alias("table_name"), F.lit(rule.column).alias("column_name"),
-        F.lit(rule.kind).alias("rule"), "failures")
+    Each row emits its non-null value (as text) for every unique and relationships
+    rule, and a null-valued entry for every not-null rule whose column is null; the
+    entries are then counted per (rule, value) with map-side combining.
+    """
+    items = []
+    for i, r in indexed:
+        col = F.col(r.column)
+        if r.kind == "not_null":
+            items.append(F.when(col.isNull(), F.struct(F.lit(i).alias("rule_id"),
+                                                       F.lit(None).cast("string").alias("value"))))
+        else:
+            items.append(F.when(col.isNotNull(), F.struct(F.lit(i).alias("rule_id"),
+                                                          col.cast("string").alias("value"))))
+    entries = df.select(F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("_e"))
+    return (entries.select("_e.rule_id", "_e.value")
+            .groupBy("rule_id", "value").agg(F.count(F.lit(1)).alias("rows")))
 
 
 def quality_report(tables: dict[str, DataFrame], rules: Sequence[Rule] | None = None) -> DataFrame:
     """One row per rule: ``table_name, column_name, rule, failures`` (0 passes).
 
     Failures count values occurring more than once (unique), null rows (not_null) and
-    rows whose non-null key has no parent (relationships). Not-null rules of a table are
-    evaluated together in one pass; each unique and relationship rule is one aggregate
-    or anti-join, and the results are unioned into one small DataFrame.
+    rows whose non-null key has no parent (relationships). Every table is scanned once
+    for all of its rules (see ``_rule_entries``); relationship rules then anti-join the
+    counted child values with the distinct parent values tagged by rule, so a hot key
+    is one counted entry, not a hot join key.
     """
     rules = list(rules if rules is not None else declared_rules())
-    parts: list[DataFrame] = []
-    by_table: dict[str, list[Rule]] = {}
     for r in rules:
-        if r.kind == "not_null":
-            by_table.setdefault(r.table, []).append(r)
-    for table, rs in by_table.items():
-        parts.append(_table_row_rules(table, tables[table], rs))
-    for r in rules:
-        if r.kind == "unique":
-            parts.append(_failures(check_unique(tables[r.table], r.column), r))
-        elif r.kind == "relationships":
-            orphans = orphan_keys(tables[r.table], r.column, tables[r.parent], r.field)
-            parts.append(orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long")
-                                     .alias("failures")).select(
-                F.lit(r.table).alias("table_name"), F.lit(r.column).alias("column_name"),
-                F.lit(r.kind).alias("rule"), "failures"))
-        elif r.kind != "not_null":
+        if r.kind not in ("unique", "not_null", "relationships"):
             raise ValueError(f"unknown rule kind {r.kind!r}")
-    return _union(parts)
+    spark = next(iter(tables.values())).sparkSession
+    by_table: dict[str, list[tuple[int, Rule]]] = {}
+    for i, r in enumerate(rules):
+        by_table.setdefault(r.table, []).append((i, r))
+    counts = _union([_rule_entries(tables[t], idx) for t, idx in by_table.items()])
+
+    kind = {i: r.kind for i, r in enumerate(rules)}
+    unique_ids = [i for i, k in kind.items() if k == "unique"]
+    null_ids = [i for i, k in kind.items() if k == "not_null"]
+    rel = [(i, r) for i, r in enumerate(rules) if r.kind == "relationships"]
+
+    parts = [
+        counts.filter(F.col("rule_id").isin(unique_ids) & (F.col("rows") > 1))
+        .groupBy("rule_id").agg(F.count(F.lit(1)).alias("failures")),
+        counts.filter(F.col("rule_id").isin(null_ids))
+        .groupBy("rule_id").agg(F.sum("rows").alias("failures")),
+    ]
+    if rel:
+        parents = _union([
+            tables[r.parent].select(F.lit(i).alias("rule_id"),
+                                    F.col(r.field).cast("string").alias("value"))
+            .filter(F.col("value").isNotNull()) for i, r in rel]).distinct()
+        child = counts.filter(F.col("rule_id").isin([i for i, _ in rel]))
+        parts.append(child.join(parents, ["rule_id", "value"], "left_anti")
+                     .groupBy("rule_id").agg(F.sum("rows").alias("failures")))
+    found = _union(parts)
+    catalog = spark.createDataFrame(
+        [(i, r.table, r.column, r.kind) for i, r in enumerate(rules)],
+        "rule_id int, table_name string, column_name string, rule string")
+    return (catalog.join(found, "rule_id", "left")
+            .select("table_name", "column_name", "rule",
+                    F.coalesce(F.col("failures").cast("long"), F.lit(0).cast("long"))
+                    .alias("failures")))
 
 
 # ------------------------------------------------------------- quarantine

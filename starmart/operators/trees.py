@@ -2,10 +2,11 @@
 
 Spark has no recursive DataFrame operator that copes with large or damaged trees, so
 the walks here are frontier loops: one join per tree level between the current level
-(the frontier) and the edge table. Each frontier is checkpointed to the shared
-checkpoint folder, which cuts the lineage (no plan grows with the depth) and keeps the
-finished levels safe if an executor is lost. The loop stops when a level comes back
-empty; the only value that reaches the Spark driver per level is the frontier's row count.
+(the frontier) and the edge table. Each frontier is stored as a Parquet table in the
+shared checkpoint folder (``materialize``), which cuts the lineage (no plan grows with
+the depth) and keeps the finished levels safe if an executor is lost. The loop stops
+when a level comes back empty; the only value that reaches the Spark driver per level
+is the frontier's row count, observed on the write itself.
 
 Join strategy per level: the frontier is broadcast when its counted row count is at
 most ``broadcast_rows`` (a proven size bound); beyond that, both sides are shuffled on
@@ -23,10 +24,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starmart.session import checkpoint_dir
+from starmart.session import scratch_path
 
 DEFAULT_MAX_DEPTH = 64
 DEFAULT_BROADCAST_ROWS = 200_000
@@ -56,6 +57,21 @@ def assert_unique_ids(nodes: DataFrame, id_col: str) -> None:
         raise DuplicateNodeId(f"id {dup[0][0]!r} occurs more than once in column {id_col}")
 
 
+def materialize(df: DataFrame, tag: str) -> tuple[DataFrame, int]:
+    """Write ``df`` as a Parquet table under the shared checkpoint folder; read it back.
+
+    Returns the stored table and its row count. The count is observed on the write
+    itself, so storing a level costs one job, and the stored copy cuts the lineage as a
+    reliable checkpoint does (Parquet, so it is also compact).
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, tag)
+    seen = Observation(f"{tag}-rows")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    rows = int(seen.get["rows"])
+    return spark.read.schema(df.schema).parquet(path), rows
+
+
 def _join_frontier(edges: DataFrame, parents: DataFrame, rows: int, broadcast_rows: int,
                    edge_key: str, parent_key: str) -> DataFrame:
     side = F.broadcast(parents) if rows <= broadcast_rows else parents
@@ -77,8 +93,6 @@ def walk_down(nodes: DataFrame, id_col: str, parent_col: str, label_col: str | N
 
     Raises ``TreeDepthExceeded`` if a level deeper than ``max_depth`` is non-empty.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
     attrs = _dedupe(list(keep) + list(parent_attrs) + list(root_attrs))
     label = [F.col(label_col).alias("_label")] if label_col else []
     edges = nodes.select(F.col(id_col).alias("_id"), F.col(parent_col).alias("_parent"),
@@ -97,8 +111,7 @@ def walk_down(nodes: DataFrame, id_col: str, parent_col: str, label_col: str | N
         *[F.lit(None).cast(nodes.schema[a].dataType).alias(f"parent_{a}")
           for a in parent_attrs],
     )
-    frontier = roots.checkpoint(eager=True)
-    rows = frontier.count()
+    frontier, rows = materialize(roots, "walk-level")
     levels = [frontier]
     depth = 1
     carried_root = [f"root_{a}" for a in root_attrs]
@@ -122,8 +135,7 @@ def walk_down(nodes: DataFrame, id_col: str, parent_col: str, label_col: str | N
             "root_id", *carried_root,
             *[F.col(f"_pa_{a}").alias(f"parent_{a}") for a in parent_attrs],
         )
-        frontier = children.checkpoint(eager=True)
-        rows = frontier.count()
+        frontier, rows = materialize(children, "walk-level")
         if rows > 0:
             if depth > max_depth:
                 raise TreeDepthExceeded(
@@ -145,15 +157,12 @@ def walk_up(nodes: DataFrame, id_col: str, parent_col: str, start: DataFrame,
     (1 for the start node, 2 for its parent, ...). A chain stops after a node whose
     parent is null, names no node, or names a node already on the chain, so loops end.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
     keep = [k for k in keep if k not in (id_col, parent_col)]
     edges = nodes.select(F.col(id_col).alias("_id"), F.col(parent_col).alias("_parent"), *keep)
     first = start.select(F.col(start.columns[0]).alias("_start"))
-    frontier = edges.join(first, edges["_id"] == first["_start"], "inner").select(
+    frontier, rows = materialize(edges.join(first, edges["_id"] == first["_start"], "inner").select(
         "_start", "_id", "_parent", *keep, F.lit(1).alias("level"),
-        F.array(F.col("_id")).alias("_seen")).checkpoint(eager=True)
-    rows = frontier.count()
+        F.array(F.col("_id")).alias("_seen")), "walk-up-level")
     levels = [frontier]
     level = 1
     while rows > 0:
@@ -164,8 +173,7 @@ def walk_up(nodes: DataFrame, id_col: str, parent_col: str, start: DataFrame,
         nxt = joined.filter(~F.array_contains(F.col("_seen"), F.col("_id"))).select(
             "_start", "_id", "_parent", *keep, (F.col("_plevel") + 1).alias("level"),
             F.array_append(F.col("_seen"), F.col("_id")).alias("_seen"))
-        frontier = nxt.checkpoint(eager=True)
-        rows = frontier.count()
+        frontier, rows = materialize(nxt, "walk-up-level")
         if rows > 0:
             if level > max_depth:
                 raise TreeDepthExceeded(f"chain longer than max_depth={max_depth}")
