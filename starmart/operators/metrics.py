@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import year_month
 from starmart.functions.ratios import count_pct, money_pct
-from starmart.operators.dimensions import dim_date, dim_voucher, full_name
+from starmart.operators.dimensions import dim_voucher, full_name
 from starmart.operators.facts import distinct_redemptions
 from starmart.operators.hierarchy import category_levels, course_node
 
@@ -270,5 +270,41 @@ def approx_students_per_voucher(redemptions: DataFrame, rsd: float = 0.01) -> Da
     return per.select("voucher_id", "redemptions", est.cast("long").alias("approx_students"))
 
 
-def calendar_for(spark, as_of) -> DataFrame:
-    return dim_date(spark, as_of)
+
+def voucher_cap_overrun(redemptions: DataFrame, vouchers: DataFrame) -> DataFrame:
+    """Capped vouchers redeemed, or counted as used, beyond their cap.
+
+    Redemptions are counted per voucher first (map-side combined, so the hot voucher is
+    one partial row per task) and then joined to the capped vouchers.
+    """
+    per_voucher = distinct_redemptions(redemptions).groupBy("voucher_id").agg(
+        F.count(F.lit(1)).alias("_n"))
+    v = vouchers.filter(F.col("max_uses").isNotNull()).select(
+        "voucher_id", "voucher_code", "voucher_type", "max_uses", "current_uses")
+    n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
+    j = v.join(per_voucher, "voucher_id", "left").select(
+        "voucher_id", "voucher_code", "voucher_type", "max_uses", "current_uses",
+        n.alias("redemptions"),
+        (n - F.col("max_uses")).alias("redemption_overrun"),
+        (F.col("current_uses") - F.col("max_uses")).alias("uses_overrun"))
+    return j.filter((F.col("redemption_overrun") > 0) | (F.col("uses_overrun") > 0))
+
+
+def order_total_reconciliation(redemptions: DataFrame) -> DataFrame:
+    """Orders whose stored total disagrees across lines or with the lines' net prices.
+
+    ``order_total`` is repeated on every line of an order; it should be one value and
+    equal the sum of line prices less discounts (a missing discount counts as 0).
+    Orders have a handful of lines, so the per-order aggregate is evenly spread.
+    """
+    r = distinct_redemptions(redemptions)
+    per_order = r.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("order_total").alias("order_totals"),
+        F.max("order_total").alias("order_total"),
+        (F.sum("course_price_at_redemption")
+         - F.coalesce(F.sum("discount_applied"), F.lit(0))).cast("decimal(21,2)")
+        .alias("line_net_total"))
+    diff = (F.col("order_total") - F.col("line_net_total")).cast("decimal(22,2)")
+    return (per_order.withColumn("difference", diff)
+            .filter((F.col("order_totals") > 1) | (F.col("difference") != 0)))

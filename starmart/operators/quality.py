@@ -327,3 +327,27 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def voucher_validity_violations(redemptions: DataFrame, vouchers: DataFrame) -> DataFrame:
+    """Distinct redemptions made outside their voucher's terms, with the first breach.
+
+    Reasons, in order: ``before_valid_from``, ``after_valid_until`` (by redemption
+    date) and ``below_min_order`` (order total under the voucher's minimum). Redemptions
+    of unknown vouchers are left to the relationship check. The join key is the skewed
+    voucher id, so Spark broadcasts the voucher terms when their measured size allows
+    and otherwise lets adaptive execution split the hot voucher's partition.
+    """
+    from starmart.operators.facts import distinct_redemptions
+
+    r = distinct_redemptions(redemptions).select(
+        "redemption_id", "voucher_id", "redemption_date", "order_total")
+    v = vouchers.select("voucher_id", "valid_from", "valid_until", "min_order_value")
+    d = F.col("redemption_date")
+    reason = (F.when(d < F.col("valid_from"), F.lit("before_valid_from"))
+              .when(d > F.col("valid_until"), F.lit("after_valid_until"))
+              .when(F.col("order_total") < F.col("min_order_value"), F.lit("below_min_order")))
+    return (r.join(v, "voucher_id", "inner")
+            .select("redemption_id", "voucher_id", "redemption_date", "valid_from", "valid_until",
+                    "order_total", "min_order_value", reason.alias("reason"))
+            .filter(F.col("reason").isNotNull()))

@@ -20,6 +20,8 @@ JOBS = {
     "monthly_revenue_by_country": reports.monthly_revenue_by_country,
     "category_subtree_revenue": reports.category_subtree_revenue,
     "approx_students_per_voucher": reports.approx_students_per_voucher,
+    "voucher_cap_overrun": reports.voucher_cap_overrun,
+    "order_total_reconciliation": reports.order_total_reconciliation,
     # hierarchies
     "category_parents": hierarchies.category_parents,
     "category_tree": hierarchies.category_tree,
@@ -65,6 +67,7 @@ JOBS = {
     "student_email_conflicts": quality.student_email_conflicts,
     "quality_report": quality.quality_report,
     "quarantine_redemptions": quality.quarantine_redemptions,
+    "voucher_validity_violations": quality.voucher_validity_violations,
     # loads
     "append_redemption_batch": loads.append_redemption_batch,
     "assign_redemption_ids": loads.assign_redemption_ids,

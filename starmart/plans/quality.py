@@ -75,3 +75,9 @@ def quarantine_redemptions(spark: SparkSession, data_dir: str,
     publish_table(classified.filter("reason IS NULL").select(*cols), f"{base}/clean")
     return publish_table(classified.filter("reason IS NOT NULL").select(*cols, "reason"),
                          f"{base}/quarantine")
+
+
+def voucher_validity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redemptions outside their voucher's validity window or minimum order value."""
+    r, v = load(spark, data_dir, "raw_voucher_redemptions", "raw_vouchers")
+    return q.voucher_validity_violations(r, v)

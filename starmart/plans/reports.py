@@ -96,3 +96,14 @@ def category_subtree_revenue(spark: SparkSession, data_dir: str, prefix: str = "
 def approx_students_per_voucher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per voucher: exact redemptions and an estimated number of distinct students."""
     return metrics.approx_students_per_voucher(load_one(spark, data_dir, REDEMPTIONS))
+
+
+def voucher_cap_overrun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capped vouchers redeemed or used beyond their cap."""
+    r, v = load(spark, data_dir, REDEMPTIONS, "raw_vouchers")
+    return metrics.voucher_cap_overrun(r, v)
+
+
+def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose stored total disagrees across lines or with the lines' net prices."""
+    return metrics.order_total_reconciliation(load_one(spark, data_dir, REDEMPTIONS))
