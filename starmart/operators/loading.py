@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import checkpoint_dir
+from starmart.sources.sinks import materialize
 
 # Bits of monotonically_increasing_id() that hold the row number inside a partition.
 _ROW_BITS = 33
@@ -62,17 +62,24 @@ def assign_ids(batch: DataFrame, id_col: str, order_by: Sequence[str], start_aft
     """Number ``batch`` rows ``start_after + 1`` upward in ``order_by`` order.
 
     Distributed, without a single-partition window: the batch is range-partitioned and
-    sorted on ``order_by``, each row gets its position inside its partition, the
-    per-partition row counts (one row per partition) become offsets through a running
-    sum, and those offsets are broadcast back. The numbered rows are checkpointed once,
-    so recomputation after a lost executor cannot renumber them. Rows tied on
-    ``order_by`` receive a consecutive block of ids in an unspecified order.
+    sorted on ``order_by`` (ties broken by a row hash), each row gets its position inside
+    its partition, the per-partition row counts (one row per partition) become offsets
+    through a running sum, and those offsets are broadcast back. The positioned rows
+    are stored once in the shared checkpoint folder, so recomputation after a lost
+    executor cannot renumber them. Rows tied on ``order_by`` receive a consecutive
+    block of ids in an unspecified order.
     """
     spark = batch.sparkSession
-    checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = batch.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    # Rows tied on order_by may be numbered in any order, so a hash of the whole row
+    # breaks ties: a burst of rows sharing one timestamp spreads over several range
+    # partitions instead of loading a single task.
+    tie = F.xxhash64(*[F.col(c) for c in batch.columns]).alias("_tie")
+    keys = [*order_by, "_tie"]
+    ordered = (batch.select("*", tie).repartitionByRange(n, *keys)
+               .sortWithinPartitions(*keys).drop("_tie"))
+    tagged, _ = materialize(ordered.withColumn("_mid", F.monotonically_increasing_id()),
+                            "numbered-batch")
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
     row = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))

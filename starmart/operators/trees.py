@@ -24,10 +24,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import scratch_path
+from starmart.sources.sinks import materialize
 
 DEFAULT_MAX_DEPTH = 64
 DEFAULT_BROADCAST_ROWS = 200_000
@@ -57,21 +57,6 @@ def assert_unique_ids(nodes: DataFrame, id_col: str) -> None:
         raise DuplicateNodeId(f"id {dup[0][0]!r} occurs more than once in column {id_col}")
 
 
-def materialize(df: DataFrame, tag: str) -> tuple[DataFrame, int]:
-    """Write ``df`` as a Parquet table under the shared checkpoint folder; read it back.
-
-    Returns the stored table and its row count. The count is observed on the write
-    itself, so storing a level costs one job, and the stored copy cuts the lineage as a
-    reliable checkpoint does (Parquet, so it is also compact).
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, tag)
-    seen = Observation(f"{tag}-rows")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    rows = int(seen.get["rows"])
-    return spark.read.schema(df.schema).parquet(path), rows
-
-
 def _join_frontier(edges: DataFrame, parents: DataFrame, rows: int, broadcast_rows: int,
                    edge_key: str, parent_key: str) -> DataFrame:
     side = F.broadcast(parents) if rows <= broadcast_rows else parents

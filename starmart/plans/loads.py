@@ -11,7 +11,7 @@ from starmart.operators import loading
 from starmart.plans.common import LOAD_TIME, load
 from starmart.session import scratch_path
 from starmart.sources.schemas import RAW_REDEMPTIONS, RAW_VOUCHERS, VOUCHER_VALUE_COLUMNS
-from starmart.sources.sinks import publish_table
+from starmart.sources.sinks import materialize, publish_table
 
 BATCH_EXTRA = ["received_at", "promo_channel"]
 
@@ -82,8 +82,8 @@ def apply_voucher_changes(spark: SparkSession, data_dir: str, store_dir: str | N
     """Upsert the pending voucher changes into the stored voucher table and return it.
 
     The store is seeded from the extract's vouchers on first use. The merged table is
-    checkpointed before it replaces the stored one, so the write never reads the files
-    it is replacing.
+    first stored in the shared checkpoint folder, so the write that replaces the stored
+    table never reads the files it is replacing.
     """
     store = (store_dir or scratch_path(spark, "vouchers")).rstrip("/")
     raw, changes = load(spark, data_dir, "raw_vouchers", "voucher_changes")
@@ -92,7 +92,7 @@ def apply_voucher_changes(spark: SparkSession, data_dir: str, store_dir: str | N
     current = spark.read.schema(raw.schema).parquet(store).select(*RAW_VOUCHERS.column_names)
     value_cols = [c for c, _ in VOUCHER_VALUE_COLUMNS]
     merged = loading.apply_updates(current, changes, "voucher_id", value_cols, now)
-    merged = merged.checkpoint(eager=True)
+    merged, _ = materialize(merged, "merged-vouchers")
     return publish_table(merged, store)
 
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from starmart.session import scratch_path
 
 
 def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -32,3 +35,18 @@ def read_table(spark, path: str, like: DataFrame | None = None) -> DataFrame:
     if like is None:
         return spark.read.parquet(path)
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
+def materialize(df: DataFrame, tag: str) -> tuple[DataFrame, int]:
+    """Write ``df`` as a Parquet table under the shared checkpoint folder; read it back.
+
+    Returns the stored table and its row count. The count is observed on the write
+    itself, so storing costs one job, and the stored copy cuts the lineage as a
+    reliable checkpoint does (Parquet, so it is also compact).
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, tag)
+    seen = Observation(path.rsplit("/", 1)[-1])
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    rows = int(seen.get["rows"])
+    return spark.read.schema(df.schema).parquet(path), rows
