@@ -117,6 +117,17 @@ def category_course_rollup(courses: DataFrame, categories: DataFrame,
                     F.coalesce("subtree_courses", F.lit(0)).cast("long").alias("subtree_courses")))
 
 
+def check_hierarchy(df: DataFrame, id_col: str, parent_col: str,
+                    max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+    """Rows of any adjacency-list tree that no root reaches, each with one reason.
+
+    Reasons: ``self_reference``, ``missing_parent``, else ``unreachable`` (loops and
+    everything below a broken row).
+    """
+    reached = walk_down(df, id_col, parent_col, max_depth=max_depth)
+    return unreached_nodes(df, reached, id_col, parent_col)
+
+
 def check_category_hierarchy(categories: DataFrame,
                              walked: DataFrame | None = None) -> DataFrame:
     """Categories no root reaches, with reason self_reference / missing_parent / unreachable."""

@@ -57,8 +57,18 @@ def max_id(existing: DataFrame, id_col: str) -> int:
     return int(value) if value is not None else 0
 
 
-def assign_ids(batch: DataFrame, id_col: str, order_by: Sequence[str], start_after: int,
+def assign_ids(existing: DataFrame, batch: DataFrame, id_col: str, order_by: Sequence[str],
                num_partitions: int | None = None) -> DataFrame:
+    """Auto-increment ids for ``batch``: consecutive above the greatest id of ``existing``.
+
+    An empty ``existing`` starts at 1. See ``number_rows`` for how the numbering is
+    distributed.
+    """
+    return number_rows(batch, id_col, order_by, max_id(existing, id_col), num_partitions)
+
+
+def number_rows(batch: DataFrame, id_col: str, order_by: Sequence[str], start_after: int,
+                num_partitions: int | None = None) -> DataFrame:
     """Number ``batch`` rows ``start_after + 1`` upward in ``order_by`` order.
 
     Distributed, without a single-partition window: the batch is range-partitioned and

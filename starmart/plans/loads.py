@@ -34,8 +34,7 @@ def append_redemption_batch(spark: SparkSession, data_dir: str,
 def assign_redemption_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending batch numbered above the greatest stored redemption id, by receipt time."""
     existing, batch = load(spark, data_dir, "raw_voucher_redemptions", "redemption_batch")
-    start = loading.max_id(existing, "redemption_id")
-    return loading.assign_ids(batch, "redemption_id", ["received_at"], start)
+    return loading.assign_ids(existing, batch, "redemption_id", ["received_at"])
 
 
 def _store_columns() -> list[str]:
@@ -66,7 +65,7 @@ def load_redemption_batch(spark: SparkSession, data_dir: str, store_dir: str | N
     stored = spark.read.parquet(store)
     others = stored.filter(F.col("load_id") != F.lit(load_id))
     start = loading.max_id(others, "redemption_id")
-    numbered = loading.assign_ids(pending, "redemption_id", ["received_at"], start)
+    numbered = loading.number_rows(pending, "redemption_id", ["received_at"], start)
     new_rows = numbered.select(
         "redemption_id", *[c for c in RAW_REDEMPTIONS.column_names[1:-1]],
         F.lit(now).cast("timestamp").alias("created_at"), *BATCH_EXTRA)

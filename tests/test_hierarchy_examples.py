@@ -140,6 +140,13 @@ def test_damaged_forest(spark):
     assert spans == {1: 1, 11: 1, 30: 1, 31: 2}
 
 
+def test_generic_hierarchy_check(spark):
+    nodes = spark.createDataFrame(DAMAGED, "id long, parent long")
+    got = {r["id"]: r["reason"] for r in hier.check_hierarchy(nodes, "id", "parent").collect()}
+    assert got == {20: "self_reference", 40: "missing_parent", 30: "unreachable",
+                   31: "unreachable", 32: "unreachable"}
+
+
 def test_empty_tree(spark):
     e = _employees(spark, [])
     assert hier.employee_hierarchy(e).count() == 0

@@ -28,7 +28,7 @@ def test_append_applies_defaults_and_keeps_explicit_nulls(spark):
 def test_ids_are_consecutive_and_follow_receipt_order(spark):
     ts = [dt.datetime(2026, 12, 1, 0, 0, s % 7) for s in range(50)]
     batch = spark.createDataFrame([(i, t) for i, t in enumerate(ts)], "k long, received_at timestamp")
-    out = loading.assign_ids(batch.repartition(5), "rid", ["received_at"], 100, num_partitions=4)
+    out = loading.number_rows(batch.repartition(5), "rid", ["received_at"], 100, num_partitions=4)
     rows = out.collect()
     assert sorted(r["rid"] for r in rows) == list(range(101, 151))
     by_id = sorted(rows, key=lambda r: r["rid"])
@@ -36,6 +36,13 @@ def test_ids_are_consecutive_and_follow_receipt_order(spark):
     assert times == sorted(times)
 
 
+def test_assign_ids_starts_at_one_on_an_empty_table(spark):
+    existing = spark.createDataFrame([], "rid long")
+    batch = spark.createDataFrame([(1,), (2,)], "k long").withColumn("t", F.col("k"))
+    out = loading.assign_ids(existing, batch, "rid", ["t"])
+    assert sorted((r["rid"], r["k"]) for r in out.collect()) == [(1, 1), (2, 2)]
+
+
 def test_assign_ids_on_tables(spark, sf_small):
     out = loads.assign_redemption_ids(spark, sf_small)
     existing = read_source(spark, sf_small, "raw_voucher_redemptions")
