@@ -86,6 +86,7 @@ def walk_down(nodes: DataFrame, id_col: str, parent_col: str, label_col: str | N
         assert_unique_ids(edges, "_id")
 
     own_attrs = [a for a in attrs if a not in (id_col, parent_col)]
+    renamed = {id_col: "_id", parent_col: "_parent"}
     roots = edges.filter(F.col("_parent").isNull()).select(
         "_id", "_parent", *own_attrs,
         F.lit(1).alias("depth"),
@@ -107,8 +108,7 @@ def walk_down(nodes: DataFrame, id_col: str, parent_col: str, label_col: str | N
             F.col("path_ids").alias("_pids"),
             *([F.col("path_labels").alias("_plabels")] if label_col else []),
             "root_id", *carried_root,
-            *[(F.col(a) if a not in (id_col, parent_col) else F.col("_id" if a == id_col else "_parent"))
-              .alias(f"_pa_{a}") for a in parent_attrs],
+            *[F.col(renamed.get(a, a)).alias(f"_pa_{a}") for a in parent_attrs],
         )
         joined = _join_frontier(edges, parents, rows, broadcast_rows, "_parent", "_pid")
         children = joined.select(
