@@ -70,3 +70,23 @@ def test_voucher_upsert_twice_changes_nothing_more(spark, sf_small, tmp_store):
     twice = sorted(map(tuple, loads.apply_voucher_changes(spark, sf_small, tmp_store).collect()),
                    key=repr)
     assert once == twice
+
+
+def test_publishing_the_fact_twice_leaves_one_copy(spark, sf_small, tmp_store):
+    from starmart.plans.marts import publish_fact_voucher_redemption
+
+    target = f"{tmp_store}/fact"
+    first = publish_fact_voucher_redemption(spark, sf_small, out_path=target).count()
+    second = publish_fact_voucher_redemption(spark, sf_small, out_path=target)
+    distinct = read_source(spark, sf_small, "raw_voucher_redemptions").distinct().count()
+    assert first == second.count() == distinct
+    assert second.select("redemption_id").distinct().count() == distinct
+
+
+def test_star_build_rerun_replaces_marts(spark, sf_small, tmp_store):
+    from starmart.plans.marts import build_star_schema
+
+    once = {r["mart_name"]: r["row_count"] for r in build_star_schema(spark, sf_small, tmp_store).collect()}
+    twice = {r["mart_name"]: r["row_count"] for r in build_star_schema(spark, sf_small, tmp_store).collect()}
+    assert once == twice and once["dim_date"] == 4018
+    assert once["dim_voucher"] == read_source(spark, sf_small, "raw_vouchers").count()
