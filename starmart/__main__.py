@@ -3,8 +3,13 @@
     python -m starmart list
     python -m starmart run voucher_utilization --data /path/to/tables [--out result_dir]
         [--master local[*]]
+    python -m starmart stream fact --landing /landing/redemptions --out /marts/fact
+        --checkpoint /checkpoints/fact [--continuous]
 
-Without ``--out`` the first rows are shown; with it the result is written as Parquet.
+Without ``--out`` the first rows of a job are shown; with it the result is written as
+Parquet. ``stream`` runs one of the redemption streams (fact, daily, usage) over a
+landing folder: by default it processes what has landed and stops; with
+``--continuous`` it keeps running. Restarting with the same checkpoint resumes.
 """
 
 from __future__ import annotations
@@ -23,10 +28,28 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--master", default="local[*]")
     run.add_argument("--rows", type=int, default=20)
+    stream = sub.add_parser("stream", help="run a redemption stream")
+    stream.add_argument("kind", choices=["fact", "daily", "usage"])
+    stream.add_argument("--landing", required=True)
+    stream.add_argument("--out", required=True)
+    stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--continuous", action="store_true")
+    stream.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
 
     from starmart.plans.catalog import JOBS
 
+    if args.command == "stream":
+        from starmart.session import build_session
+        from starmart.streaming import redemptions as streams
+
+        start = {"fact": streams.start_fact_stream, "daily": streams.start_daily_totals_stream,
+                 "usage": streams.start_voucher_usage_stream}[args.kind]
+        spark = build_session(args.master)
+        query = start(spark, args.landing, args.out, args.checkpoint,
+                      trigger_once=not args.continuous)
+        streams.run_to_end(query)
+        return 0
     if args.command == "list":
         for name, fn in JOBS.items():
             doc = (fn.__doc__ or "").strip().splitlines()[0] if fn.__doc__ else ""
