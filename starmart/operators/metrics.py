@@ -179,8 +179,17 @@ def voucher_expiry(vouchers: DataFrame, as_of: dt.date | str) -> DataFrame:
                  F.sum(F.col("remaining_uses").cast("long")).alias("remaining_uses")))
 
 
-def daily_totals(redemptions: DataFrame) -> DataFrame:
-    """Distinct redemptions summed per redemption date (the calendar's grain)."""
+def daily_totals(redemptions: DataFrame, first_day: dt.date | None = None,
+                 last_day: dt.date | None = None) -> DataFrame:
+    """Distinct redemptions summed per redemption date (the calendar's grain).
+
+    ``first_day`` and ``last_day`` bound the dates kept; as a plain range filter they
+    reach the Parquet scan, which skips row groups outside the calendar.
+    """
+    if first_day is not None:
+        redemptions = redemptions.filter(F.col("redemption_date") >= F.lit(first_day))
+    if last_day is not None:
+        redemptions = redemptions.filter(F.col("redemption_date") <= F.lit(last_day))
     r = distinct_redemptions(redemptions)
     net = F.col("course_price_at_redemption") - F.col("discount_applied")
     return r.groupBy("redemption_date").agg(
@@ -196,9 +205,14 @@ def _through_calendar(daily: DataFrame, calendar: DataFrame) -> DataFrame:
                       "inner")
 
 
-def voucher_revenue_impact(redemptions: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per calendar month: redemptions, gross, discount, net and discount share of gross."""
-    j = _through_calendar(daily_totals(redemptions), calendar.select("full_date", "year_month"))
+def voucher_revenue_impact(redemptions: DataFrame, calendar: DataFrame,
+                           bounds: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Per calendar month: redemptions, gross, discount, net and discount share of gross.
+
+    ``bounds`` (the calendar's first and last day, when known) is pushed to the scan.
+    """
+    daily = daily_totals(redemptions, *(bounds or (None, None)))
+    j = _through_calendar(daily, calendar.select("full_date", "year_month"))
     agg = j.groupBy("year_month").agg(
         F.sum("redemptions").alias("redemptions"),
         _resum("gross_revenue").alias("gross_revenue"),
@@ -209,10 +223,14 @@ def voucher_revenue_impact(redemptions: DataFrame, calendar: DataFrame) -> DataF
                       money_pct("total_discount", "gross_revenue").alias("discount_pct"))
 
 
-def redemptions_by_weekday(redemptions: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Redemptions, gross revenue and discounts per day of the week."""
-    j = _through_calendar(daily_totals(redemptions),
-                          calendar.select("full_date", "day_of_week", "day_name"))
+def redemptions_by_weekday(redemptions: DataFrame, calendar: DataFrame,
+                           bounds: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Redemptions, gross revenue and discounts per day of the week.
+
+    ``bounds`` (the calendar's first and last day, when known) is pushed to the scan.
+    """
+    daily = daily_totals(redemptions, *(bounds or (None, None)))
+    j = _through_calendar(daily, calendar.select("full_date", "day_of_week", "day_name"))
     return j.groupBy("day_of_week", "day_name").agg(
         F.sum("redemptions").alias("redemptions"),
         _resum("gross_revenue").alias("gross_revenue"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import hierarchy as hier
 from starmart.operators import metrics
-from starmart.operators.dimensions import dim_date
+from starmart.operators.dimensions import CALENDAR_END, CALENDAR_START, dim_date
 from starmart.plans.common import REPORT_DATE, load, load_one
 
 REDEMPTIONS = "raw_voucher_redemptions"
@@ -65,14 +65,16 @@ def voucher_revenue_impact(spark: SparkSession, data_dir: str,
                            as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Monthly gross, discount, net revenue and discount share, through the calendar."""
     r = load_one(spark, data_dir, REDEMPTIONS)
-    return metrics.voucher_revenue_impact(r, dim_date(spark, as_of))
+    return metrics.voucher_revenue_impact(r, dim_date(spark, as_of),
+                                          bounds=(CALENDAR_START, CALENDAR_END))
 
 
 def redemptions_by_weekday(spark: SparkSession, data_dir: str,
                            as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Redemptions, gross revenue and discounts per day of the week, through the calendar."""
     r = load_one(spark, data_dir, REDEMPTIONS)
-    return metrics.redemptions_by_weekday(r, dim_date(spark, as_of))
+    return metrics.redemptions_by_weekday(r, dim_date(spark, as_of),
+                                          bounds=(CALENDAR_START, CALENDAR_END))
 
 
 def monthly_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,3 +42,14 @@ def test_reports_read_only_needed_columns(spark, sf_small):
 def test_calendar_is_broadcast(spark, sf_small):
     plan = _plan(JOBS["redemptions_by_weekday"](spark, sf_small))
     assert "BroadcastHashJoin" in plan
+
+
+def _formatted(spark, df) -> str:
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
+
+
+def test_calendar_bounds_reach_the_scan(spark, sf_small):
+    plan = _formatted(spark, JOBS["voucher_revenue_impact"](spark, sf_small))
+    assert "GreaterThanOrEqual(redemption_date,2020-01-01)" in plan
+    assert "LessThanOrEqual(redemption_date,2030-12-31)" in plan
