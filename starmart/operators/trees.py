@@ -30,7 +30,9 @@ from pyspark.sql import functions as F
 from starmart.sources.sinks import materialize
 
 DEFAULT_MAX_DEPTH = 64
-DEFAULT_BROADCAST_ROWS = 200_000
+# Largest frontier that is broadcast. Frontier rows carry their root-to-node id and
+# name paths, so even with deep trees and long names this stays within tens of MB.
+DEFAULT_BROADCAST_ROWS = 50_000
 
 
 class TreeDepthExceeded(RuntimeError):
@@ -93,7 +95,7 @@ def walk_down(nodes: DataFrame, id_col: str, parent_col: str, label_col: str | N
         F.array(F.col("_id")).alias("path_ids"),
         *([F.array(F.col("_label")).alias("path_labels")] if label_col else []),
         F.col("_id").alias("root_id"),
-        *[F.col(a).alias(f"root_{a}") for a in root_attrs],
+        *[F.col(renamed.get(a, a)).alias(f"root_{a}") for a in root_attrs],
         *[F.lit(None).cast(nodes.schema[a].dataType).alias(f"parent_{a}")
           for a in parent_attrs],
     )

@@ -147,6 +147,19 @@ def test_generic_hierarchy_check(spark):
                    31: "unreachable", 32: "unreachable"}
 
 
+def test_root_attributes_and_shuffled_levels(spark):
+    chain = [(1, None)] + [(i, i // 2) for i in range(2, 40)]
+    nodes = spark.createDataFrame(chain, "id long, parent long")
+    small = walk_down(nodes, "id", "parent", root_attrs=["parent"], parent_attrs=["id"])
+    big = walk_down(nodes, "id", "parent", root_attrs=["parent"], parent_attrs=["id"],
+                    broadcast_rows=0)
+    cols = ["id", "depth", "root_id", "parent_id", "root_parent"]
+    rows = sorted(map(tuple, small.select(*cols).collect()))
+    assert rows == sorted(map(tuple, big.select(*cols).collect()))
+    assert all(r[2] == 1 and r[4] is None for r in rows)
+    assert dict((r[0], r[3]) for r in rows)[5] == 2
+
+
 def test_empty_tree(spark):
     e = _employees(spark, [])
     assert hier.employee_hierarchy(e).count() == 0
