@@ -88,8 +88,8 @@ def number_rows(batch: DataFrame, id_col: str, order_by: Sequence[str], start_af
     keys = [*order_by, "_tie"]
     ordered = (batch.select("*", tie).repartitionByRange(n, *keys)
                .sortWithinPartitions(*keys).drop("_tie"))
-    tagged, _ = materialize(ordered.withColumn("_mid", F.monotonically_increasing_id()),
-                            "numbered-batch")
+    tagged = materialize(ordered.withColumn("_mid", F.monotonically_increasing_id()),
+                         "numbered-batch").df
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
     row = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))

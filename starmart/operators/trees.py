@@ -99,7 +99,7 @@ def walk_down(nodes: DataFrame, id_col: str, parent_col: str, label_col: str | N
         *[F.lit(None).cast(nodes.schema[a].dataType).alias(f"parent_{a}")
           for a in parent_attrs],
     )
-    frontier, rows = materialize(roots, "walk-level")
+    frontier, rows, _ = materialize(roots, "walk-level")
     levels = [frontier]
     depth = 1
     carried_root = [f"root_{a}" for a in root_attrs]
@@ -122,7 +122,7 @@ def walk_down(nodes: DataFrame, id_col: str, parent_col: str, label_col: str | N
             "root_id", *carried_root,
             *[F.col(f"_pa_{a}").alias(f"parent_{a}") for a in parent_attrs],
         )
-        frontier, rows = materialize(children, "walk-level")
+        frontier, rows, _ = materialize(children, "walk-level")
         if rows > 0:
             if depth > max_depth:
                 raise TreeDepthExceeded(
@@ -147,7 +147,7 @@ def walk_up(nodes: DataFrame, id_col: str, parent_col: str, start: DataFrame,
     keep = [k for k in keep if k not in (id_col, parent_col)]
     edges = nodes.select(F.col(id_col).alias("_id"), F.col(parent_col).alias("_parent"), *keep)
     first = start.select(F.col(start.columns[0]).alias("_start"))
-    frontier, rows = materialize(edges.join(first, edges["_id"] == first["_start"], "inner").select(
+    frontier, rows, _ = materialize(edges.join(first, edges["_id"] == first["_start"], "inner").select(
         "_start", "_id", "_parent", *keep, F.lit(1).alias("level"),
         F.array(F.col("_id")).alias("_seen")), "walk-up-level")
     levels = [frontier]
@@ -160,7 +160,7 @@ def walk_up(nodes: DataFrame, id_col: str, parent_col: str, start: DataFrame,
         nxt = joined.filter(~F.array_contains(F.col("_seen"), F.col("_id"))).select(
             "_start", "_id", "_parent", *keep, (F.col("_plevel") + 1).alias("level"),
             F.array_append(F.col("_seen"), F.col("_id")).alias("_seen"))
-        frontier, rows = materialize(nxt, "walk-up-level")
+        frontier, rows, _ = materialize(nxt, "walk-up-level")
         if rows > 0:
             if level > max_depth:
                 raise TreeDepthExceeded(f"chain longer than max_depth={max_depth}")

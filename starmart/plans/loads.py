@@ -11,7 +11,7 @@ from starmart.operators import loading
 from starmart.plans.common import LOAD_TIME, load
 from starmart.session import scratch_path
 from starmart.sources.schemas import RAW_REDEMPTIONS, RAW_VOUCHERS, VOUCHER_VALUE_COLUMNS
-from starmart.sources.sinks import materialize, publish_table
+from starmart.sources.sinks import discard, materialize, publish_table
 
 BATCH_EXTRA = ["received_at", "promo_channel"]
 
@@ -91,8 +91,10 @@ def apply_voucher_changes(spark: SparkSession, data_dir: str, store_dir: str | N
     current = spark.read.schema(raw.schema).parquet(store).select(*RAW_VOUCHERS.column_names)
     value_cols = [c for c, _ in VOUCHER_VALUE_COLUMNS]
     merged = loading.apply_updates(current, changes, "voucher_id", value_cols, now)
-    merged, _ = materialize(merged, "merged-vouchers")
-    return publish_table(merged, store)
+    staged = materialize(merged, "merged-vouchers")
+    stored = publish_table(staged.df, store)
+    discard(staged)
+    return stored
 
 
 def voucher_changes_merged(spark: SparkSession, data_dir: str,

@@ -12,7 +12,7 @@ from starmart.plans.marts import build_marts
 from starmart.session import scratch_path
 from starmart.sources.scan import read_raw, table_path
 from starmart.sources.schemas import RAW_REDEMPTIONS, RAW_TABLES
-from starmart.sources.sinks import materialize, publish_table
+from starmart.sources.sinks import discard, materialize, publish_table
 
 
 def check_unique(spark: SparkSession, data_dir: str, column: str = "redemption_id") -> DataFrame:
@@ -70,11 +70,13 @@ def quarantine_redemptions(spark: SparkSession, data_dir: str,
     base = (out_dir or scratch_path(spark, "quarantine")).rstrip("/")
     r, v, s, c = load(spark, data_dir, "raw_voucher_redemptions", "raw_vouchers",
                       "raw_students", "raw_courses")
-    classified, _ = materialize(q.classify_redemptions(r, v, s, c), "classified-redemptions")
+    classified = materialize(q.classify_redemptions(r, v, s, c), "classified-redemptions")
     cols = RAW_REDEMPTIONS.column_names
-    publish_table(classified.filter("reason IS NULL").select(*cols), f"{base}/clean")
-    return publish_table(classified.filter("reason IS NOT NULL").select(*cols, "reason"),
-                         f"{base}/quarantine")
+    publish_table(classified.df.filter("reason IS NULL").select(*cols), f"{base}/clean")
+    rejected = publish_table(classified.df.filter("reason IS NOT NULL").select(*cols, "reason"),
+                             f"{base}/quarantine")
+    discard(classified)
+    return rejected
 
 
 def voucher_validity_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -37,16 +38,33 @@ def read_table(spark, path: str, like: DataFrame | None = None) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
-def materialize(df: DataFrame, tag: str) -> tuple[DataFrame, int]:
+class Stored(NamedTuple):
+    """A table stored by ``materialize``: the re-read DataFrame, its row count, its folder."""
+
+    df: DataFrame
+    rows: int
+    path: str
+
+
+def materialize(df: DataFrame, tag: str) -> Stored:
     """Write ``df`` as a Parquet table under the shared checkpoint folder; read it back.
 
-    Returns the stored table and its row count. The count is observed on the write
-    itself, so storing costs one job, and the stored copy cuts the lineage as a
-    reliable checkpoint does (Parquet, so it is also compact).
+    The row count is observed on the write itself, so storing costs one job, and the
+    stored copy cuts the lineage as a reliable checkpoint does (Parquet, so it is also
+    compact). The folder is new for every call; ``discard`` removes it once no job
+    needs it any more.
     """
     spark = df.sparkSession
     path = scratch_path(spark, tag)
     seen = Observation(path.rsplit("/", 1)[-1])
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
     rows = int(seen.get["rows"])
-    return spark.read.schema(df.schema).parquet(path), rows
+    return Stored(spark.read.schema(df.schema).parquet(path), rows, path)
+
+
+def discard(stored: Stored) -> None:
+    """Delete the folder of a table this run stored with ``materialize``."""
+    spark = stored.df.sparkSession
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(stored.path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
