@@ -275,11 +275,13 @@ def category_subtree_revenue(redemptions: DataFrame, subtree_courses: DataFrame)
                  _resum("total_discount").alias("total_discount")))
 
 
-def approx_students_per_voucher(redemptions: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_students_per_voucher(redemptions: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per voucher: exact redemption count and a HyperLogLog++ estimate of distinct students.
 
     The sketch merges map-side, so the hot voucher never gathers its students in one
-    task. The estimate is clamped to [1, redemptions], which only tightens it.
+    task. ``rsd`` 0.02 keeps 4,096 registers (about 3 KB) per voucher and task, a quarter
+    of what 0.01 needs, with a typical error near 2%. The estimate is clamped to
+    [1, redemptions], which only tightens it.
     """
     per = distinct_redemptions(redemptions).groupBy("voucher_id").agg(
         F.count(F.lit(1)).alias("redemptions"),
@@ -288,7 +290,6 @@ def approx_students_per_voucher(redemptions: DataFrame, rsd: float = 0.01) -> Da
     return per.select("voucher_id", "redemptions", est.cast("long").alias("approx_students"))
 
 
-
 def voucher_cap_overrun(redemptions: DataFrame, vouchers: DataFrame) -> DataFrame:
     """Capped vouchers redeemed, or counted as used, beyond their cap.
 
