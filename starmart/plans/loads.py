@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.operators import loading
 from starmart.plans.common import LOAD_TIME, load
@@ -43,37 +44,35 @@ def _store_columns() -> list[str]:
 
 def load_redemption_batch(spark: SparkSession, data_dir: str, store_dir: str | None = None,
                           now: dt.datetime = LOAD_TIME) -> DataFrame:
-    """Append the pending batch to the stored redemption table; safe to rerun.
-
-    The store is one folder per load (``load_id=...``). On first use it is seeded
-    from the extract's redemptions (``load_id=initial``). A batch is identified by a
-    fingerprint of its distinct rows, and its rows are written to the folder of that
-    fingerprint with overwrite, numbered above the greatest id of the *other* loads. A
-    rerun after a finished or an interrupted run therefore rewrites the same folder with
-    the same ids: no batch row is stored twice and none is lost.
+    """Append the pending batch to the redemption table; safe to rerun.
+
+    The redemption table is the extract's files plus one folder per load under
+    ``store_dir`` (``load_id=...``), so the existing rows are never copied. A batch is
+    identified by a fingerprint of its distinct rows; its rows are written to the folder
+    of that fingerprint with overwrite, numbered above the greatest id of the extract
+    and of the *other* loads. A rerun after a finished or an interrupted run therefore
+    rewrites the same folder with the same ids: no batch row is stored twice and none is
+    lost. Returns the whole table after the load.
     """
-    store = (store_dir or scratch_path(spark, "redemptions")).rstrip("/")
+    store = (store_dir or scratch_path(spark, "redemption-loads")).rstrip("/")
     existing, batch = load(spark, data_dir, "raw_voucher_redemptions", "redemption_batch")
-    seed = f"{store}/load_id=initial"
-    if not path_exists(spark, f"{seed}/_SUCCESS"):
-        base = existing.select(*RAW_REDEMPTIONS.column_names,
-                               *[F.lit(None).cast(batch.schema[c].dataType).alias(c)
-                                 for c in BATCH_EXTRA])
-        base.write.mode("overwrite").parquet(seed)
+    extra = [F.lit(None).cast(batch.schema[c].dataType).alias(c) for c in BATCH_EXTRA]
+    base = existing.select(*RAW_REDEMPTIONS.column_names, *extra)
     pending = batch.distinct()
     load_id = "b" + loading.batch_fingerprint(pending)
-    stored = spark.read.parquet(store)
-    others = stored.filter(F.col("load_id") != F.lit(load_id))
-    start = loading.max_id(others, "redemption_id")
+    stored_schema = T.StructType(base.schema.fields + [T.StructField("load_id", T.StringType())])
+    start = loading.max_id(existing, "redemption_id")
+    if path_exists(spark, store):
+        others = (spark.read.schema(stored_schema).parquet(store)
+                  .filter(F.col("load_id") != F.lit(load_id)))
+        start = max(start, loading.max_id(others, "redemption_id"))
     numbered = loading.number_rows(pending, "redemption_id", ["received_at"], start)
     new_rows = numbered.select(
-        "redemption_id", *[c for c in RAW_REDEMPTIONS.column_names[1:-1]],
+        "redemption_id", *RAW_REDEMPTIONS.column_names[1:-1],
         F.lit(now).cast("timestamp").alias("created_at"), *BATCH_EXTRA)
     new_rows.write.mode("overwrite").parquet(f"{store}/load_id={load_id}")
-    schema_like = existing.select(*RAW_REDEMPTIONS.column_names,
-                                  *[F.lit(None).cast(batch.schema[c].dataType).alias(c)
-                                    for c in BATCH_EXTRA])
-    return spark.read.schema(schema_like.schema).parquet(store).select(*_store_columns())
+    loaded = spark.read.schema(stored_schema).parquet(store).select(*_store_columns())
+    return base.unionByName(loaded)
 
 
 def apply_voucher_changes(spark: SparkSession, data_dir: str, store_dir: str | None = None,
