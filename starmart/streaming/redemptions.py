@@ -5,7 +5,10 @@ Input is a folder that receives Parquet files of raw redemptions over time (in
 share ``created_at``; they are dropped with ``dropDuplicatesWithinWatermark`` keyed by
 ``redemption_id``, whose state is evicted once the ``created_at`` watermark has passed,
 keeping state bounded. ``redemption_date`` may lag ``created_at`` by up to 90 days; that
-lag plays no part in the watermark, so late-dated rows are never dropped.
+lag plays no part in the watermark, so late-dated rows are never dropped. Files must
+land roughly in ``created_at`` order: a row arriving more than ``dedup_delay`` behind
+the newest ``created_at`` already seen is treated as late and dropped, so set the delay
+above the worst delivery disorder (the default, 7 days, is generous).
 
 Every query runs from a checkpoint location: after a stop it resumes from the recorded
 offsets, and its sinks are exactly-once (the Parquet file sink keeps a commit log;
@@ -64,10 +67,11 @@ def _run(writer, trigger_once: bool) -> StreamingQuery:
 
 def start_fact_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
                       checkpoint_location: str, trigger_once: bool = True,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None,
+                      dedup_delay: str = DEDUP_DELAY) -> StreamingQuery:
     """Append fact rows of arriving redemptions to a Parquet sink partitioned by year."""
     fact = fact_voucher_redemption(distinct_deliveries(
-        redemption_stream(spark, landing_dir, max_files_per_trigger)))
+        redemption_stream(spark, landing_dir, max_files_per_trigger), dedup_delay))
     writer = (fact.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_location)
               .partitionBy("redemption_year")
@@ -75,7 +79,7 @@ def start_fact_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
     return _run(writer, trigger_once)
 
 
-def read_fact_sink(spark: SparkSession, sink_dir: str, like: DataFrame | None = None) -> DataFrame:
+def read_fact_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The committed rows of a fact sink (the sink's log hides uncommitted files)."""
     df = spark.read.parquet(sink_dir)
     return df.select(*FACT_COLUMNS)
@@ -96,14 +100,16 @@ def _merge_daily(prev: DataFrame, delta: DataFrame) -> DataFrame:
 
 def start_daily_totals_stream(spark: SparkSession, landing_dir: str, table_root: str,
                               checkpoint_location: str, trigger_once: bool = True,
-                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+                              max_files_per_trigger: int | None = None,
+                              dedup_delay: str = DEDUP_DELAY) -> StreamingQuery:
     """Keep per-redemption-date totals current in a versioned table at ``table_root``.
 
     Each micro-batch is reduced to per-day deltas (one row per day, map-side combined),
     then added to the previous version of the totals. Late-dated rows add to their own
     day, whenever they arrive.
     """
-    rows = distinct_deliveries(redemption_stream(spark, landing_dir, max_files_per_trigger))
+    rows = distinct_deliveries(redemption_stream(spark, landing_dir, max_files_per_trigger),
+                               dedup_delay)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         delta = batch.groupBy("redemption_date").agg(
@@ -136,18 +142,20 @@ def _merge_usage(prev: DataFrame, delta: DataFrame) -> DataFrame:
 
 def start_voucher_usage_stream(spark: SparkSession, landing_dir: str, table_root: str,
                                checkpoint_location: str, trigger_once: bool = True,
-                               max_files_per_trigger: int | None = None) -> StreamingQuery:
+                               max_files_per_trigger: int | None = None,
+                               dedup_delay: str = DEDUP_DELAY) -> StreamingQuery:
     """Keep a per-voucher usage table (uses, distinct students, first and last date) current.
 
     Two de-duplicated branches of the same stream feed each micro-batch: distinct
     deliveries (counted as uses and spanning the dates) and first sightings of each
     (voucher, student) pair (counted as new students). The pair state is partitioned by
     the pair, so a hot voucher's students spread over all state partitions; it grows
-    with the number of distinct pairs and belongs in a RocksDB state store at scale.
+    with the number of distinct pairs, which is why sessions built by the library keep
+    streaming state in RocksDB.
     Deltas are merged per voucher into a versioned table, one row per voucher.
     """
     raw = redemption_stream(spark, landing_dir, max_files_per_trigger)
-    uses = distinct_deliveries(raw).select(
+    uses = distinct_deliveries(raw, dedup_delay).select(
         "voucher_id", F.lit(1).alias("_use"), F.lit(0).alias("_new_student"),
         "redemption_date")
     pairs = (raw.select("voucher_id", "student_id").dropDuplicates(["voucher_id", "student_id"])
