@@ -74,3 +74,23 @@ def test_every_calendar_day_matches_python(spark):
         assert r["day_of_year"] == d.timetuple().tm_yday
         assert r["is_weekend"] == (d.weekday() >= 5)
         assert r["date_key"] == python_key(d.isoformat())
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(min_value=0, max_value=10 ** 9),
+                          st.integers(min_value=0, max_value=10 ** 9)), min_size=1, max_size=200))
+def test_ratio_helpers_round_half_up(spark, pairs):
+    from pyspark.sql import functions as F
+
+    from starmart.functions.ratios import count_pct, money_pct
+
+    df = spark.createDataFrame(pairs, "n long, d long").withColumn(
+        "nm", (F.col("n").cast("decimal(20,0)") / 100).cast("decimal(20,2)")).withColumn(
+        "dm", (F.col("d").cast("decimal(20,0)") / 100).cast("decimal(20,2)"))
+    got = df.select("n", "d", count_pct("n", "d").alias("c"), money_pct("nm", "dm").alias("m")).collect()
+    for r in got:
+        if r["d"] == 0:
+            assert r["c"] is None and r["m"] is None
+            continue
+        want = (Decimal(r["n"]) * 100 / Decimal(r["d"])).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        assert r["c"] == want and r["m"] == want
