@@ -53,3 +53,15 @@ def test_calendar_bounds_reach_the_scan(spark, sf_small):
     plan = _formatted(spark, JOBS["voucher_revenue_impact"](spark, sf_small))
     assert "GreaterThanOrEqual(redemption_date,2020-01-01)" in plan
     assert "LessThanOrEqual(redemption_date,2030-12-31)" in plan
+
+
+def test_library_source_uses_no_python_row_code():
+    import pathlib
+    import re
+
+    root = pathlib.Path(__file__).resolve().parent.parent / "starmart"
+    banned = re.compile(r"\b(udf|pandas_udf|mapInPandas|applyInPandas|mapInArrow|"
+                        r"localCheckpoint|foreachPartition)\b|\.rdd\b")
+    offenders = [f"{p.name}:{i}" for p in root.rglob("*.py")
+                 for i, line in enumerate(p.read_text().splitlines(), 1) if banned.search(line)]
+    assert offenders == []
