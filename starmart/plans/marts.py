@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,47 +110,70 @@ def dim_employee_recursive(spark: SparkSession, data_dir: str,
     return hier.dim_employee_recursive(e, d, v, as_of)
 
 
-def build_marts(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE,
-                distinct_fact: bool = True) -> dict[str, DataFrame]:
-    """The seven marts as lazy DataFrames, built from the staged sources."""
+def mart_builders(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE,
+                  distinct_fact: bool = True) -> dict[str, Callable[[], DataFrame]]:
+    """A function per mart that builds it from the staged sources.
+
+    Building is deferred because the two hierarchy marts run their tree walks when
+    built; callers decide whether to build the marts one by one or concurrently.
+    """
     (vouchers, courses, students, redemptions, categories, employees, departments,
      divisions) = load(spark, data_dir, "raw_vouchers", "raw_courses", "raw_students",
                        "raw_voucher_redemptions", "raw_categories", "raw_employees",
                        "raw_departments", "raw_divisions")
-    fact_input = (facts.distinct_redemptions_by_date(redemptions) if distinct_fact
+
+    def fact() -> DataFrame:
+        source = (facts.distinct_redemptions_by_date(redemptions) if distinct_fact
                   else redemptions)
+        return facts.fact_voucher_redemption(source)
+
     return {
-        "dim_voucher": dims.dim_voucher(vouchers, as_of),
-        "dim_course": dims.dim_course(courses),
-        "dim_student": dims.dim_student(students, as_of),
-        "dim_date": dims.dim_date(spark, as_of),
-        "fact_voucher_redemption": facts.fact_voucher_redemption(fact_input),
-        "dim_course_hierarchy_flat": hier.dim_course_hierarchy_flat(courses, categories),
-        "dim_employee_recursive": hier.dim_employee_recursive(
+        "dim_voucher": lambda: dims.dim_voucher(vouchers, as_of),
+        "dim_course": lambda: dims.dim_course(courses),
+        "dim_student": lambda: dims.dim_student(students, as_of),
+        "dim_date": lambda: dims.dim_date(spark, as_of),
+        "fact_voucher_redemption": fact,
+        "dim_course_hierarchy_flat": lambda: hier.dim_course_hierarchy_flat(courses, categories),
+        "dim_employee_recursive": lambda: hier.dim_employee_recursive(
             employees, departments, divisions, as_of),
     }
 
 
+def build_marts(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE,
+                distinct_fact: bool = True) -> dict[str, DataFrame]:
+    """The seven marts as DataFrames, built from the staged sources."""
+    return {name: build() for name, build in
+            mart_builders(spark, data_dir, as_of, distinct_fact).items()}
+
+
 MART_LAYOUT = {
     "fact_voucher_redemption": (["redemption_year"], ["redemption_date"]),
 }
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      as_of: dt.date = REPORT_DATE) -> DataFrame:
+                      as_of: dt.date = REPORT_DATE, parallel: int = 4) -> DataFrame:
     """Build and store the seven marts under ``out_dir``; return stored row counts.
 
-    Each mart replaces its previous table in full, the fact partitioned by
+    The marts do not depend on each other, so up to ``parallel`` of them are built and
+    written at once from separate threads; Spark runs their jobs side by side, so the
+    small dimensions and the step-by-step tree walks overlap with the fact write. Each
+    mart replaces its previous table in full, the fact partitioned by
     ``redemption_year``, so a rerun after an interrupted build leaves complete marts.
     ``out_dir`` defaults to a fresh folder under the shared checkpoint location.
     """
     base = (out_dir or scratch_path(spark, "star")).rstrip("/")
-    counts = []
-    for name, df in build_marts(spark, data_dir, as_of).items():
+    builders = mart_builders(spark, data_dir, as_of)
+
+    def publish(name: str) -> DataFrame:
         parts, sort = MART_LAYOUT.get(name, ([], []))
-        stored = publish_table(df, f"{base}/{name}", partition_by=parts, sort_by=sort)
-        counts.append(stored.agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("mart_name"), "row_count"))
+        return publish_table(builders[name](), f"{base}/{name}", partition_by=parts,
+                             sort_by=sort)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        stored = dict(zip(builders, pool.map(publish, builders)))
+    counts = [stored[name].agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("mart_name"), "row_count") for name in builders]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
