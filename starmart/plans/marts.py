@@ -140,10 +140,15 @@ def mart_builders(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DA
 
 
 def build_marts(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE,
-                distinct_fact: bool = True) -> dict[str, DataFrame]:
-    """The seven marts as DataFrames, built from the staged sources."""
-    return {name: build() for name, build in
-            mart_builders(spark, data_dir, as_of, distinct_fact).items()}
+                distinct_fact: bool = True, parallel: int = 4) -> dict[str, DataFrame]:
+    """The seven marts as DataFrames, built from the staged sources.
+
+    Up to ``parallel`` marts are built at once, so the two tree walks run side by side.
+    """
+    builders = mart_builders(spark, data_dir, as_of, distinct_fact)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        built = list(pool.map(lambda build: build(), builders.values()))
+    return dict(zip(builders, built))
 
 
 MART_LAYOUT = {
