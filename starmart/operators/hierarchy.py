@@ -193,9 +193,8 @@ def employee_ancestors(employees: DataFrame, node_id: int,
                        max_depth: int = 10_000) -> DataFrame:
     """The management chain from ``node_id`` upward: the node is level 1, ordered by level."""
     e = employees.withColumn("full_name", full_name("first_name", "last_name"))
-    spark = employees.sparkSession
-    start = spark.range(1).select(F.lit(node_id).cast("long").alias("start_id"))
-    up = walk_up(e, "employee_id", "manager_id", start, keep=["full_name"], max_depth=max_depth)
+    up = walk_up(e, "employee_id", "manager_id", [node_id], keep=["full_name"],
+                 max_depth=max_depth)
     return up.select("employee_id", "full_name", "manager_id", "level").orderBy("level")
 
 

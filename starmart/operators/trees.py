@@ -135,10 +135,13 @@ def walk_down(nodes: DataFrame, id_col: str, parent_col: str, label_col: str | N
     return out.select(*[F.col(c).alias(renames.get(c, c)) for c in out.columns])
 
 
-def walk_up(nodes: DataFrame, id_col: str, parent_col: str, start: DataFrame,
+def walk_up(nodes: DataFrame, id_col: str, parent_col: str, start: DataFrame | Sequence[int],
             keep: Sequence[str] = (), max_depth: int = 10_000,
             broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Follow parent links upward from the ids in ``start`` (a one-column DataFrame).
+    """Follow parent links upward from the ids in ``start``.
+
+    ``start`` is a one-column DataFrame of ids, or a short list of ids; a list becomes a
+    filter on the first level, which reaches the Parquet scan as a pushed-down ``In``.
 
     Returns ``start_id``, ``id_col``, ``parent_col``, the ``keep`` columns and ``level``
     (1 for the start node, 2 for its parent, ...). A chain stops after a node whose
@@ -146,8 +149,15 @@ def walk_up(nodes: DataFrame, id_col: str, parent_col: str, start: DataFrame,
     """
     keep = [k for k in keep if k not in (id_col, parent_col)]
     edges = nodes.select(F.col(id_col).alias("_id"), F.col(parent_col).alias("_parent"), *keep)
-    first = start.select(F.col(start.columns[0]).alias("_start"))
-    frontier, rows, _ = materialize(edges.join(first, edges["_id"] == first["_start"], "inner").select(
+    if isinstance(start, DataFrame):
+        first = start.select(F.col(start.columns[0]).alias("_start"))
+        begin = edges.join(first, edges["_id"] == first["_start"], "inner")
+    else:
+        ids = [int(i) for i in start]
+        begin = (nodes.filter(F.col(id_col).isin(ids))
+                 .select(F.col(id_col).alias("_id"), F.col(parent_col).alias("_parent"), *keep)
+                 .withColumn("_start", F.col("_id")))
+    frontier, rows, _ = materialize(begin.select(
         "_start", "_id", "_parent", *keep, F.lit(1).alias("level"),
         F.array(F.col("_id")).alias("_seen")), "walk-up-level")
     levels = [frontier]
