@@ -183,10 +183,36 @@ def employee_hierarchy(employees: DataFrame, walked: DataFrame | None = None) ->
 
 def employee_descendants(employees: DataFrame, node_id: int,
                          walked: DataFrame | None = None) -> DataFrame:
-    """The node and everyone below it, by id membership in the root-first id path."""
-    w = walked if walked is not None else walk_employees(employees)
-    return w.filter(F.array_contains("path_ids", F.lit(node_id).cast("long"))).select(
-        "employee_id", "manager_id", "depth", _paths(w)[1])
+    """The node and everyone below it, with depth and id path from the top of the tree.
+
+    Given a walk of the whole forest (``walked``), this is a filter on id-path
+    membership. Otherwise only the node's own branch is touched: a walk up from the
+    node proves it hangs from a root (its chain ends at a null manager) and yields its
+    ancestor path, then a walk down from the node alone collects its subtree, and the
+    two are joined on the node id. An unreached or unknown node gives no rows.
+    """
+    if walked is not None:
+        return walked.filter(F.array_contains("path_ids", F.lit(node_id).cast("long"))).select(
+            "employee_id", "manager_id", "depth", _paths(walked)[1])
+    links = employees.select("employee_id", "manager_id")
+    up = walk_up(links, "employee_id", "manager_id", [node_id])
+    chain = up.groupBy(F.col("start_id").alias("_node")).agg(
+        F.max_by("manager_id", "level").isNull().alias("_reached"),
+        F.max("level").alias("_node_depth"),
+        F.transform(F.sort_array(F.collect_list(F.struct(F.col("level"), F.col("employee_id"))),
+                                 asc=False), lambda x: x["employee_id"]).alias("_above"))
+    chain = chain.filter("_reached")
+    if chain.isEmpty():
+        return employees.sparkSession.createDataFrame(
+            [], "employee_id bigint, manager_id bigint, depth int, path_string string")
+    below = walk_down(links, "employee_id", "manager_id", start_ids=[node_id])
+    j = below.join(F.broadcast(chain), below["root_id"] == chain["_node"], "inner")
+    ids = F.concat(F.slice("_above", 1, F.col("_node_depth") - 1), F.col("path_ids"))
+    return j.select(
+        "employee_id", "manager_id",
+        (F.col("depth") + F.col("_node_depth") - 1).cast("int").alias("depth"),
+        F.array_join(F.transform(ids, lambda x: x.cast("string")), ID_SEPARATOR)
+        .alias("path_string"))
 
 
 def employee_ancestors(employees: DataFrame, node_id: int,

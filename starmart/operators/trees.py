@@ -69,9 +69,13 @@ def walk_down(nodes: DataFrame, id_col: str, parent_col: str, label_col: str | N
               keep: Sequence[str] = (), parent_attrs: Sequence[str] = (),
               root_attrs: Sequence[str] = (), max_depth: int = DEFAULT_MAX_DEPTH,
               broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-              check_unique: bool = True) -> DataFrame:
+              check_unique: bool = True,
+              start_ids: Sequence[int] | None = None) -> DataFrame:
     """Walk from every root down to its descendants, one level at a time.
 
+    With ``start_ids``, the walk starts from those nodes instead of the roots (depth 1,
+    paths and ``root_id`` relative to them); the caller must know they are not on a loop.
+
     Returns one row per reached node with the columns ``id_col``, ``parent_col``, the
     ``keep`` columns, ``depth`` (1 at a root), ``path_ids`` (root-first array of ids),
     ``path_labels`` (root-first array of ``label_col`` values, when given), ``root_id``,
@@ -89,7 +93,9 @@ def walk_down(nodes: DataFrame, id_col: str, parent_col: str, label_col: str | N
 
     own_attrs = [a for a in attrs if a not in (id_col, parent_col)]
     renamed = {id_col: "_id", parent_col: "_parent"}
-    roots = edges.filter(F.col("_parent").isNull()).select(
+    starts = (F.col("_parent").isNull() if start_ids is None
+              else F.col("_id").isin([int(i) for i in start_ids]))
+    roots = edges.filter(starts).select(
         "_id", "_parent", *own_attrs,
         F.lit(1).alias("depth"),
         F.array(F.col("_id")).alias("path_ids"),

@@ -44,8 +44,7 @@ def employee_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_descendants(spark: SparkSession, data_dir: str, node_id: int = 2) -> DataFrame:
     """Employee ``node_id`` and everyone reporting to them, directly or not."""
-    e = load_one(spark, data_dir, "raw_employees")
-    return hier.employee_descendants(e, node_id, hier.walk_employees(e, keep=[]))
+    return hier.employee_descendants(load_one(spark, data_dir, "raw_employees"), node_id)
 
 
 def employee_ancestors(spark: SparkSession, data_dir: str, node_id: int = 40) -> DataFrame:

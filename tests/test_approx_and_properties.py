@@ -58,3 +58,18 @@ def test_walks_match_a_plain_walk(spark, parents):
         start = spark.createDataFrame([(node,)], "id long")
         up = [r["id"] for r in walk_up(nodes, "id", "parent", start).orderBy("level").collect()]
         assert up == list(reversed(got[node]))
+
+
+@settings(max_examples=8, deadline=None)
+@given(forests, st.integers(min_value=1, max_value=28))
+def test_subtree_descendants_equal_the_forest_filter(spark, parents, node):
+    from starmart.operators.hierarchy import employee_descendants, walk_employees
+    from tests.helpers import table
+
+    rows = [dict(employee_id=i + 1, email="e", first_name="F", last_name="L", department_id=1,
+                 manager_id=p, job_title="T", is_active=True, level=1)
+            for i, p in enumerate(parents)]
+    e = table(spark, "raw_employees", rows)
+    fast = sorted(map(tuple, employee_descendants(e, node).collect()))
+    full = sorted(map(tuple, employee_descendants(e, node, walk_employees(e, keep=[])).collect()))
+    assert fast == full

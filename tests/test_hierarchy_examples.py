@@ -133,6 +133,11 @@ def test_damaged_forest(spark):
     reasons = {r["employee_id"]: r["reason"] for r in hier.check_employee_hierarchy(e).collect()}
     assert reasons == {20: "self_reference", 40: "missing_parent", 30: "unreachable",
                        31: "unreachable", 32: "unreachable"}
+    for node in (20, 30, 32, 40, 999):
+        assert hier.employee_descendants(e, node).count() == 0
+    sub = {r["employee_id"]: (r["depth"], r["path_string"])
+           for r in hier.employee_descendants(e, 11).collect()}
+    assert sub == {11: (1, "11"), 12: (2, "11->12")}
     up = [r["employee_id"] for r in hier.employee_ancestors(e, 32).collect()]
     assert up == [32, 31, 30]
     assert hier.employee_ancestors(e, 999).count() == 0
