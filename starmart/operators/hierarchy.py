@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.keys import surrogate_key
 from starmart.operators.dimensions import _date, course_status, difficulty_rank, full_name
-from starmart.operators.trees import (DEFAULT_MAX_DEPTH, subtree_totals, unreached_nodes,
-                                      walk_down, walk_up)
+from starmart.operators.trees import subtree_totals, unreached_nodes, walk_down, walk_up
 
 NAME_SEPARATOR = " / "
 ID_SEPARATOR = "->"
@@ -33,15 +32,15 @@ def category_parents(categories: DataFrame) -> DataFrame:
         "category_id", "category_name", "parent_category_id", "parent_category_name")
 
 
-def walk_categories(categories: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+def walk_categories(categories: DataFrame) -> DataFrame:
     """Reached categories with ``depth``, ``path_ids`` and ``path_labels`` (names)."""
     return walk_down(categories, "category_id", "parent_category_id", "category_name",
-                     keep=["category_name"], max_depth=max_depth)
+                     keep=["category_name"])
 
 
-def category_tree(categories: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+def category_tree(categories: DataFrame) -> DataFrame:
     """Reached categories with computed ``level`` and root-to-self ``path_names``."""
-    w = walk_categories(categories, max_depth)
+    w = walk_categories(categories)
     return w.select("category_id", "category_name", "parent_category_id",
                     F.col("depth").alias("level"),
                     F.array_join("path_labels", NAME_SEPARATOR).alias("path_names"))
@@ -117,14 +116,13 @@ def category_course_rollup(courses: DataFrame, categories: DataFrame,
                     F.coalesce("subtree_courses", F.lit(0)).cast("long").alias("subtree_courses")))
 
 
-def check_hierarchy(df: DataFrame, id_col: str, parent_col: str,
-                    max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+def check_hierarchy(df: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """Rows of any adjacency-list tree that no root reaches, each with one reason.
 
     Reasons: ``self_reference``, ``missing_parent``, else ``unreachable`` (loops and
     everything below a broken row).
     """
-    reached = walk_down(df, id_col, parent_col, max_depth=max_depth)
+    reached = walk_down(df, id_col, parent_col)
     return unreached_nodes(df, reached, id_col, parent_col)
 
 
@@ -159,25 +157,31 @@ EMPLOYEE_KEEP = ["email", "first_name", "last_name", "full_name", "department_id
                  "job_title", "hire_date", "salary", "is_active", "level"]
 
 
-def walk_employees(employees: DataFrame, keep=EMPLOYEE_KEEP,
-                   max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
-    """Reached employees with depth, id and name paths, root id, root and manager attributes."""
+def walk_employees(employees: DataFrame, keep=(), names: bool = False, parent_attrs=(),
+                   root_attrs=()) -> DataFrame:
+    """Reached employees with depth, id path and root id, and only what else is asked for.
+
+    ``names`` adds the path of full names; ``keep``, ``parent_attrs`` and ``root_attrs`` name
+    columns (``full_name`` among them) of the employee, the manager and the top leader.
+    """
     e = employees.withColumn("full_name", full_name("first_name", "last_name"))
-    return walk_down(e, "employee_id", "manager_id", "full_name", keep=keep,
-                     parent_attrs=["full_name", "job_title", "department_id"],
-                     root_attrs=["full_name", "job_title"], max_depth=max_depth)
+    return walk_down(e, "employee_id", "manager_id", "full_name" if names else None, keep=keep,
+                     parent_attrs=parent_attrs, root_attrs=root_attrs)
+
 
+def _id_path() -> F.Column:
+    return F.array_join(F.transform("path_ids", lambda x: x.cast("string")),
+                        ID_SEPARATOR).alias("path_string")
 
-def _paths(w: DataFrame):
-    return (F.array_join("path_labels", NAME_SEPARATOR).alias("hierarchy_path"),
-            F.array_join(F.transform("path_ids", lambda x: x.cast("string")), ID_SEPARATOR)
-            .alias("path_string"))
+
+def _paths() -> tuple[F.Column, F.Column]:
+    return F.array_join("path_labels", NAME_SEPARATOR).alias("hierarchy_path"), _id_path()
 
 
 def employee_hierarchy(employees: DataFrame, walked: DataFrame | None = None) -> DataFrame:
     """Reached employees with depth, name path, id path and root id."""
-    w = walked if walked is not None else walk_employees(employees)
-    return w.select("employee_id", "manager_id", "full_name", "depth", *_paths(w),
+    w = walked if walked is not None else walk_employees(employees, ["full_name"], names=True)
+    return w.select("employee_id", "manager_id", "full_name", "depth", *_paths(),
                     F.col("root_id").alias("root_employee_id"))
 
 
@@ -193,7 +197,7 @@ def employee_descendants(employees: DataFrame, node_id: int,
     """
     if walked is not None:
         return walked.filter(F.array_contains("path_ids", F.lit(node_id).cast("long"))).select(
-            "employee_id", "manager_id", "depth", _paths(walked)[1])
+            "employee_id", "manager_id", "depth", _id_path())
     links = employees.select("employee_id", "manager_id")
     up = walk_up(links, "employee_id", "manager_id", [node_id])
     chain = up.groupBy(F.col("start_id").alias("_node")).agg(
@@ -215,18 +219,16 @@ def employee_descendants(employees: DataFrame, node_id: int,
         .alias("path_string"))
 
 
-def employee_ancestors(employees: DataFrame, node_id: int,
-                       max_depth: int = 10_000) -> DataFrame:
+def employee_ancestors(employees: DataFrame, node_id: int) -> DataFrame:
     """The management chain from ``node_id`` upward: the node is level 1, ordered by level."""
     e = employees.withColumn("full_name", full_name("first_name", "last_name"))
-    up = walk_up(e, "employee_id", "manager_id", [node_id], keep=["full_name"],
-                 max_depth=max_depth)
+    up = walk_up(e, "employee_id", "manager_id", [node_id], keep=["full_name"])
     return up.select("employee_id", "full_name", "manager_id", "level").orderBy("level")
 
 
 def employee_depth_counts(employees: DataFrame, walked: DataFrame | None = None) -> DataFrame:
     """Number of reached employees per depth, ordered by depth."""
-    w = walked if walked is not None else walk_employees(employees, keep=[])
+    w = walked if walked is not None else walk_employees(employees)
     return (w.groupBy("depth").agg(F.count(F.lit(1)).alias("employee_count"))
             .orderBy("depth"))
 
@@ -264,7 +266,7 @@ def manager_span_of_control(employees: DataFrame) -> DataFrame:
 def check_employee_hierarchy(employees: DataFrame,
                              walked: DataFrame | None = None) -> DataFrame:
     """Employees no top leader reaches, with reason self_reference / missing_parent / unreachable."""
-    w = walked if walked is not None else walk_employees(employees, keep=[])
+    w = walked if walked is not None else walk_employees(employees)
     return unreached_nodes(employees, w, "employee_id", "manager_id")
 
 
@@ -295,7 +297,10 @@ def dim_employee_recursive(employees: DataFrame, departments: DataFrame,
     once at the end.
     """
     today = _date(as_of)
-    w = walked if walked is not None else walk_employees(employees)
+    w = walked if walked is not None else walk_employees(
+        employees, EMPLOYEE_KEEP, names=True,
+        parent_attrs=["full_name", "job_title", "department_id"],
+        root_attrs=["full_name", "job_title"])
     dept = departments.select("department_id", "department_name",
                               F.col("division_id").alias("_division_id"))
     div = divisions.select(F.col("division_id").alias("_div"), "division_name")
@@ -312,7 +317,7 @@ def dim_employee_recursive(employees: DataFrame, departments: DataFrame,
         "job_title", "hire_date", "salary", "is_active",
         F.when(F.col("is_active"), F.lit("Active")).otherwise(F.lit("Inactive"))
          .alias("employee_status"),
-        F.col("level").alias("org_level"), "depth", *_paths(w),
+        F.col("level").alias("org_level"), "depth", *_paths(),
         level_title(F.col("depth")).alias("level_title"),
         (F.year(today) - F.year("hire_date")).alias("tenure_years"),
         F.col("root_id").alias("root_employee_id"),

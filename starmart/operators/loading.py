@@ -105,14 +105,14 @@ def number_rows(batch: DataFrame, id_col: str, order_by: Sequence[str], start_af
 
 
 def latest_changes(changes: DataFrame, key: str, order_col: str) -> DataFrame:
-    """The change with the greatest ``order_col`` per ``key`` (ties: any one of them).
+    """The change with the greatest ``order_col`` per ``key`` (ties: the greatest values).
 
-    ``max_by`` over a struct is a plain aggregate with map-side combining, so a key with
-    many changes never gathers them in one place.
+    The maximum of a struct is a plain aggregate with map-side combining, so a key with
+    many changes never gathers them in one place, and tied changes give the same one
+    every time.
     """
-    values = [c for c in changes.columns if c != key]
-    picked = changes.groupBy(key).agg(
-        F.max_by(F.struct(*values), F.col(order_col)).alias("_latest"))
+    values = [order_col] + [c for c in changes.columns if c not in (key, order_col)]
+    picked = changes.groupBy(key).agg(F.max(F.struct(*values)).alias("_latest"))
     return picked.select(key, *[F.col(f"_latest.{c}").alias(c) for c in values])
 
 

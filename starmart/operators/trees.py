@@ -8,16 +8,16 @@ the depth) and keeps the finished levels safe if an executor is lost. The loop s
 when a level comes back empty; the only value that reaches the Spark driver per level
 is the frontier's row count, observed on the write itself.
 
-Join strategy per level: the frontier is broadcast when its counted row count is at
-most ``broadcast_rows`` (a proven size bound); beyond that, both sides are shuffled on
-the parent key and adaptive execution splits a parent with a huge number of children.
-The edge table itself is never broadcast, collected or copied: each level re-reads
-its narrow projection from the source, which is deterministic and cheap to recompute.
-
-A downward walk from the roots (rows with a null parent) cannot enter a cycle when ids
-are unique, because a node on a cycle has no root above it. Self-parents, cycles,
-missing parents and everything below them are therefore simply never reached. Duplicate
-ids would multiply rows, so they are rejected first.
+Each level is a stored table of known size, so Spark chooses the join of each step itself:
+a small level is broadcast, a large one is shuffled on the parent key, where adaptive
+execution splits a parent with a huge number of children. The edge table is never
+collected or copied: each level re-reads its narrow projection from the source.
+
+A walk has no depth limit. A downward walk from the roots (rows with a null parent) cannot
+enter a cycle when ids are unique, because a node on a cycle has no root above it.
+Self-parents, cycles, missing parents and everything below them are therefore never
+reached. Where ids repeat, every row of a repeated id is a node, its children are taken
+once per level, and a branch ends at an id that is already on its path, so loops end.
 """
 
 from __future__ import annotations
@@ -29,19 +29,6 @@ from pyspark.sql import functions as F
 
 from starmart.sources.sinks import materialize
 
-DEFAULT_MAX_DEPTH = 64
-# Largest frontier that is broadcast. Frontier rows carry their root-to-node id and
-# name paths, so even with deep trees and long names this stays within tens of MB.
-DEFAULT_BROADCAST_ROWS = 50_000
-
-
-class TreeDepthExceeded(RuntimeError):
-    """A walk went deeper than its ``max_depth``."""
-
-
-class DuplicateNodeId(ValueError):
-    """The node table holds an id more than once."""
-
 
 def _dedupe(names: Sequence[str]) -> list[str]:
     seen: list[str] = []
@@ -51,26 +38,14 @@ def _dedupe(names: Sequence[str]) -> list[str]:
     return seen
 
 
-def assert_unique_ids(nodes: DataFrame, id_col: str) -> None:
-    """Raise ``DuplicateNodeId`` when an id occurs twice (one small aggregate job)."""
-    dup = (nodes.groupBy(id_col).count().filter(F.col("count") > 1)
-           .select(id_col).limit(1).collect())
-    if dup:
-        raise DuplicateNodeId(f"id {dup[0][0]!r} occurs more than once in column {id_col}")
-
-
-def _join_frontier(edges: DataFrame, parents: DataFrame, rows: int, broadcast_rows: int,
-                   edge_key: str, parent_key: str) -> DataFrame:
-    side = F.broadcast(parents) if rows <= broadcast_rows else parents
-    return edges.join(side, edges[edge_key] == side[parent_key], "inner")
+def has_repeated_ids(nodes: DataFrame, id_col: str) -> bool:
+    """Whether an id occurs twice (one small aggregate job)."""
+    return not nodes.groupBy(id_col).count().filter(F.col("count") > 1).isEmpty()
 
 
 def walk_down(nodes: DataFrame, id_col: str, parent_col: str, label_col: str | None = None,
               keep: Sequence[str] = (), parent_attrs: Sequence[str] = (),
-              root_attrs: Sequence[str] = (), max_depth: int = DEFAULT_MAX_DEPTH,
-              broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-              check_unique: bool = True,
-              start_ids: Sequence[int] | None = None) -> DataFrame:
+              root_attrs: Sequence[str] = (), start_ids: Sequence[int] | None = None) -> DataFrame:
     """Walk from every root down to its descendants, one level at a time.
 
     With ``start_ids``, the walk starts from those nodes instead of the roots (depth 1,
@@ -81,15 +56,12 @@ def walk_down(nodes: DataFrame, id_col: str, parent_col: str, label_col: str | N
     ``path_labels`` (root-first array of ``label_col`` values, when given), ``root_id``,
     ``root_<a>`` for each of ``root_attrs`` (taken from the root) and ``parent_<a>`` for
     each of ``parent_attrs`` (taken from the direct parent; null at a root).
-
-    Raises ``TreeDepthExceeded`` if a level deeper than ``max_depth`` is non-empty.
     """
     attrs = _dedupe(list(keep) + list(parent_attrs) + list(root_attrs))
     label = [F.col(label_col).alias("_label")] if label_col else []
     edges = nodes.select(F.col(id_col).alias("_id"), F.col(parent_col).alias("_parent"),
                          *label, *[F.col(a) for a in attrs if a not in (id_col, parent_col)])
-    if check_unique:
-        assert_unique_ids(edges, "_id")
+    repeats = has_repeated_ids(edges, "_id")
 
     own_attrs = [a for a in attrs if a not in (id_col, parent_col)]
     renamed = {id_col: "_id", parent_col: "_parent"}
@@ -107,18 +79,19 @@ def walk_down(nodes: DataFrame, id_col: str, parent_col: str, label_col: str | N
     )
     frontier, rows, _ = materialize(roots, "walk-level")
     levels = [frontier]
-    depth = 1
     carried_root = [f"root_{a}" for a in root_attrs]
     while rows > 0:
-        depth += 1
-        parents = frontier.select(
+        above = frontier.dropDuplicates(["_id"]) if repeats else frontier
+        parents = above.select(
             F.col("_id").alias("_pid"), F.col("depth").alias("_pdepth"),
             F.col("path_ids").alias("_pids"),
             *([F.col("path_labels").alias("_plabels")] if label_col else []),
             "root_id", *carried_root,
             *[F.col(renamed.get(a, a)).alias(f"_pa_{a}") for a in parent_attrs],
         )
-        joined = _join_frontier(edges, parents, rows, broadcast_rows, "_parent", "_pid")
+        joined = edges.join(parents, edges["_parent"] == parents["_pid"], "inner")
+        if repeats:
+            joined = joined.filter(~F.array_contains("_pids", F.col("_id")))
         children = joined.select(
             "_id", "_parent", *own_attrs,
             (F.col("_pdepth") + 1).alias("depth"),
@@ -130,9 +103,6 @@ def walk_down(nodes: DataFrame, id_col: str, parent_col: str, label_col: str | N
         )
         frontier, rows, _ = materialize(children, "walk-level")
         if rows > 0:
-            if depth > max_depth:
-                raise TreeDepthExceeded(
-                    f"tree deeper than max_depth={max_depth} (level {depth} is not empty)")
             levels.append(frontier)
     out = levels[0]
     for lvl in levels[1:]:
@@ -142,8 +112,7 @@ def walk_down(nodes: DataFrame, id_col: str, parent_col: str, label_col: str | N
 
 
 def walk_up(nodes: DataFrame, id_col: str, parent_col: str, start: DataFrame | Sequence[int],
-            keep: Sequence[str] = (), max_depth: int = 10_000,
-            broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+            keep: Sequence[str] = ()) -> DataFrame:
     """Follow parent links upward from the ids in ``start``.
 
     ``start`` is a one-column DataFrame of ids, or a short list of ids; a list becomes a
@@ -167,19 +136,15 @@ def walk_up(nodes: DataFrame, id_col: str, parent_col: str, start: DataFrame | S
         "_start", "_id", "_parent", *keep, F.lit(1).alias("level"),
         F.array(F.col("_id")).alias("_seen")), "walk-up-level")
     levels = [frontier]
-    level = 1
     while rows > 0:
-        level += 1
         step = frontier.filter(F.col("_parent").isNotNull()).select(
             "_start", F.col("_parent").alias("_next"), F.col("level").alias("_plevel"), "_seen")
-        joined = _join_frontier(edges, step, rows, broadcast_rows, "_id", "_next")
+        joined = edges.join(step, edges["_id"] == step["_next"], "inner")
         nxt = joined.filter(~F.array_contains(F.col("_seen"), F.col("_id"))).select(
             "_start", "_id", "_parent", *keep, (F.col("_plevel") + 1).alias("level"),
             F.array_append(F.col("_seen"), F.col("_id")).alias("_seen"))
         frontier, rows, _ = materialize(nxt, "walk-up-level")
         if rows > 0:
-            if level > max_depth:
-                raise TreeDepthExceeded(f"chain longer than max_depth={max_depth}")
             levels.append(frontier)
     out = levels[0]
     for lvl in levels[1:]:

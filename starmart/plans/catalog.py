@@ -1,8 +1,8 @@
-"""Every batch job by name, for the command line and the test suite."""
+"""Every job over a data folder by name, for the command line and the test suite."""
 
 from __future__ import annotations
 
-from starmart.plans import hierarchies, loads, marts, quality, reports
+from starmart.plans import hierarchies, loads, marts, quality, reports, streams
 
 JOBS = {
     # reports
@@ -73,4 +73,8 @@ JOBS = {
     "assign_redemption_ids": loads.assign_redemption_ids,
     "load_redemption_batch": loads.load_redemption_batch,
     "apply_voucher_changes": loads.apply_voucher_changes,
+    # streams
+    "stream_fact_voucher_redemption": streams.stream_fact_voucher_redemption,
+    "stream_daily_redemption_totals": streams.stream_daily_redemption_totals,
+    "stream_voucher_usage": streams.stream_voucher_usage,
 }

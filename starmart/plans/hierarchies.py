@@ -38,8 +38,7 @@ def category_course_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reached employees with depth, paths and root."""
-    e = load_one(spark, data_dir, "raw_employees")
-    return hier.employee_hierarchy(e, hier.walk_employees(e, keep=[]))
+    return hier.employee_hierarchy(load_one(spark, data_dir, "raw_employees"))
 
 
 def employee_descendants(spark: SparkSession, data_dir: str, node_id: int = 2) -> DataFrame:

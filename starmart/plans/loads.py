@@ -6,25 +6,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starmart.operators import loading
 from starmart.plans.common import LOAD_TIME, load
 from starmart.session import scratch_path
-from starmart.sources.schemas import RAW_REDEMPTIONS, RAW_VOUCHERS, VOUCHER_VALUE_COLUMNS
-from starmart.sources.sinks import discard, materialize, publish_table
+from starmart.sources.schemas import RAW_REDEMPTIONS, VOUCHER_VALUE_COLUMNS
+from starmart.sources.sinks import complete_folders
+from starmart.streaming import versioned
 
 BATCH_EXTRA = ["received_at", "promo_channel"]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
-
 def append_redemption_batch(spark: SparkSession, data_dir: str,
                             now: dt.datetime = LOAD_TIME) -> DataFrame:
     """Existing redemptions plus the pending batch, defaults applied (ids left null)."""
@@ -38,68 +30,52 @@ def assign_redemption_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.assign_ids(existing, batch, "redemption_id", ["received_at"])
 
 
-def _store_columns() -> list[str]:
-    return RAW_REDEMPTIONS.column_names + BATCH_EXTRA
-
-
 def load_redemption_batch(spark: SparkSession, data_dir: str, store_dir: str | None = None,
                           now: dt.datetime = LOAD_TIME) -> DataFrame:
     """Append the pending batch to the redemption table; safe to rerun.
 
     The redemption table is the extract's files plus one folder per load under
     ``store_dir`` (``load_id=...``), so the existing rows are never copied. A batch is
-    identified by a fingerprint of its distinct rows; its rows are written to the folder
-    of that fingerprint with overwrite, numbered above the greatest id of the extract
-    and of the *other* loads. A rerun after a finished or an interrupted run therefore
-    rewrites the same folder with the same ids: no batch row is stored twice and none is
-    lost. Returns the whole table after the load.
+    identified by a fingerprint of its distinct rows. A batch whose folder is complete is
+    stored for good: loading it again changes nothing, whatever was loaded since. Otherwise
+    its rows are numbered above the greatest id of the extract and of the complete loads,
+    and written in place of what an interrupted run left. Returns the whole table after the
+    load; incomplete loads are not part of it.
     """
     store = (store_dir or scratch_path(spark, "redemption-loads")).rstrip("/")
     existing, batch = load(spark, data_dir, "raw_voucher_redemptions", "redemption_batch")
     extra = [F.lit(None).cast(batch.schema[c].dataType).alias(c) for c in BATCH_EXTRA]
     base = existing.select(*RAW_REDEMPTIONS.column_names, *extra)
     pending = batch.distinct()
-    load_id = "b" + loading.batch_fingerprint(pending)
-    stored_schema = T.StructType(base.schema.fields + [T.StructField("load_id", T.StringType())])
-    start = loading.max_id(existing, "redemption_id")
-    if path_exists(spark, store):
-        others = (spark.read.schema(stored_schema).parquet(store)
-                  .filter(F.col("load_id") != F.lit(load_id)))
-        start = max(start, loading.max_id(others, "redemption_id"))
-    numbered = loading.number_rows(pending, "redemption_id", ["received_at"], start)
-    new_rows = numbered.select(
-        "redemption_id", *RAW_REDEMPTIONS.column_names[1:-1],
-        F.lit(now).cast("timestamp").alias("created_at"), *BATCH_EXTRA)
-    new_rows.write.mode("overwrite").parquet(f"{store}/load_id={load_id}")
-    loaded = spark.read.schema(stored_schema).parquet(store).select(*_store_columns())
-    return base.unionByName(loaded)
+    folder = f"{store}/load_id=b{loading.batch_fingerprint(pending)}"
+
+    def table() -> DataFrame:
+        done = complete_folders(spark, store)
+        return base.unionByName(spark.read.schema(base.schema).parquet(*done)) if done else base
+
+    if folder not in complete_folders(spark, store):
+        start = loading.max_id(table(), "redemption_id")
+        numbered = loading.number_rows(pending, "redemption_id", ["received_at"], start)
+        numbered.select(
+            "redemption_id", *RAW_REDEMPTIONS.column_names[1:-1],
+            F.lit(now).cast("timestamp").alias("created_at"), *BATCH_EXTRA,
+        ).write.mode("overwrite").parquet(folder)
+    return table()
 
 
 def apply_voucher_changes(spark: SparkSession, data_dir: str, store_dir: str | None = None,
                           now: dt.datetime = LOAD_TIME) -> DataFrame:
     """Upsert the pending voucher changes into the stored voucher table and return it.
 
-    The store is seeded from the extract's vouchers on first use. The merged table is
-    first stored in the shared checkpoint folder, so the write that replaces the stored
-    table never reads the files it is replacing.
+    The store is versioned: the newest complete version (the extract's vouchers if there is
+    none yet) is merged with the changes into a new version, which readers see only once it
+    is complete. An interrupted run therefore leaves all earlier changes in place.
     """
     store = (store_dir or scratch_path(spark, "vouchers")).rstrip("/")
     raw, changes = load(spark, data_dir, "raw_vouchers", "voucher_changes")
-    if not path_exists(spark, f"{store}/_SUCCESS"):
-        raw.write.mode("overwrite").parquet(store)
-    current = spark.read.schema(raw.schema).parquet(store).select(*RAW_VOUCHERS.column_names)
+    done = versioned.complete_versions(spark, store)
+    current = versioned.read_latest(spark, store, raw.schema) if done else raw
     value_cols = [c for c, _ in VOUCHER_VALUE_COLUMNS]
     merged = loading.apply_updates(current, changes, "voucher_id", value_cols, now)
-    staged = materialize(merged, "merged-vouchers")
-    stored = publish_table(staged.df, store)
-    discard(staged)
-    return stored
-
-
-def voucher_changes_merged(spark: SparkSession, data_dir: str,
-                           now: dt.datetime = LOAD_TIME) -> DataFrame:
-    """The merged voucher table without storing it."""
-    raw, changes = load(spark, data_dir, "raw_vouchers", "voucher_changes")
-    value_cols = [c for c, _ in VOUCHER_VALUE_COLUMNS]
-    return loading.apply_updates(raw, changes, "voucher_id", value_cols, now)
-
+    versioned.write_version(merged, store, done[-1] + 1 if done else 0)
+    return versioned.read_latest(spark, store, merged.schema)

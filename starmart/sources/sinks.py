@@ -68,3 +68,15 @@ def discard(stored: Stored) -> None:
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(stored.path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def complete_folders(spark, root: str) -> list[str]:
+    """Folders directly under ``root`` that hold a finished write (``_SUCCESS``), by name."""
+    jvm = spark.sparkContext._jvm
+    top = jvm.org.apache.hadoop.fs.Path(root)
+    fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(top):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(top) if s.isDirectory()]
+    return [f"{root}/{n}" for n in sorted(names)
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{n}/_SUCCESS"))]

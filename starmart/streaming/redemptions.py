@@ -1,22 +1,20 @@
 """Structured Streaming over redemption files as they land.
 
-Input is a folder that receives Parquet files of raw redemptions over time (in
-``created_at`` order). Repeated deliveries of a redemption are exact copies, so they
-share ``created_at``; they are dropped with ``dropDuplicatesWithinWatermark`` keyed by
-``redemption_id``, whose state is evicted once the ``created_at`` watermark has passed,
-keeping state bounded. ``redemption_date`` may lag ``created_at`` by up to 90 days; that
-lag plays no part in the watermark, so late-dated rows are never dropped. Files must
-land roughly in ``created_at`` order: a row arriving more than ``dedup_delay`` behind
-the newest ``created_at`` already seen is treated as late and dropped, so set the delay
-above the worst delivery disorder (the default, 7 days, is generous).
+Input is a folder that receives Parquet files of raw redemptions over time. Repeated
+deliveries of a redemption are exact copies, so they share ``created_at``. Each micro-batch
+stores the rows it sees for the first time: its distinct redemptions less those that earlier
+micro-batches stored with a ``created_at`` in the batch's own range, which is all that has
+to be read back. There is no watermark, so a row counts however late it arrives.
 
 Every query runs from a checkpoint location: after a stop it resumes from the recorded
-offsets, and its sinks are exactly-once (the Parquet file sink keeps a commit log;
-``foreachBatch`` sinks rewrite a per-batch version, see ``versioned``).
+offsets. A replayed micro-batch ignores its own earlier output and rewrites it, so nothing
+is lost or counted twice (see ``versioned``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,8 +24,6 @@ from starmart.operators.facts import FACT_COLUMNS, fact_voucher_redemption
 from starmart.sources.schemas import RAW_REDEMPTIONS
 from starmart.streaming import versioned
 
-DEDUP_DELAY = "7 days"
-
 DAILY_TOTALS_SCHEMA = T.StructType([
     T.StructField("redemption_date", T.DateType()),
     T.StructField("redemptions", T.LongType()),
@@ -53,10 +49,23 @@ def redemption_stream(spark: SparkSession, landing_dir: str,
     return reader.parquet(landing_dir)
 
 
-def distinct_deliveries(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop repeated deliveries of a redemption (copies share ``created_at``)."""
-    return (stream.withWatermark("created_at", delay)
-            .dropDuplicatesWithinWatermark(["redemption_id"]))
+def new_deliveries(batch: DataFrame, root: str, batch_id: int, convert=lambda df: df,
+                   time_col: str = "created_at", partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store the redemptions of a micro-batch that no earlier one stored; return them as stored.
+
+    ``convert`` turns raw rows into the stored ones, which keep ``redemption_id`` and have
+    the arrival time in ``time_col``.
+    """
+    spark = batch.sparkSession
+    distinct = batch.dropDuplicates(["redemption_id"])
+    rows = convert(distinct)
+    first, last = batch.agg(F.min("created_at"), F.max("created_at")).first()
+    if first is not None:
+        earlier = versioned.read_all_before(spark, root, batch_id, rows.schema).filter(
+            F.col(time_col).between(F.lit(first), F.lit(last))).select("redemption_id")
+        rows = rows.join(earlier, "redemption_id", "left_anti").select(*rows.columns)
+    versioned.write_version(rows, root, batch_id, partition_by)
+    return spark.read.schema(rows.schema).parquet(versioned.version_path(root, batch_id))
 
 
 def _run(writer, trigger_once: bool) -> StreamingQuery:
@@ -67,22 +76,22 @@ def _run(writer, trigger_once: bool) -> StreamingQuery:
 
 def start_fact_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
                       checkpoint_location: str, trigger_once: bool = True,
-                      max_files_per_trigger: int | None = None,
-                      dedup_delay: str = DEDUP_DELAY) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append fact rows of arriving redemptions to a Parquet sink partitioned by year."""
-    fact = fact_voucher_redemption(distinct_deliveries(
-        redemption_stream(spark, landing_dir, max_files_per_trigger), dedup_delay))
-    writer = (fact.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_location)
-              .partitionBy("redemption_year")
-              .option("path", sink_dir))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        new_deliveries(batch, sink_dir, batch_id, fact_voucher_redemption, "dbt_created_at",
+                       ["redemption_year"])
+
+    writer = (redemption_stream(spark, landing_dir, max_files_per_trigger)
+              .writeStream.foreachBatch(append)
+              .option("checkpointLocation", checkpoint_location))
     return _run(writer, trigger_once)
 
 
 def read_fact_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The committed rows of a fact sink (the sink's log hides uncommitted files)."""
-    df = spark.read.parquet(sink_dir)
-    return df.select(*FACT_COLUMNS)
+    """The rows of a fact sink's finished micro-batches."""
+    like = fact_voucher_redemption(spark.createDataFrame([], RAW_REDEMPTIONS.schema))
+    return versioned.read_all_before(spark, sink_dir, None, like.schema).select(*FACT_COLUMNS)
 
 
 def _merge_daily(prev: DataFrame, delta: DataFrame) -> DataFrame:
@@ -100,25 +109,27 @@ def _merge_daily(prev: DataFrame, delta: DataFrame) -> DataFrame:
 
 def start_daily_totals_stream(spark: SparkSession, landing_dir: str, table_root: str,
                               checkpoint_location: str, trigger_once: bool = True,
-                              max_files_per_trigger: int | None = None,
-                              dedup_delay: str = DEDUP_DELAY) -> StreamingQuery:
+                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep per-redemption-date totals current in a versioned table at ``table_root``.
 
     Each micro-batch is reduced to per-day deltas (one row per day, map-side combined),
     then added to the previous version of the totals. Late-dated rows add to their own
     day, whenever they arrive.
     """
-    rows = distinct_deliveries(redemption_stream(spark, landing_dir, max_files_per_trigger),
-                               dedup_delay)
+    rows = redemption_stream(spark, landing_dir, max_files_per_trigger).select(
+        "redemption_id", "created_at", "redemption_date", "course_price_at_redemption",
+        "discount_applied")
+    table = versioned.Versions(table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("redemption_date").agg(
+        fresh = new_deliveries(batch, f"{table_root}/deliveries", batch_id)
+        delta = fresh.groupBy("redemption_date").agg(
             F.count(F.lit(1)).alias("redemptions"),
             F.sum("course_price_at_redemption").alias("gross_revenue"),
             F.sum("discount_applied").alias("total_discount"))
         prev = versioned.read_version_before(batch.sparkSession, table_root, batch_id,
                                              DAILY_TOTALS_SCHEMA)
-        versioned.write_version(_merge_daily(prev, delta), table_root, batch_id)
+        table.write(_merge_daily(prev, delta), batch_id)
 
     writer = (rows.writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint_location))
@@ -142,36 +153,35 @@ def _merge_usage(prev: DataFrame, delta: DataFrame) -> DataFrame:
 
 def start_voucher_usage_stream(spark: SparkSession, landing_dir: str, table_root: str,
                                checkpoint_location: str, trigger_once: bool = True,
-                               max_files_per_trigger: int | None = None,
-                               dedup_delay: str = DEDUP_DELAY) -> StreamingQuery:
+                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep a per-voucher usage table (uses, distinct students, first and last date) current.
 
-    Two de-duplicated branches of the same stream feed each micro-batch: distinct
-    deliveries (counted as uses and spanning the dates) and first sightings of each
-    (voucher, student) pair (counted as new students). The pair state is partitioned by
-    the pair, so a hot voucher's students spread over all state partitions; it grows
-    with the number of distinct pairs, which is why sessions built by the library keep
-    streaming state in RocksDB.
-    Deltas are merged per voucher into a versioned table, one row per voucher.
+    A micro-batch's new redemptions count as uses; its new (voucher, student) pairs, those no
+    earlier micro-batch stored, count as students. Both are stored, the pairs by a hash of the
+    pair, so a hot voucher's students spread over all tasks. Deltas are merged per voucher into
+    a versioned table, one row per voucher.
     """
-    raw = redemption_stream(spark, landing_dir, max_files_per_trigger)
-    uses = distinct_deliveries(raw, dedup_delay).select(
-        "voucher_id", F.lit(1).alias("_use"), F.lit(0).alias("_new_student"),
-        "redemption_date")
-    pairs = (raw.select("voucher_id", "student_id").dropDuplicates(["voucher_id", "student_id"])
-             .select("voucher_id", F.lit(0).alias("_use"), F.lit(1).alias("_new_student"),
-                     F.lit(None).cast("date").alias("redemption_date")))
-    rows = uses.unionByName(pairs)
+    rows = redemption_stream(spark, landing_dir, max_files_per_trigger).select(
+        "redemption_id", "created_at", "voucher_id", "student_id", "redemption_date")
+    table = versioned.Versions(table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("voucher_id").agg(
-            F.sum("_use").cast("long").alias("redemptions"),
-            F.sum("_new_student").cast("long").alias("students"),
+        session = batch.sparkSession
+        fresh = new_deliveries(batch, f"{table_root}/deliveries", batch_id)
+        pairs = fresh.select("voucher_id", "student_id").distinct()
+        known = versioned.read_all_before(session, f"{table_root}/pairs", batch_id, pairs.schema)
+        versioned.write_version(pairs.join(known, ["voucher_id", "student_id"], "left_anti"),
+                                f"{table_root}/pairs", batch_id)
+        students = (session.read.schema(pairs.schema)
+                    .parquet(versioned.version_path(f"{table_root}/pairs", batch_id))
+                    .groupBy("voucher_id").agg(F.count(F.lit(1)).alias("students")))
+        delta = fresh.groupBy("voucher_id").agg(
+            F.count(F.lit(1)).alias("redemptions"),
             F.min("redemption_date").alias("first_redemption_date"),
-            F.max("redemption_date").alias("last_redemption_date"))
-        prev = versioned.read_version_before(batch.sparkSession, table_root, batch_id,
-                                             VOUCHER_USAGE_SCHEMA)
-        versioned.write_version(_merge_usage(prev, delta), table_root, batch_id)
+            F.max("redemption_date").alias("last_redemption_date")).join(
+                students, "voucher_id", "left")
+        prev = versioned.read_version_before(session, table_root, batch_id, VOUCHER_USAGE_SCHEMA)
+        table.write(_merge_usage(prev, delta), batch_id)
 
     writer = (rows.writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint_location))

@@ -71,5 +71,5 @@ def test_subtree_descendants_equal_the_forest_filter(spark, parents, node):
             for i, p in enumerate(parents)]
     e = table(spark, "raw_employees", rows)
     fast = sorted(map(tuple, employee_descendants(e, node).collect()))
-    full = sorted(map(tuple, employee_descendants(e, node, walk_employees(e, keep=[])).collect()))
+    full = sorted(map(tuple, employee_descendants(e, node, walk_employees(e)).collect()))
     assert fast == full

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 
 from starmart.operators import hierarchy as hier
-from starmart.operators.trees import DuplicateNodeId, TreeDepthExceeded, walk_down, walk_up
+from starmart.operators.trees import walk_down, walk_up
 from tests.helpers import money, table
 
 AS_OF = dt.date(2026, 12, 15)
@@ -155,12 +154,19 @@ def test_generic_hierarchy_check(spark):
 def test_root_attributes_and_shuffled_levels(spark):
     chain = [(1, None)] + [(i, i // 2) for i in range(2, 40)]
     nodes = spark.createDataFrame(chain, "id long, parent long")
-    small = walk_down(nodes, "id", "parent", root_attrs=["parent"], parent_attrs=["id"])
-    big = walk_down(nodes, "id", "parent", root_attrs=["parent"], parent_attrs=["id"],
-                    broadcast_rows=0)
     cols = ["id", "depth", "root_id", "parent_id", "root_parent"]
-    rows = sorted(map(tuple, small.select(*cols).collect()))
-    assert rows == sorted(map(tuple, big.select(*cols).collect()))
+
+    def walk():
+        walked = walk_down(nodes, "id", "parent", root_attrs=["parent"], parent_attrs=["id"])
+        return sorted(map(tuple, walked.select(*cols).collect()))
+
+    rows = walk()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert rows == walk()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert all(r[2] == 1 and r[4] is None for r in rows)
     assert dict((r[0], r[3]) for r in rows)[5] == 2
 
@@ -171,15 +177,17 @@ def test_empty_tree(spark):
     assert hier.check_employee_hierarchy(e).count() == 0
 
 
-def test_too_deep_and_duplicate_ids_raise(spark):
-    chain = [(1, None)] + [(i, i - 1) for i in range(2, 8)]
-    nodes = spark.createDataFrame(chain, "id long, parent long")
-    with pytest.raises(TreeDepthExceeded):
-        walk_down(nodes, "id", "parent", max_depth=5)
-    assert walk_down(nodes, "id", "parent", max_depth=7).count() == 7
-    dup = spark.createDataFrame([(1, None), (1, 1), (2, 1)], "id long, parent long")
-    with pytest.raises(DuplicateNodeId):
-        walk_down(dup, "id", "parent")
-    start = spark.createDataFrame([(7,)], "id long")
-    with pytest.raises(TreeDepthExceeded):
-        walk_up(nodes, "id", "parent", start, max_depth=3)
+def test_long_chains_have_no_limit(spark):
+    chain = [(1, None)] + [(i, i - 1) for i in range(2, 71)]
+    nodes = spark.createDataFrame(chain, "id long, parent long").coalesce(1)
+    assert walk_down(nodes, "id", "parent").count() == 70
+
+
+def test_repeated_ids_are_walked_and_loops_through_them_end(spark):
+    # Id 1 is a root in one row and its own grandchild in another; id 3 comes twice.
+    rows = [(1, None), (2, 1), (1, 3), (3, 2), (3, 2), (4, 3)]
+    nodes = spark.createDataFrame(rows, "id long, parent long").coalesce(1)
+    got = sorted((r["id"], r["depth"]) for r in walk_down(nodes, "id", "parent").collect())
+    assert got == [(1, 1), (2, 2), (3, 3), (3, 3), (4, 4)]
+    up = walk_up(nodes.distinct(), "id", "parent", [4]).orderBy("level", "id").collect()
+    assert {r["id"] for r in up} == {1, 2, 3, 4}

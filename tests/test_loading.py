@@ -64,6 +64,35 @@ def test_batch_load_is_idempotent(spark, sf_small, tmp_store):
     assert new.select("redemption_id").distinct().count() == distinct_batch
 
 
+def _folder(spark, sf_dir, path, **tables):
+    """A data folder at ``path`` with the given tables, and those of ``sf_dir`` they go with."""
+    for name in ("raw_voucher_redemptions", "redemption_batch", "raw_vouchers", "voucher_changes"):
+        df = tables.get(name)
+        (read_source(spark, sf_dir, name) if df is None else df).write.parquet(f"{path}/{name}.parquet")
+    return str(path)
+
+
+def test_batches_keep_their_ids_whatever_is_loaded_since(spark, sf_small, tmp_path):
+    batch = read_source(spark, sf_small, "redemption_batch").distinct()
+    a = _folder(spark, sf_small, tmp_path / "a", redemption_batch=batch.filter("order_id % 2 = 0"))
+    b = _folder(spark, sf_small, tmp_path / "b", redemption_batch=batch.filter("order_id % 2 = 1"))
+    store = str(tmp_path / "store")
+
+    def load(data_dir):
+        return sorted(map(tuple, loads.load_redemption_batch(spark, data_dir, store).collect()), key=repr)
+
+    load(a)
+    both = load(b)
+    assert load(a) == both
+    assert len({r[0] for r in both if r[-2] is not None}) == batch.count()
+    # An interrupted write: the folder lacks the marker of a finished job.
+    newest = max((tmp_path / "store").iterdir(), key=lambda p: p.stat().st_mtime)
+    (newest / "_SUCCESS").unlink()
+    assert len(load(a)) < len(both)
+    again = load(b)
+    assert len(again) == len(both) and len({r[0] for r in again if r[-2] is not None}) == batch.count()
+
+
 def test_voucher_upsert_twice_changes_nothing_more(spark, sf_small, tmp_store):
     once = sorted(map(tuple, loads.apply_voucher_changes(spark, sf_small, tmp_store).collect()),
                   key=repr)
@@ -72,6 +101,29 @@ def test_voucher_upsert_twice_changes_nothing_more(spark, sf_small, tmp_store):
     assert once == twice
 
 
+def test_an_interrupted_upsert_keeps_earlier_changes(spark, sf_small, tmp_path):
+    changes = read_source(spark, sf_small, "voucher_changes")
+    one = _folder(spark, sf_small, tmp_path / "one", voucher_changes=changes.filter("voucher_id % 2 = 0"))
+    two = _folder(spark, sf_small, tmp_path / "two", voucher_changes=changes.filter("voucher_id % 2 = 1"))
+    store = tmp_path / "store"
+
+    def apply(data_dir):
+        return sorted(map(tuple, loads.apply_voucher_changes(spark, data_dir, str(store)).collect()), key=repr)
+
+    apply(one)
+    both = apply(two)
+    (max(store.iterdir()) / "_SUCCESS").unlink()
+    assert apply(two) == both
+
+
+def test_tied_changes_apply_the_same_way_every_time(spark):
+    old = spark.createDataFrame([(1, "a", NOW, NOW)], "id long, name string, created_at timestamp, updated_at timestamp")
+    rows = [(1, name, NOW) for name in ("b", "d", None, "c")]
+    for order in (rows, rows[::-1]):
+        changes = spark.createDataFrame(order, "id long, name string, changed_at timestamp")
+        assert loading.apply_updates(old, changes, "id", ["name"], NOW).first()["name"] == "d"
+
+
 def test_publishing_the_fact_twice_leaves_one_copy(spark, sf_small, tmp_store):
     from starmart.plans.marts import publish_fact_voucher_redemption
 

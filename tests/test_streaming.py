@@ -43,3 +43,16 @@ def test_streams_resume_after_stop(spark, sf_small, tmp_path):
     got = {r["voucher_id"]: (r["redemptions"], r["students"]) for r in usage.collect()}
     assert got == {r["voucher_id"]: (r["n"], r["s"]) for r in expect.collect()}
     assert os.path.isdir(ckpt["fact"])
+
+
+def test_rows_far_behind_the_newest_one_count_and_repeats_do_not(spark, sf_small, tmp_path):
+    raw = read_source(spark, sf_small, "raw_voucher_redemptions").distinct()
+    newest = raw.agg(F.max("created_at")).first()[0]
+    late = raw.filter(F.col("created_at") < newest - dt.timedelta(days=30)).orderBy("redemption_id").limit(1)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "fact")
+    first = raw.join(late.select("redemption_id"), "redemption_id", "left_anti").select(*raw.columns)
+    for part in (first, late.unionByName(late), first.orderBy("redemption_id").limit(5)):
+        _deliver(part, landing)
+        streams.run_to_end(streams.start_fact_stream(spark, landing, out, str(tmp_path / "ckpt")), timeout_s=300)
+    ids = sorted(r[0] for r in streams.read_fact_sink(spark, out).select("redemption_id").collect())
+    assert ids == sorted(r[0] for r in raw.select("redemption_id").collect())
