@@ -265,27 +265,27 @@ def revenue_by_category_level(redemptions: DataFrame, courses: DataFrame,
 
 
 def category_subtree_revenue(redemptions: DataFrame, subtree_courses: DataFrame) -> DataFrame:
-    """Monthly redemptions and revenue of the given subtree's courses."""
-    per = _per(redemptions, ["course_id", year_month("redemption_date").alias("year_month")])
-    chosen = subtree_courses.select("course_id")
-    return (per.join(chosen, "course_id", "left_semi")
-            .groupBy("year_month")
-            .agg(F.sum("redemptions").alias("redemptions"),
-                 _resum("gross_revenue").alias("gross_revenue"),
-                 _resum("total_discount").alias("total_discount")))
+    """Monthly redemptions and revenue of the given subtree's courses.
+
+    Copies of a redemption share its course, so other courses' rows are left out before the
+    shuffle that removes copies.
+    """
+    chosen = redemptions.join(subtree_courses.select("course_id"), "course_id", "left_semi")
+    per = _per(chosen, [year_month("redemption_date").alias("year_month")])
+    return per.select("year_month", "redemptions",
+                      *[F.col(c).cast(MONEY_SUM).alias(c) for c in ("gross_revenue", "total_discount")])
 
 
-def approx_students_per_voucher(redemptions: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per voucher: exact redemption count and a HyperLogLog++ estimate of distinct students.
+def approx_students_per_voucher(redemptions: DataFrame) -> DataFrame:
+    """Per voucher: exact redemption count and an estimate of distinct students.
 
-    The sketch merges map-side, so the hot voucher never gathers its students in one
-    task. ``rsd`` 0.02 keeps 4,096 registers (about 3 KB) per voucher and task, a quarter
-    of what 0.01 needs, with a typical error near 2%. The estimate is clamped to
-    [1, redemptions], which only tightens it.
+    The HLL sketch (2^12 registers, exact for small counts) merges map-side, so the hot voucher
+    never gathers its students in one task. Its typical error is below 2%. The estimate is clamped
+    to [1, redemptions], which only tightens it.
     """
     per = distinct_redemptions(redemptions).groupBy("voucher_id").agg(
         F.count(F.lit(1)).alias("redemptions"),
-        F.approx_count_distinct("student_id", rsd).alias("_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("student_id", 12)).alias("_est"))
     est = F.least(F.greatest(F.col("_est"), F.lit(1)), F.col("redemptions"))
     return per.select("voucher_id", "redemptions", est.cast("long").alias("approx_students"))
 
@@ -313,17 +313,89 @@ def order_total_reconciliation(redemptions: DataFrame) -> DataFrame:
     """Orders whose stored total disagrees across lines or with the lines' net prices.
 
     ``order_total`` is repeated on every line of an order; it should be one value and
-    equal the sum of line prices less discounts (a missing discount counts as 0).
-    Orders have a handful of lines, so the per-order aggregate is evenly spread.
+    equal the sum of the lines' prices less discounts. A missing discount counts as 0, and so
+    does a line whose discount exceeds its price. ``orders_with_difference`` tells errors
+    from fees: a fee shows as one difference shared by many orders. Orders have a handful of
+    lines, so the per-order aggregate is evenly spread.
     """
-    r = distinct_redemptions(redemptions)
-    per_order = r.groupBy("order_id").agg(
+    net = F.greatest(F.col("course_price_at_redemption")
+                     - F.coalesce(F.col("discount_applied"), F.lit(0)), F.lit(0))
+    per_order = distinct_redemptions(redemptions).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("order_total").alias("order_totals"),
         F.max("order_total").alias("order_total"),
-        (F.sum("course_price_at_redemption")
-         - F.coalesce(F.sum("discount_applied"), F.lit(0))).cast("decimal(21,2)")
-        .alias("line_net_total"))
+        F.sum(net).cast("decimal(21,2)").alias("line_net_total"))
     diff = (F.col("order_total") - F.col("line_net_total")).cast("decimal(22,2)")
-    return (per_order.withColumn("difference", diff)
-            .filter((F.col("order_totals") > 1) | (F.col("difference") != 0)))
+    found = (per_order.withColumn("difference", diff)
+             .filter((F.col("order_totals") > 1) | (F.col("difference") != 0)))
+    shared = found.groupBy("difference").agg(F.count(F.lit(1)).alias("orders_with_difference"))
+    return found.join(shared, "difference").select(*found.columns, "orders_with_difference")
+
+
+def month_close_restatement(redemptions: DataFrame) -> DataFrame:
+    """Net revenue per month as known at its end, and what late redemptions added.
+
+    A redemption is late if it was created (UTC) after the month of its date.
+    """
+    start = F.trunc("redemption_date", "month")
+    late = F.coalesce(F.col("created_at") >= F.add_months(start, 1).cast("timestamp"), F.lit(False))
+    net = F.col("course_price_at_redemption") - F.col("discount_applied")
+
+    def total(rows) -> F.Column:
+        return F.coalesce(F.sum(F.when(rows, net)), F.lit(0)).cast("decimal(21,2)")
+
+    per = distinct_redemptions(redemptions).groupBy(
+        year_month("redemption_date").alias("year_month")).agg(
+        F.count_if(~late).alias("closed_redemptions"), total(~late).alias("closed_net_revenue"),
+        F.count_if(late).alias("late_redemptions"), total(late).alias("late_net_revenue"))
+    closed, added = F.col("closed_net_revenue"), F.col("late_net_revenue")
+    return per.select("*", (closed + added).cast("decimal(21,2)").alias("final_net_revenue"),
+                      money_pct(added, closed).cast("decimal(21,2)").alias("restatement_pct"))
+
+
+def courses_bought_together(redemptions: DataFrame) -> DataFrame:
+    """Pairs of courses found in one order, with how much more often than chance (lift).
+
+    An order has a handful of lines, so its pairs are few; they are made inside the order's own
+    row and counted with map-side combining.
+    """
+    orders = redemptions.groupBy("order_id").agg(F.array_sort(F.collect_set("course_id")).alias("courses"))
+    single = orders.select(F.explode("courses").alias("course")).groupBy("course").count()
+    pairs = orders.filter(F.size("courses") > 1).select(F.explode(F.expr(
+        "flatten(transform(courses, (a, i) -> transform(slice(courses, i + 2, size(courses)), b -> struct(a, b))))"))
+        .alias("p")).groupBy(F.col("p.a").alias("course_id_a"), F.col("p.b").alias("course_id_b")).agg(
+        F.count(F.lit(1)).alias("orders_together"))
+    total = redemptions.select("order_id").distinct().count()
+
+    def held(side: str) -> DataFrame:
+        return single.select(F.col("course").alias(f"course_id_{side}"), F.col("count").alias(f"orders_{side}"))
+
+    lift = F.col("orders_together") * F.lit(total) / (F.col("orders_a") * F.col("orders_b"))
+    return (pairs.join(held("a"), "course_id_a").join(held("b"), "course_id_b")
+            .select("course_id_a", "course_id_b", "orders_together", "orders_a", "orders_b", lift.alias("lift")))
+
+
+def voucher_monthly_snapshot(redemptions: DataFrame, vouchers: DataFrame,
+                             last_month: dt.date) -> DataFrame:
+    """Redemptions, running totals and uses left per redeemed voucher and month, without gaps.
+
+    Months run from the voucher's first redemption to ``last_month``. Redemptions are reduced to one
+    row per voucher and month before anything else, so windows hold a voucher's months only.
+    """
+    last = F.lit(last_month)
+    month = F.trunc("redemption_date", "month")
+    per = distinct_redemptions(redemptions.filter(month <= F.trunc(last, "month"))).groupBy(
+        "voucher_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("discount_applied").alias("_d"))
+    known = per.join(vouchers.select("voucher_id", "max_uses"), "voucher_id")
+    months = known.groupBy("voucher_id", "max_uses").agg(F.min("month").alias("first")).select(
+        "voucher_id", "max_uses", F.explode(F.sequence(
+            "first", F.trunc(last, "month"), F.expr("interval 1 month"))).alias("month"))
+    so_far = Window.partitionBy("voucher_id").orderBy("month")
+    full = months.join(per, ["voucher_id", "month"], "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
+    return full.select(
+        "voucher_id", "max_uses", year_month("month").alias("year_month"), F.col("_n").cast("long").alias("redemptions"),
+        F.sum("_n").over(so_far).alias("redemptions_to_date"),
+        F.coalesce(F.sum("_d").over(so_far), F.lit(0)).cast(MONEY_SUM).alias("discount_to_date")).select(
+        "voucher_id", "year_month", "redemptions", "redemptions_to_date", "discount_to_date",
+        (F.col("max_uses") - F.col("redemptions_to_date")).alias("uses_left"))

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from starmart.sources.schemas import (DIFFICULTY_LEVELS, DISCOUNT_TYPES, RAW_TABLES,
                                       VOUCHER_TYPES, TableSpec)
+from starmart.sources.sinks import materialize
 
 
 def check_unique(df: DataFrame, col: str) -> DataFrame:
@@ -70,15 +71,48 @@ FOREIGN_KEYS = (
 )
 
 
+def _key_entries(tables: dict[str, DataFrame], foreign_keys) -> DataFrame:
+    """``(key_id, row_id, missing_id)`` of every non-null foreign key value, one scan per table."""
+    by_child: dict[str, list[Column]] = {}
+    for i, (child, col, _, _) in enumerate(foreign_keys):
+        by_child.setdefault(child, []).append(
+            F.struct(F.lit(i).alias("key_id"), F.col(col).alias("missing_id")))
+    return _union([
+        tables[child].select(F.col(tables[child].columns[0]).alias("row_id"),
+                             F.explode(F.array(*items)).alias("_e"))
+        .select("_e.key_id", "row_id", "_e.missing_id").filter(F.col("missing_id").isNotNull())
+        for child, items in by_child.items()])
+
+
+def missing_keys(tables: dict[str, DataFrame], foreign_keys=FOREIGN_KEYS) -> DataFrame:
+    """Distinct ``(key_id, missing_id)`` without a parent row, over all foreign keys at once.
+
+    ``key_id`` is the key's place in ``foreign_keys``. Child values are reduced to distinct
+    ones with map-side combining before they meet the parents.
+    """
+    parents = _union([
+        tables[parent].select(F.lit(i).alias("key_id"), F.col(field).alias("missing_id"))
+        for i, (_, _, parent, field) in enumerate(foreign_keys)])
+    values = _key_entries(tables, foreign_keys).select("key_id", "missing_id").distinct()
+    return values.join(parents, ["key_id", "missing_id"], "left_anti")
+
+
 def check_all_relationships(tables: dict[str, DataFrame],
                             foreign_keys=FOREIGN_KEYS) -> DataFrame:
-    """Orphan rows over every declared foreign key, labelled with child table and column."""
-    parts = []
-    for child, col, parent, field in foreign_keys:
-        orphans = check_relationships(tables[child], col, tables[parent], field)
-        parts.append(orphans.select(F.lit(child).alias("child_table"),
-                                    F.lit(col).alias("child_column"), "row_id", "missing_id"))
-    return _union(parts)
+    """Orphan rows over every declared foreign key, labelled with child table and column.
+
+    Each child table is read twice, whatever its number of keys: once for the missing ids
+    and once to list the rows that hold them. The missing ids are stored in between, so the
+    optimizer cannot repeat their search for every table.
+    """
+    missing = materialize(missing_keys(tables, foreign_keys), "missing-keys").df
+    rows = _key_entries(tables, foreign_keys).join(missing, ["key_id", "missing_id"], "left_semi")
+
+    def name(part: int) -> Column:
+        return F.get(F.array(*[F.lit(k[part]) for k in foreign_keys]), F.col("key_id"))
+
+    return rows.select(name(0).alias("child_table"), name(1).alias("child_column"), "row_id",
+                       "missing_id")
 
 
 # Enumerated columns and their declared domains, per table.
@@ -126,7 +160,9 @@ def check_column_bounds(df: DataFrame, spec: TableSpec) -> DataFrame:
         if name not in df.columns:
             continue
         limit = 10 ** (dtype.precision - dtype.scale)
-        value = F.col(name).cast(T.DecimalType(38, dtype.scale))
+        # The value as stored: rounding could push a valid one over the limit.
+        numeric = isinstance(df.schema[name].dataType, T.NumericType)
+        value = F.col(name) if numeric else F.col(name).try_cast("double")
         checks.append(F.when(F.abs(value) >= F.lit(limit),
                              F.struct(F.lit(name).alias("column_name"),
                                       F.lit(None).cast("int").alias("value_length"))))
@@ -239,9 +275,9 @@ def quality_report(tables: dict[str, DataFrame], rules: Sequence[Rule] | None =
 
     Failures count values occurring more than once (unique), null rows (not_null) and
     rows whose non-null key has no parent (relationships). Every table is scanned once
-    for all of its rules (see ``_rule_entries``); relationship rules then anti-join the
-    counted child values with the distinct parent values tagged by rule, so a hot key
-    is one counted entry, not a hot join key.
+    for all of its rules (see ``_rule_entries``), and once more if it is a parent. The
+    counted values meet the distinct parent values in one join, so a hot key is one counted
+    entry, not a hot join key, and one aggregate then gives the failures of all rules.
     """
     rules = list(rules if rules is not None else declared_rules())
     for r in rules:
@@ -253,26 +289,22 @@ def quality_report(tables: dict[str, DataFrame], rules: Sequence[Rule] | None =
         by_table.setdefault(r.table, []).append((i, r))
     counts = _union([_rule_entries(tables[t], idx) for t, idx in by_table.items()])
 
-    kind = {i: r.kind for i, r in enumerate(rules)}
-    unique_ids = [i for i, k in kind.items() if k == "unique"]
-    null_ids = [i for i, k in kind.items() if k == "not_null"]
-    rel = [(i, r) for i, r in enumerate(rules) if r.kind == "relationships"]
-
-    parts = [
-        counts.filter(F.col("rule_id").isin(unique_ids) & (F.col("rows") > 1))
-        .groupBy("rule_id").agg(F.count(F.lit(1)).alias("failures")),
-        counts.filter(F.col("rule_id").isin(null_ids))
-        .groupBy("rule_id").agg(F.sum("rows").alias("failures")),
-    ]
-    if rel:
+    related = [(i, r) for i, r in enumerate(rules) if r.kind == "relationships"]
+    if related:
         parents = _union([
             tables[r.parent].select(F.lit(i).alias("rule_id"),
                                     F.col(r.field).cast("string").alias("value"))
-            .filter(F.col("value").isNotNull()) for i, r in rel]).distinct()
-        child = counts.filter(F.col("rule_id").isin([i for i, _ in rel]))
-        parts.append(child.join(parents, ["rule_id", "value"], "left_anti")
-                     .groupBy("rule_id").agg(F.sum("rows").alias("failures")))
-    found = _union(parts)
+            .filter(F.col("value").isNotNull()) for i, r in related]).distinct()
+        counts = counts.join(parents.withColumn("known", F.lit(True)), ["rule_id", "value"], "left")
+    else:
+        counts = counts.withColumn("known", F.lit(None).cast("boolean"))
+
+    def of(kind: str) -> Column:
+        return F.col("rule_id").isin([i for i, r in enumerate(rules) if r.kind == kind])
+
+    failed = (F.when(of("unique"), (F.col("rows") > 1).cast("long"))
+              .when(F.col("known"), F.lit(0)).otherwise(F.col("rows")))
+    found = counts.groupBy("rule_id").agg(F.sum(failed).alias("failures"))
     catalog = spark.createDataFrame(
         [(i, r.table, r.column, r.kind) for i, r in enumerate(rules)],
         "rule_id int, table_name string, column_name string, rule string")
@@ -282,36 +314,43 @@ def quality_report(tables: dict[str, DataFrame], rules: Sequence[Rule] | None =
                     .alias("failures")))
 
 
+def source_constraints() -> list[Rule]:
+    """Every column of the raw tables that is declared required or unique (65 constraints)."""
+    rules: list[Rule] = []
+    for name, spec in RAW_TABLES.items():
+        rules += rules_for(name, unique=[spec.key, *spec.unique],
+                           not_null=[c for c in spec.column_names if c not in spec.nullable])
+    return rules
+
+
 # ------------------------------------------------------------- quarantine
 
+REDEMPTION_KEYS = FOREIGN_KEYS[:3]
 CALENDAR_FIRST = "2020-01-01"
 CALENDAR_LAST = "2030-12-31"
 
 
-def classify_redemptions(redemptions: DataFrame, vouchers: DataFrame, students: DataFrame,
-                         courses: DataFrame, first_day: str = CALENDAR_FIRST,
+def classify_redemptions(redemptions: DataFrame, missing: DataFrame, first_day: str = CALENDAR_FIRST,
                          last_day: str = CALENDAR_LAST) -> DataFrame:
     """Every input row with ``reason`` (null when kept), first applicable reason wins.
 
     Repeats are found by grouping identical rows (map-side combined): one copy of each
-    group stays a candidate, the other copies come back as ``repeated``. Each parent
-    check finds the orphan ids on distinct keys first and left-joins that small set, so
-    the skewed voucher, student and course keys never meet the full parent tables.
+    group stays a candidate, the other copies come back as ``repeated``. ``missing`` has the
+    ids without a parent (``missing_keys`` over the first three foreign keys); only this
+    small set is joined, so the skewed voucher, student and course keys never meet the full
+    parent tables.
     """
     cols = redemptions.columns
     groups = redemptions.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
 
-    def unknown(key: str, parent: DataFrame, flag: str) -> DataFrame:
-        return (orphan_keys(redemptions, key, parent, key)
-                .select(F.col("missing_id").alias(key), F.lit(True).alias(flag)))
-
-    g = (groups.join(unknown("voucher_id", vouchers, "_v"), "voucher_id", "left")
-         .join(unknown("student_id", students, "_s"), "student_id", "left")
-         .join(unknown("course_id", courses, "_c"), "course_id", "left"))
+    g = groups
+    for i, (_, key, _, _) in enumerate(REDEMPTION_KEYS):
+        g = g.join(missing.filter(F.col("key_id") == i).select(
+            F.col("missing_id").alias(key), F.lit(True).alias(f"_no_{key}")), key, "left")
     d = F.col("redemption_date")
-    reason = (F.when(F.col("_v"), F.lit("unknown_voucher"))
-              .when(F.col("_s"), F.lit("unknown_student"))
-              .when(F.col("_c"), F.lit("unknown_course"))
+    reason = (F.when(F.col("_no_voucher_id"), F.lit("unknown_voucher"))
+              .when(F.col("_no_student_id"), F.lit("unknown_student"))
+              .when(F.col("_no_course_id"), F.lit("unknown_course"))
               .when(F.col("discount_applied").isNull(), F.lit("null_discount"))
               .when((d < F.lit(first_day).cast("date")) | (d > F.lit(last_day).cast("date")),
                     F.lit("date_outside_calendar")))
@@ -351,3 +390,28 @@ def voucher_validity_violations(redemptions: DataFrame, vouchers: DataFrame) ->
             .select("redemption_id", "voucher_id", "redemption_date", "valid_from", "valid_until",
                     "order_total", "min_order_value", reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
+
+
+def discount_recompute_mismatch(redemptions: DataFrame, vouchers: DataFrame) -> DataFrame:
+    """Distinct redemptions whose applied discount differs from their voucher's terms.
+
+    A percentage applies to the course price and is rounded half up; a fixed amount is capped
+    at the price; FREE takes the whole price. Vouchers of other discount types, unknown
+    vouchers and null discounts are left to the other checks. The join is planned like that of
+    ``voucher_validity_violations``.
+    """
+    from starmart.operators.facts import distinct_redemptions
+
+    price, value = F.col("course_price_at_redemption"), F.col("discount_value")
+    r = distinct_redemptions(redemptions.filter(F.col("discount_applied").isNotNull())).select(
+        "redemption_id", "voucher_id", "course_price_at_redemption", "discount_applied")
+    expected = (F.when(F.col("discount_type") == "PERCENTAGE", F.round(price * value / 100, 2))
+                .when(F.col("discount_type") == "FIXED_AMOUNT", F.least(value, price))
+                .when(F.col("discount_type") == "FREE", price)).cast("decimal(20,2)")
+    j = r.join(vouchers.select("voucher_id", "discount_type", "discount_value"), "voucher_id")
+    return (j.select("redemption_id", "voucher_id", "discount_type", "discount_value",
+                     "course_price_at_redemption", "discount_applied",
+                     expected.alias("expected_discount"))
+            .withColumn("difference", (F.col("discount_applied") - F.col("expected_discount"))
+                        .cast("decimal(21,2)"))
+            .filter(F.col("difference") != 0))

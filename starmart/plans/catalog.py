@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starmart.plans import hierarchies, loads, marts, quality, reports, streams
+from starmart.plans import hierarchies, loads, marts, quality, reports, star, streams
 
 JOBS = {
     # reports
@@ -77,4 +77,15 @@ JOBS = {
     "stream_fact_voucher_redemption": streams.stream_fact_voucher_redemption,
     "stream_daily_redemption_totals": streams.stream_daily_redemption_totals,
     "stream_voucher_usage": streams.stream_voucher_usage,
+    # stored marts, history and further checks
+    "star_voucher_utilization": star.star_voucher_utilization,
+    "star_course_revenue_impact": star.star_course_revenue_impact,
+    "star_student_voucher_usage": star.star_student_voucher_usage,
+    "star_sales_cube": star.star_sales_cube,
+    "dim_voucher_history": marts.dim_voucher_history,
+    "discount_recompute_mismatch": quality.discount_recompute_mismatch,
+    "source_constraint_report": quality.source_constraint_report,
+    "voucher_monthly_snapshot": reports.voucher_monthly_snapshot,
+    "month_close_restatement": reports.month_close_restatement,
+    "courses_bought_together": reports.courses_bought_together,
 }

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +71,11 @@ def dim_voucher(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE
     return dims.dim_voucher(load_one(spark, data_dir, "raw_vouchers"), as_of)
 
 
+def dim_voucher_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every voucher's values, with the time it held."""
+    return dims.dim_voucher_history(*load(spark, data_dir, "raw_vouchers", "voucher_changes"))
+
+
 def dim_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """Course dimension."""
     return dims.dim_course(load_one(spark, data_dir, "raw_courses"))
@@ -157,8 +162,9 @@ MART_LAYOUT = {
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      as_of: dt.date = REPORT_DATE, parallel: int = 4) -> DataFrame:
-    """Build and store the seven marts under ``out_dir``; return stored row counts.
+                      as_of: dt.date = REPORT_DATE, parallel: int = 4,
+                      marts: Sequence[str] | None = None) -> DataFrame:
+    """Build and store the seven marts (or those named) under ``out_dir``; return stored row counts.
 
     The marts do not depend on each other, so up to ``parallel`` of them are built and
     written at once from separate threads; Spark runs their jobs side by side, so the
@@ -168,7 +174,8 @@ def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None =
     ``out_dir`` defaults to a fresh folder under the shared checkpoint location.
     """
     base = (out_dir or scratch_path(spark, "star")).rstrip("/")
-    builders = mart_builders(spark, data_dir, as_of)
+    builders = {name: build for name, build in mart_builders(spark, data_dir, as_of).items()
+                if marts is None or name in marts}
 
     def publish(name: str) -> DataFrame:
         parts, sort = MART_LAYOUT.get(name, ([], []))

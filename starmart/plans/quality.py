@@ -59,6 +59,17 @@ def quality_report(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_D
     return q.quality_report(tables)
 
 
+def source_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures of every required and unique column that the raw tables declare."""
+    return q.quality_report(_raw_tables(spark, data_dir), q.source_constraints())
+
+
+def discount_recompute_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redemptions whose discount is not what the voucher's terms give for the course price."""
+    r, v = load(spark, data_dir, "raw_voucher_redemptions", "raw_vouchers")
+    return q.discount_recompute_mismatch(r, v)
+
+
 def quarantine_redemptions(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Split raw redemptions into a clean table and a quarantine table with reasons.
@@ -70,7 +81,10 @@ def quarantine_redemptions(spark: SparkSession, data_dir: str,
     base = (out_dir or scratch_path(spark, "quarantine")).rstrip("/")
     r, v, s, c = load(spark, data_dir, "raw_voucher_redemptions", "raw_vouchers",
                       "raw_students", "raw_courses")
-    classified = materialize(q.classify_redemptions(r, v, s, c), "classified-redemptions")
+    tables = {"raw_voucher_redemptions": r, "raw_vouchers": v, "raw_students": s, "raw_courses": c}
+    missing = materialize(q.missing_keys(tables, q.REDEMPTION_KEYS), "missing-keys")
+    classified = materialize(q.classify_redemptions(r, missing.df), "classified-redemptions")
+    discard(missing)
     cols = RAW_REDEMPTIONS.column_names
     publish_table(classified.df.filter("reason IS NULL").select(*cols), f"{base}/clean")
     rejected = publish_table(classified.df.filter("reason IS NOT NULL").select(*cols, "reason"),

@@ -109,3 +109,20 @@ def voucher_cap_overrun(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose stored total disagrees across lines or with the lines' net prices."""
     return metrics.order_total_reconciliation(load_one(spark, data_dir, REDEMPTIONS))
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue per month at its close, and the restatement by late redemptions."""
+    return metrics.month_close_restatement(load_one(spark, data_dir, REDEMPTIONS))
+
+
+def courses_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Courses bought in the same order, and how much more often than chance."""
+    return metrics.courses_bought_together(load_one(spark, data_dir, REDEMPTIONS))
+
+
+def voucher_monthly_snapshot(spark: SparkSession, data_dir: str,
+                             as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Monthly redemptions, running totals and uses left of every redeemed voucher."""
+    r, v = load(spark, data_dir, REDEMPTIONS, "raw_vouchers")
+    return metrics.voucher_monthly_snapshot(r, v, as_of)

@@ -29,11 +29,17 @@ class TableSpec:
     columns: tuple[tuple[str, T.DataType], ...]
     optional: frozenset[str] = frozenset()
     text_widths: dict[str, int] = field(default_factory=dict)
+    unique: tuple[str, ...] = ()  # besides the key
+    may_be_null: tuple[str, ...] = ()  # besides the times of creation and update
 
     @property
     def key(self) -> str:
         return self.columns[0][0]
 
+    @property
+    def nullable(self) -> set[str]:
+        return {"created_at", "updated_at", *self.may_be_null}
+
     @property
     def column_names(self) -> list[str]:
         return [c for c, _ in self.columns]
@@ -63,6 +69,7 @@ RAW_VOUCHERS = TableSpec(
     "raw_vouchers",
     (("voucher_id", LONG),) + VOUCHER_VALUE_COLUMNS + (("created_at", TS), ("updated_at", TS)),
     text_widths={"voucher_code": 50},
+    unique=("voucher_code",), may_be_null=("max_uses", "min_order_value"),
 )
 
 RAW_COURSES = TableSpec(
@@ -75,6 +82,8 @@ RAW_COURSES = TableSpec(
     optional=frozenset({"category_id", "subcategory_id", "instructor_id"}),
     text_widths={"course_name": 255, "course_code": 50, "category": 100,
                  "subcategory": 100, "instructor_name": 255, "currency": 3},
+    unique=("course_code",),
+    may_be_null=("subcategory", "category_id", "subcategory_id", "instructor_id"),
 )
 
 RAW_STUDENTS = TableSpec(
@@ -84,6 +93,7 @@ RAW_STUDENTS = TableSpec(
      ("created_at", TS)),
     text_widths={"email": 255, "first_name": 100, "last_name": 100, "country": 100,
                  "city": 100},
+    unique=("email",), may_be_null=("country", "city"),
 )
 
 RAW_REDEMPTIONS = TableSpec(
@@ -96,6 +106,7 @@ RAW_CATEGORIES = TableSpec(
     (("category_id", LONG), ("category_name", STR), ("parent_category_id", LONG),
      ("level", INT), ("path", STR), ("created_at", TS)),
     text_widths={"category_name": 100, "path": 500},
+    may_be_null=("parent_category_id",),
 )
 
 RAW_EMPLOYEES = TableSpec(
@@ -104,6 +115,7 @@ RAW_EMPLOYEES = TableSpec(
      ("department_id", LONG), ("manager_id", LONG), ("job_title", STR), ("hire_date", DATE),
      ("salary", SALARY), ("is_active", BOOL), ("level", INT), ("created_at", TS)),
     text_widths={"email": 255, "first_name": 100, "last_name": 100, "job_title": 100},
+    unique=("email",), may_be_null=("manager_id",),
 )
 
 RAW_DEPARTMENTS = TableSpec(

@@ -12,6 +12,13 @@ from starmart.operators.trees import unreached_nodes, walk_down, walk_up
 from starmart.sources.scan import read_source
 
 
+def test_small_vouchers_are_counted_closely(spark):
+    r = spark.range(100_000).selectExpr(
+        "id AS redemption_id", "id DIV 5 AS voucher_id", "hash(id) AS student_id")
+    est = approx_students_per_voucher(r)
+    assert est.filter("abs(approx_students - 5) > 0.15 * 5").isEmpty()
+
+
 def test_estimate_within_bounds(spark, sf_mid):
     r = read_source(spark, sf_mid, "raw_voucher_redemptions")
     est = approx_students_per_voucher(r)

@@ -10,7 +10,8 @@ PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroup
                 "MapInPandas", "PythonMapInArrow")
 WRITING = {"build_star_schema", "publish_fact_voucher_redemption", "quarantine_redemptions",
            "load_redemption_batch", "apply_voucher_changes", "stream_fact_voucher_redemption",
-           "stream_daily_redemption_totals", "stream_voucher_usage"}
+           "stream_daily_redemption_totals", "stream_voucher_usage"} | {
+               name for name in JOBS if name.startswith("star_")}
 
 
 def _plan(df) -> str:
@@ -66,3 +67,16 @@ def test_library_source_uses_no_python_row_code():
     offenders = [f"{p.name}:{i}" for p in root.rglob("*.py") if "llm" not in p.parts
                  for i, line in enumerate(p.read_text().splitlines(), 1) if banned.search(line)]
     assert offenders == []
+
+
+@pytest.mark.parametrize("name", ["quality_report", "check_relationships"])
+def test_redemptions_are_scanned_twice_at_most(spark, sf_small, name):
+    plan = _formatted(spark, JOBS[name](spark, sf_small))
+    scans = [part for part in plan.split("Location:")[1:] if "raw_voucher_redemptions.parquet" in part.split("\n")[0]]
+    assert 1 <= len(scans) <= 2
+
+
+def test_a_subtree_s_courses_are_chosen_before_copies_are_removed(spark, sf_small):
+    plan = _plan(JOBS["category_subtree_revenue"](spark, sf_small))
+    semi = max(i for i, line in enumerate(plan.split("\n")) if "LeftSemi" in line)
+    assert any("redemption_id" in line and "hashpartitioning" in line for line in plan.split("\n")[:semi])

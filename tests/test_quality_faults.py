@@ -96,8 +96,45 @@ def test_email_conflicts_ignore_case_and_outer_blanks(spark):
 def test_quarantine_keeps_one_copy_and_orders_reasons(spark, sf_small):
     t = _raw(spark, sf_small)
     r = t["raw_voucher_redemptions"]
-    out = q.classify_redemptions(r, t["raw_vouchers"], t["raw_students"], t["raw_courses"])
+    out = q.classify_redemptions(
+        r, q.missing_keys({**t, "raw_voucher_redemptions": r}, q.REDEMPTION_KEYS))
     assert out.count() == r.count()
     kept = out.filter("reason IS NULL")
     assert kept.count() == kept.select("redemption_id").distinct().count()
     assert out.filter("reason = 'repeated'").count() == r.count() - r.distinct().count()
+
+
+def test_a_repeated_employee_is_reported(spark, sf_small):
+    t = _raw(spark, sf_small)
+    e = t["raw_employees"]
+    t["raw_employees"] = e.unionByName(e.filter(F.col("employee_id") == 3))
+    report = {(r["table_name"], r["column_name"], r["rule"]): r["failures"]
+              for r in q.quality_report({**t, **_marts(spark, t)}).collect()}
+    assert len(report) == 59
+    assert report["raw_employees", "employee_id", "unique"] == 1
+    assert report["dim_employee_recursive", "employee_id", "unique"] >= 1
+
+
+def test_source_constraints_find_planted_faults(spark, sf_small):
+    t = _raw(spark, sf_small)
+    rules = q.source_constraints()
+    assert [sum(r.kind == k for r in rules) for k in ("not_null", "unique")] == [53, 12]
+    before = {(r[0], r[1], r[2]): r[3] for r in q.quality_report(t, rules).collect()}
+    d = t["raw_divisions"]
+    t["raw_divisions"] = d.unionByName(d.limit(1)).withColumn("division_name", F.lit(None).cast("string"))
+    s = t["raw_students"]
+    t["raw_students"] = s.unionByName(s.filter(F.col("student_id") == 5).withColumn("student_id", F.lit(-1).cast("long")))
+    after = {(r[0], r[1], r[2]): r[3] for r in q.quality_report(t, rules).collect()}
+    changed = {k[:2]: after[k] - before[k] for k in after if after[k] != before[k]}
+    assert changed.pop(("raw_students", "email"), 1) == 1
+    assert changed == {("raw_divisions", "division_id"): 1, ("raw_divisions", "division_name"): d.count() + 1}
+
+
+def test_bounds_apply_to_values_as_stored(spark):
+    from starmart.sources.schemas import RAW_COURSES
+
+    # One value rounds up to the limit, one exceeds every decimal type.
+    rows = [(1, "99999999.994", "USD"), (2, "1e40", "USD"), (3, "x", "EURO")]
+    df = spark.createDataFrame(rows, "course_id long, price string, currency string")
+    got = {(r["row_id"], r["column_name"]) for r in q.check_column_bounds(df, RAW_COURSES).collect()}
+    assert got == {(2, "price"), (3, "currency")}
