@@ -153,6 +153,25 @@ def apply_updates(existing: DataFrame, changes: DataFrame, key: str, value_cols:
     return j.select(*out)
 
 
+def judge_delivery(existing: DataFrame, delivery: DataFrame, required: Sequence[str],
+                   unique: str, order_by: str) -> DataFrame:
+    """The delivery's rows with ``reason``: null if the table accepts them.
+
+    ``null_value`` rejects a row that lacks a required column, then ``repeated_<unique>`` one whose
+    ``unique`` value the table or an earlier accepted row has. Earlier is by ``order_by``, which must
+    tell rows apart.
+    """
+    lacking = F.lit(False)
+    for c in required:
+        lacking = lacking | F.col(c).isNull()
+    first = (delivery.filter(~lacking).groupBy(F.col(unique).alias("_value")).agg(F.min(order_by).alias("_first"))
+             .join(existing.select(F.col(unique).alias("_value")), "_value", "left_anti"))
+    reason = F.when(lacking, "null_value").when(
+        F.col("_first").isNull() | (F.col("_first") != F.col(order_by)), f"repeated_{unique}")
+    return (delivery.join(first, delivery[unique] == first["_value"], "left")
+            .select(*delivery.columns, reason.alias("reason")))
+
+
 def batch_fingerprint(batch: DataFrame) -> str:
     """A content fingerprint of a batch, equal for equal multisets of distinct rows.
 

@@ -187,9 +187,14 @@ def check_all_column_bounds(raw_tables: dict[str, DataFrame],
     return _union(parts)
 
 
+def email_key(email: Column) -> Column:
+    """An email without outer white space and case."""
+    return F.lower(F.trim(email, F.lit(" \t\n\r\u000b\f")))
+
+
 def student_email_conflicts(students: DataFrame) -> DataFrame:
     """Emails shared by several students once outer white space and case are ignored."""
-    key = F.lower(F.trim(F.col("email"), F.lit(" \t\n\r\u000b\f")))
+    key = email_key(F.col("email"))
     return (students.filter(F.col("email").isNotNull())
             .groupBy(key.alias("email_key"))
             .agg(F.count(F.lit(1)).alias("students"),

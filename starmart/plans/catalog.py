@@ -88,4 +88,6 @@ JOBS = {
     "voucher_monthly_snapshot": reports.voucher_monthly_snapshot,
     "month_close_restatement": reports.month_close_restatement,
     "courses_bought_together": reports.courses_bought_together,
+    "merge_duplicate_students": loads.merge_duplicate_students,
+    "refresh_star_schema": loads.refresh_star_schema,
 }

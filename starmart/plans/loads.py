@@ -7,11 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import loading
-from starmart.plans.common import LOAD_TIME, load
+from starmart.operators import loading, merge, star
+from starmart.operators.dimensions import dim_voucher
+from starmart.operators.facts import fact_voucher_redemption
+from starmart.plans.common import LOAD_TIME, REPORT_DATE, load
+from starmart.plans.marts import build_star_schema
 from starmart.session import scratch_path
-from starmart.sources.schemas import RAW_REDEMPTIONS, VOUCHER_VALUE_COLUMNS
-from starmart.sources.sinks import complete_folders
+from starmart.sources.schemas import COLUMN_DEFAULTS, RAW_COURSES, RAW_REDEMPTIONS, VOUCHER_VALUE_COLUMNS
+from starmart.sources.sinks import complete_folders, discard, materialize, publish_table
 from starmart.streaming import versioned
 
 BATCH_EXTRA = ["received_at", "promo_channel"]
@@ -79,3 +82,73 @@ def apply_voucher_changes(spark: SparkSession, data_dir: str, store_dir: str | N
     merged = loading.apply_updates(current, changes, "voucher_id", value_cols, now)
     versioned.write_version(merged, store, done[-1] + 1 if done else 0)
     return versioned.read_latest(spark, store, merged.schema)
+
+
+def load_courses(spark: SparkSession, data_dir: str, delivery: DataFrame, order_by: str,
+                 store_dir: str | None = None, now: dt.datetime = LOAD_TIME) -> DataFrame:
+    """Add a delivery of courses to the stored course table; return the table after the load.
+
+    The source's rules decide: required columns must be there and course codes must be new.
+    Accepted rows are numbered above the greatest id in the order of ``order_by`` and get the declared
+    defaults; the others are stored with their reason in ``rejected``. The table is versioned, so an
+    interrupted load changes nothing, and loading a delivery again adds nothing.
+    """
+    store = (store_dir or scratch_path(spark, "courses")).rstrip("/")
+    raw = load(spark, data_dir, "raw_courses")[0]
+    done = versioned.complete_versions(spark, f"{store}/courses")
+    courses = versioned.read_latest(spark, f"{store}/courses", raw.schema) if done else raw
+    given = [c for c in RAW_COURSES.column_names if c in delivery.columns and c != RAW_COURSES.key]
+    required = [c for c in given if c not in RAW_COURSES.nullable]
+    judged = materialize(loading.judge_delivery(courses, delivery.select(order_by, *given), required,
+                                                RAW_COURSES.unique[0], order_by), "judged-courses")
+    version = done[-1] + 1 if done else 0
+    versioned.write_version(judged.df.filter("reason IS NOT NULL"), f"{store}/rejected", version)
+    accepted = loading.assign_ids(courses, judged.df.filter("reason IS NULL").drop("reason"),
+                                  RAW_COURSES.key, [order_by]).drop(order_by)
+    times = {"created_at": F.lit(now).cast("timestamp"), "updated_at": F.lit(now).cast("timestamp")}
+    after = loading.append_batch(courses, accepted.withColumns(times), COLUMN_DEFAULTS["raw_courses"])
+    versioned.write_version(after, f"{store}/courses", version)
+    discard(judged)
+    return versioned.read_latest(spark, f"{store}/courses", raw.schema)
+
+
+def merge_duplicate_students(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge student accounts that share an email, and report the usage of those that remain.
+
+    Stores under ``out_dir`` the merged ``students``, the ``redemptions`` with the remaining ids, and in
+    ``merged_into`` the id every account went to.
+    """
+    base = (out_dir or scratch_path(spark, "merged-students")).rstrip("/")
+    students, redemptions = load(spark, data_dir, "raw_students", "raw_voucher_redemptions")
+    into = publish_table(merge.merged_into(students), f"{base}/merged_into")
+    merged = publish_table(merge.merged_students(students, into), f"{base}/students")
+    moved = publish_table(merge.moved_redemptions(redemptions, into), f"{base}/redemptions")
+    return merge.student_usage(merged, into, moved)
+
+
+def refresh_star_schema(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+                        as_of: dt.date = REPORT_DATE, now: dt.datetime = LOAD_TIME) -> DataFrame:
+    """Apply pending redemptions and voucher changes to stored marts; report every voucher.
+
+    ``store_dir`` holds the marts, which are built on first use, and what the loads keep. The facts of a
+    batch are a folder of their own beside the stored fact, named after the batch, and the
+    voucher dimension is written anew from the versioned voucher table. Running the refresh again,
+    also after an interruption, leaves the same tables.
+    """
+    store = (store_dir or scratch_path(spark, "refresh")).rstrip("/")
+    marts = f"{store}/marts"
+    names = ("dim_voucher", "fact_voucher_redemption")
+    if any(f"{marts}/{n}" not in complete_folders(spark, marts) for n in names):
+        build_star_schema(spark, data_dir, marts, as_of, marts=names)
+    vouchers = apply_voucher_changes(spark, data_dir, f"{store}/vouchers", now)
+    dim = publish_table(dim_voucher(vouchers, as_of), f"{marts}/dim_voucher")
+
+    load_redemption_batch(spark, data_dir, f"{store}/loads", now)
+    for folder in complete_folders(spark, f"{store}/loads"):
+        target = f"{store}/facts/{folder.rsplit('/', 1)[-1]}"
+        if target not in complete_folders(spark, f"{store}/facts"):
+            fact_voucher_redemption(spark.read.parquet(folder)).write.mode("overwrite").parquet(target)
+    fact = spark.read.parquet(f"{marts}/fact_voucher_redemption")
+    added = spark.read.parquet(*complete_folders(spark, f"{store}/facts")).select(*fact.columns)
+    raw = load(spark, data_dir, "raw_vouchers")[0]
+    return star.voucher_refresh(dim, fact, added, raw, [c for c, _ in VOUCHER_VALUE_COLUMNS])

@@ -142,3 +142,14 @@ def test_star_build_rerun_replaces_marts(spark, sf_small, tmp_store):
     twice = {r["mart_name"]: r["row_count"] for r in build_star_schema(spark, sf_small, tmp_store).collect()}
     assert once == twice and once["dim_date"] == 4018
     assert once["dim_voucher"] == read_source(spark, sf_small, "raw_vouchers").count()
+
+
+def test_refreshing_again_changes_nothing(spark, sf_small, tmp_path):
+    def refresh():
+        return sorted(map(tuple, loads.refresh_star_schema(spark, sf_small, str(tmp_path)).collect()), key=repr)
+
+    once = refresh()
+    (next((tmp_path / "facts").iterdir()) / "_SUCCESS").unlink()  # as if the last write had stopped
+    again = refresh()
+    # Vouchers are compared with the extract, so the report too stays the same.
+    assert again == once and any(r[4] for r in once)
