@@ -16,16 +16,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
-# Streaming state (de-duplication keys, distinct voucher-student pairs) can outgrow
-# executor memory, so streams keep it in RocksDB with changelog checkpoints. These are
-# applied only where the session has no setting of its own, because a restarted query
-# must use the state store its checkpoint was written with.
-STREAMING_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(master: str = "local[*]", app_name: str = "starmart",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -44,17 +34,9 @@ def build_session(master: str = "local[*]", app_name: str = "starmart",
     spark = builder.getOrCreate()
     for key, value in SESSION_DEFAULTS.items():
         spark.conf.set(key, value)
-    for key, value in STREAMING_DEFAULTS.items():
-        if not _is_set(spark, key):
-            spark.conf.set(key, value)
     return spark
 
 
-def _is_set(spark: SparkSession, key: str) -> bool:
-    return spark.sparkContext.getConf().contains(key) or \
-        spark.conf.get(key, None) not in (None, "")
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the reliable checkpoint folder, making sure the SparkContext uses it.
 
