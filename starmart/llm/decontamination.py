@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.words import ALNUM, runs, utf8, words
+from starmart.llm.words import ALNUM, runs, tidy, utf8, words
 from starmart.sources.sinks import materialize
 
 WINDOW_WORDS = 10
@@ -47,7 +47,7 @@ def benchmark_windows(benchmark: DataFrame, item_col: str = "item_id", text_col:
                 yield pa.RecordBatch.from_arrays([pa.array(size, pa.int32()), pa.array(window, pa.int64()), pa.array(text, pa.binary()), pa.array(item, pa.string())], ["size", "window", "text", "item"])
 
     narrow = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text"))
-    return narrow.mapInArrow(cut, "size int, window long, text binary, item string").distinct()
+    return narrow.mapInArrow(tidy(cut), "size int, window long, text binary, item string").distinct()
 
 
 def _window(data: np.ndarray, part, first: int, size: int) -> bytes:
@@ -120,7 +120,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str =
                         batch.column(0).slice(part.first, part.last - part.first), pa.array(np.diff(part.bounds), pa.int64()), pa.array(places, struct),
                         pa.array([sorted(items[i]) for i in range(len(places))], pa.list_(pa.string())), batch.column(2).slice(part.first, part.last - part.first)], ["id", "n_words", "hits", "items", "mark"])
 
-        return narrow.withColumn("mark", F.xxhash64("text")).mapInArrow(search, f"id {kind}, n_words long, hits {HITS}, items array<string>, mark long")
+        return narrow.withColumn("mark", F.xxhash64("text")).mapInArrow(tidy(search), f"id {kind}, n_words long, hits {HITS}, items array<string>, mark long")
 
     found = scan(0)
     if slices > 1:

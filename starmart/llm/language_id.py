@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.words import utf8
+from starmart.llm.words import tidy, utf8
 from starmart.sources.sinks import materialize
 
 UNKNOWN = "und"
@@ -68,27 +68,30 @@ def identify_languages(rows: DataFrame, text: Column | str, declared: Column | s
     """
     spark = rows.sparkSession
     column = lambda x: F.lit(None).cast("string") if x is None else F.col(x) if isinstance(x, str) else x
-    packed = rows.select(F.struct("*").alias("row"), column(text).alias("text"), _declared(column(declared)).alias("declared"),
+    # The text travels beside the other columns, once.
+    others = [F.col(c) for c in rows.columns if c != text] if isinstance(text, str) else ["*"]
+    packed = rows.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), column(text).alias("text"), _declared(column(declared)).alias("declared"),
                          F.coalesce(F.lower(column(host).cast("string")), F.lit("")).alias("host"), F.coalesce(F.lower(column(suffix).cast("string")), F.lit("")).alias("suffix"))
     languages = _languages(packed)
     if not languages:
-        return _unpacked(packed, rows, F.lit(UNKNOWN), F.lit(0.0))
+        return _unpacked(packed, rows, text, F.lit(UNKNOWN), F.lit(0.0))
     shared = spark.sparkContext.broadcast(_train(packed, languages))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
         for batch in batches:
-            scores = [np.zeros((0, len(table) + 1))]
-            for _, code, bounds in _grams(batch.column("text")):
+            for first, code, bounds in _grams(batch.column("text")):
                 sums = [np.concatenate([[0], np.cumsum(t[code], dtype=np.float64)])[bounds] for t in table]
-                scores.append(np.stack([*map(np.diff, sums), np.diff(bounds) * UNKNOWN_GRAM], axis=1) * GRAM_WEIGHT)
-            flat = np.concatenate(scores)
-            ends = pa.array(np.arange(len(flat) + 1, dtype=np.int32) * flat.shape[1])
-            kept = [n for n in batch.schema.names if n != "text"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), pa.ListArray.from_arrays(ends, pa.array(flat.ravel()))], [*kept, "scores"])
+                scores = np.stack([*map(np.diff, sums), np.diff(bounds) * UNKNOWN_GRAM], axis=1) * GRAM_WEIGHT
+                ends = pa.array(np.arange(len(scores) + 1, dtype=np.int32) * scores.shape[1])
+                part = batch.slice(first, len(scores))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(ends, pa.array(scores.ravel()))], [*part.schema.names, "scores"])
+
+    def votes_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.drop_columns(["text"]) for batch in score(batches))
 
     # Votes of the text alone: which language each host, suffix and declaration goes with.
-    plain = packed.select("text", "declared", "host", "suffix").mapInArrow(score, "declared string, host string, suffix string, scores array<double>")
+    plain = packed.select("text", "declared", "host", "suffix").mapInArrow(tidy(votes_only), "declared string, host string, suffix string, scores array<double>")
     best = F.expr(f"array_position(scores, array_max(slice(scores, 1, {len(languages)}))) - 1")
     votes = materialize(plain.filter(f"array_min(scores) < 0 and array_max(slice(scores, 1, {len(languages)})) >= scores[{len(languages)}]")
                         .groupBy("host", "suffix", "declared", best.cast("int").alias("vote")).count(), "language-votes").df
@@ -105,7 +108,7 @@ def identify_languages(rows: DataFrame, text: Column | str, declared: Column | s
     claims = F.create_map(*[x for d in languages for x in (F.lit(d), F.array(*[F.lit(float((said.get((d, i), 0) + 1) / (total[i] + len(languages)))) for i in range(len(languages))]))])
 
     struct = packed.schema["row"].dataType.simpleString()
-    scored = packed.mapInArrow(score, f"row {struct}, declared string, host string, suffix string, scores array<double>")
+    scored = packed.mapInArrow(tidy(score), f"row {struct}, text string, declared string, host string, suffix string, scores array<double>")
     side = F.broadcast(hosts.df) if hosts.rows <= BROADCAST_HOSTS else hosts.df
     joined = scored.join(side, (F.col("host") == F.col("of_host")) & (F.col("suffix") == F.col("of_suffix")), "left")
     prior = F.coalesce("prior", F.array(*map(F.lit, everywhere.tolist())))
@@ -115,12 +118,13 @@ def identify_languages(rows: DataFrame, text: Column | str, declared: Column | s
     names = F.array(*map(F.lit, [*languages, UNKNOWN]))
     language = F.when(F.expr("array_min(scores) < 0"), F.get(names, (F.expr("array_position(belief, array_max(belief))") - 1).cast("int"))).otherwise(UNKNOWN)
     sure = F.when(F.expr("array_min(scores) < 0"), F.expr("1 / aggregate(belief, 0D, (a, b) -> a + exp(b - array_max(belief)))")).otherwise(0.0)
-    return _unpacked(belief, rows, language, sure)
+    return _unpacked(belief, rows, text, language, sure)
 
 
-def _unpacked(packed: DataFrame, rows: DataFrame, language: Column, sure: Column) -> DataFrame:
+def _unpacked(packed: DataFrame, rows: DataFrame, text: Column | str, language: Column, sure: Column) -> DataFrame:
     added = {"language": language, "language_probability": sure, "language_known": language != UNKNOWN}
-    return packed.select(*[F.col("row").getField(c).alias(c) for c in rows.columns if c not in added], *[v.alias(k) for k, v in added.items()])
+    own = [(F.col("text") if isinstance(text, str) and c == text else F.col("row").getField(c)).alias(c) for c in rows.columns if c not in added]
+    return packed.select(*own, *[v.alias(k) for k, v in added.items()])
 
 
 def _languages(packed: DataFrame) -> list[str]:
@@ -143,7 +147,7 @@ def _train(packed: DataFrame, languages: list[str]) -> np.ndarray:
         used = np.flatnonzero(total[:-1])
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total.ravel()[used])], ["cell", "uses"])
 
-    found = packed.select("text", "declared").mapInArrow(count, "cell long, uses long").groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
+    found = packed.select("text", "declared").mapInArrow(tidy(count), "cell long, uses long").groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
     table = np.zeros(len(languages) * GRAMS)
     table[found["cell"].to_numpy()] = found["uses"].to_numpy()
     table = table.reshape(len(languages), GRAMS) + 0.01

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.words import VISIBLE, mix, utf8, words
+from starmart.llm.words import VISIBLE, mix, tidy, utf8, words
 from starmart.sources.sinks import materialize
 
 # Slots for words and for word pairs: 24 MB for each model, whatever the corpus holds.
@@ -55,7 +55,7 @@ def score_documents(documents: DataFrame, target_ids: DataFrame, id_col: str = "
     marked = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(side, "id", "left").select("id", "text", F.coalesce("target", F.lit(False)).alias("target"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, WORD_SLOTS + PAIR_SLOTS), np.int64)
+        total = np.zeros((2, WORD_SLOTS + PAIR_SLOTS), np.int32)  # one task's counts
         for batch in batches:
             target = batch.column(2).to_numpy(zero_copy_only=False)
             data, offsets = utf8(batch.column(1))
@@ -66,11 +66,11 @@ def score_documents(documents: DataFrame, target_ids: DataFrame, id_col: str = "
                     np.add.at(total[which], one[chosen], 1)
                     np.add.at(total[which], two[chosen] + WORD_SLOTS, 1)
         used = np.flatnonzero(total[1])
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *(pa.array(t[used]) for t in total)], ["slot", "target", "background"])
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *(pa.array(t[used].astype(np.int64)) for t in total)], ["slot", "target", "background"])
 
-    found = marked.mapInArrow(count, "slot int, target long, background long").groupBy("slot").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+    found = marked.mapInArrow(tidy(count), "slot int, target long, background long").groupBy("slot").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
     # At most one row for each slot.
-    found = materialize(found, "ngram-counts").df.toArrow()
+    found = materialize(found, "ngram-counts").df.select("slot", F.col("target").cast("float"), F.col("background").cast("float")).toArrow()
     tables = np.zeros((2, WORD_SLOTS + PAIR_SLOTS), np.float32)
     for which, name in enumerate(("target", "background")):
         tables[which, found["slot"].to_numpy()] = found[name].to_numpy()
@@ -105,4 +105,4 @@ def score_documents(documents: DataFrame, target_ids: DataFrame, id_col: str = "
                     batch.column(0).slice(part.first, len(sizes)), pa.array(sizes, pa.int64()),
                     *(pa.array(x, mask=empty) for x in (*losses, losses[0] - losses[1]))], ["id", "n_words", "target_loss", "background_loss", "difference"])
 
-    return marked.mapInArrow(score, f"id {kind}, n_words long, target_loss double, background_loss double, difference double").withColumnRenamed("id", id_col)
+    return marked.mapInArrow(tidy(score), f"id {kind}, n_words long, target_loss double, background_loss double, difference double").withColumnRenamed("id", id_col)

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.llm.words import tidy
 from starmart.sources.sinks import materialize
 
 NEIGHBOURS = 10
@@ -122,7 +123,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
             rows = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, width)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value.cells(rows), pa.int64())], ["id", "vector", "asks", "cell"])
 
-    placed = materialize(valid.mapInArrow(place, f"id {kind}, vector array<double>, asks boolean, cell long"), "vectors").df
+    placed = materialize(valid.mapInArrow(tidy(place), f"id {kind}, vector array<double>, asks boolean, cell long"), "vectors").df
     counts = placed.groupBy("cell").agg(F.count("*").alias("n"), F.count_if("asks").alias("asking")).toPandas()  # a row for each cell
     held = index.held(counts["cell"].to_numpy(), counts["n"].to_numpy())
     blocks = np.maximum(1, np.ceil(held.sum(axis=1) / BLOCK_ROWS)).astype(int).tolist()
@@ -149,7 +150,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
     every = lambda c: F.explode(F.sequence(F.lit(0), c - 1))
     parts = F.get(F.array(*map(F.lit, blocks)), F.col("unit"))
     own = lambda column, count: F.pmod(F.xxhash64(column), count).cast("int")
-    asking = (placed.filter("asks").select("id", "vector").mapInArrow(visit, f"query_id {kind}, vector array<double>, unit int, cells array<long>")
+    asking = (placed.filter("asks").select("id", "vector").mapInArrow(tidy(visit), f"query_id {kind}, vector array<double>, unit int, cells array<long>")
               .withColumn("asked", own("query_id", F.lit(groups))).withColumn("block", every(parts)))
     held_rows = (placed.select("id", "vector", "cell", (F.col("cell") / seconds).cast("int").alias("unit"))
                  .withColumn("block", own("id", parts)).withColumn("asked", every(F.lit(groups))))

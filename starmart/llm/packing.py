@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tokens import encoder, tokenizer_path
+from starmart.llm.tokens import ENCODED_AT_ONCE, encoder, expand, squeeze, tokenizer_path
+from starmart.llm.words import tidy
 from starmart.sources.sinks import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -80,7 +81,7 @@ def token_pieces(documents: DataFrame, tokenizer: str | None = None, id_col: str
     """Tokenise documents, end each with token 0, and cut those longer than ``capacity``.
 
     Returns ``id_col``, ``piece`` (from 0), ``start``, ``length``, ``ids_crc32`` and, on request,
-    ``tokens``. All pieces of a cut document are full but the first. A null text is empty: one
+    ``tokens`` (see ``squeeze``). All pieces of a cut document are full but the first. A null text is empty: one
     piece that holds the end token.
     """
     path = tokenizer_path(tokenizer)
@@ -88,8 +89,8 @@ def token_pieces(documents: DataFrame, tokenizer: str | None = None, id_col: str
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
-            for low in range(0, batch.num_rows, 2000):
-                part = batch.slice(low, 2000)
+            for low in range(0, batch.num_rows, ENCODED_AT_ONCE):
+                part = batch.slice(low, ENCODED_AT_ONCE)
                 rows, tokens = [], []
                 for at, ids in enumerate(encoder(path).encode(part.column(1).to_pylist())):
                     ids += end
@@ -99,18 +100,17 @@ def token_pieces(documents: DataFrame, tokenizer: str | None = None, id_col: str
                         own = ids[4 * start:4 * (start + length)]
                         rows.append((at, piece, start, length, zlib.crc32(own)))
                         if with_tokens:
-                            tokens.append(own)
+                            tokens.append(squeeze(own))
                         start, piece = start + length, piece + 1
                 at, piece, start, length, crc = (np.array(x, np.int64) for x in zip(*rows, strict=True))
                 columns = [part.column(0).take(pa.array(at)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), pa.array(crc)]
                 if with_tokens:
-                    flat = pa.array(np.frombuffer(b"".join(tokens), "<i4"))
-                    columns.append(pa.ListArray.from_arrays(pa.array(np.cumsum([0, *length]).astype(np.int32)), flat))
+                    columns.append(pa.array(tokens, pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, ["id", "piece", "start", "length", "ids_crc32", "tokens"][:len(columns)])
 
     kind = documents.schema[id_col].dataType.simpleString()
-    schema = f"id {kind}, piece int, start long, length long, ids_crc32 long" + ", tokens array<int>" * with_tokens
-    return documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(cut, schema).withColumnRenamed("id", id_col)
+    schema = f"id {kind}, piece int, start long, length long, ids_crc32 long" + ", tokens binary" * with_tokens
+    return documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(tidy(cut), schema).withColumnRenamed("id", id_col)
 
 
 def place_pieces(pieces: DataFrame, rows: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -142,6 +142,17 @@ def packed_sequences(documents: DataFrame, tokenizer: str | None = None, id_col:
     """The packed sequences themselves: ``sequence_id``, ``doc_ids`` by place, and ``tokens``."""
     pieces = materialize(token_pieces(documents, tokenizer, id_col, text_col, with_tokens=True).withColumn("row", F.monotonically_increasing_id()), "pieces")
     placed = place_pieces(pieces.df.select("row", "length"), pieces.rows).drop("length")
-    return (pieces.df.select("row", F.col(id_col).alias("id"), "tokens").join(placed, "row").groupBy("sequence_id")
-            .agg(F.sort_array(F.collect_list(F.struct("offset", "id", "tokens"))).alias("parts"))
-            .select("sequence_id", F.col("parts.id").alias("doc_ids"), F.flatten("parts.tokens").alias("tokens")))
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, 500):
+                part = batch.slice(low, 500)
+                tokens = [np.concatenate([expand(p["tokens"], p["length"]) for p in parts]) for parts in part.column(2).to_pylist()]
+                ends = pa.array(np.cumsum([0, *map(len, tokens)]).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(tokens).view(np.int32)))], ["sequence_id", "doc_ids", "tokens"])
+
+    kind = documents.schema[id_col].dataType.simpleString()
+    return (pieces.df.select("row", F.col(id_col).alias("id"), "length", "tokens").join(placed, "row").groupBy("sequence_id")
+            .agg(F.sort_array(F.collect_list(F.struct("offset", "id", "length", "tokens"))).alias("parts"))
+            .select("sequence_id", F.col("parts.id").alias("doc_ids"), F.transform("parts", lambda p: F.struct(p["length"].alias("length"), p["tokens"].alias("tokens"))).alias("parts"))
+            .mapInArrow(tidy(unpack), f"sequence_id long, doc_ids array<{kind}>, tokens array<int>"))

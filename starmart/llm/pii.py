@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.words import tidy
 from starmart.sources.sinks import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -157,7 +158,7 @@ def _candidates(narrow: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, struct)], ["id", "spans"])
 
     name, kind = narrow.dtypes[0]
-    return materialize(narrow.withColumnRenamed(name, "id").mapInArrow(search, f"id {kind}, spans array<{SPAN}>"), "pii").df
+    return materialize(narrow.withColumnRenamed(name, "id").mapInArrow(tidy(search), f"id {kind}, spans array<{SPAN}>"), "pii").df
 
 
 def accepted_votes(found: DataFrame) -> list[int]:
@@ -189,7 +190,7 @@ def mask_personal_data(documents: DataFrame, text_col: str = "text") -> DataFram
             texts = [text and masked(text, [s for s in spans(text) if s[3] or s[2] * (1 << VOTES) + s[4] in accepted]) for text in batch.column(place).to_pylist()]
             yield batch.set_column(place, text_col, pa.array(texts, batch.schema.types[place]))
 
-    return documents.mapInArrow(mask, documents.schema)
+    return documents.mapInArrow(tidy(mask), documents.schema)
 
 
 def masked(text: str, found: list[tuple]) -> str:

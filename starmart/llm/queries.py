@@ -6,28 +6,19 @@ digests that are small beside the texts; the operators in the other modules give
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import decontamination, html_extraction, language_id, lm_scoring, near_dedup, nearest, packing, pii, sharding, token_store
+from starmart.llm.words import prepare_session
 from starmart.session import scratch_path
 from starmart.sources.scan import read_raw, table_path
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
 
 
-def share_package(spark: SparkSession) -> None:
-    """Let Python workers look for this package where the session's own process found it."""
-    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-    known = spark.sparkContext.environment.get("PYTHONPATH", "")
-    if root not in known.split(os.pathsep):
-        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [root, known]))
-
-
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    share_package(spark)
+    prepare_session(spark)
     return read_raw(spark, table_path(data_dir, table))
 
 

@@ -17,11 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.tokens import encoder, tokenizer_path
+from starmart.llm.tokens import ENCODED_AT_ONCE, encoder, tokenizer_path
+from starmart.llm.words import tidy
 from starmart.session import scratch_path
 from starmart.sources.sinks import Stored, discard
 
@@ -29,7 +29,7 @@ END_TOKEN = 2
 MOST_BITS = 20
 STRETCH = 256
 BLOCK_BYTES = 1 << 18
-TOKENS_PER_PART = 1 << 24
+TOKENS_PER_PART = 1 << 22
 BLOCKS = "part int, block int, start long, doc_ids array<long>, sizes array<long>, coded_bytes array<long>, checkpoints binary, payload binary"
 
 
@@ -137,8 +137,8 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str | None = None
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([END_TOKEN], "<u4").tobytes()
         for batch in batches:
-            for low in range(0, batch.num_rows, 2000):
-                part = batch.slice(low, 2000)
+            for low in range(0, batch.num_rows, ENCODED_AT_ONCE):
+                part = batch.slice(low, ENCODED_AT_ONCE)
                 ids = [np.frombuffer(x + end, "<u4") for x in encoder(path).encode(part.column(1).to_pylist())]
                 # The low and the high bytes apart, which general compressors shrink better.
                 planes = [b"".join([(x >> s & 255).astype(np.uint8).tobytes() for s in (0, 8, 16)]) for x in ids]
@@ -146,7 +146,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str | None = None
 
     narrow = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     held = Stored(None, 0, scratch_path(spark, "tokens"))
-    narrow.mapInArrow(tokenise, "id long, n long, planes binary").write.option("compression", "zstd").parquet(held.path)
+    narrow.mapInArrow(tidy(tokenise), "id long, n long, planes binary").write.option("compression", "zstd").parquet(held.path)
     held = held._replace(df=spark.read.schema("id long, n long, planes binary").parquet(held.path))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +163,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str | None = None
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "uses"])
 
     # As many rows as the vocabulary has tokens.
-    uses = held.df.select("n", "planes").mapInArrow(count, "token long, uses long").groupBy("token").agg(F.sum("uses").alias("uses")).toPandas()
+    uses = held.df.select("n", "planes").mapInArrow(tidy(count), "token long, uses long").groupBy("token").agg(F.sum("uses").alias("uses")).toPandas()
     counts = np.zeros(int(uses["token"].max()) + 1 if len(uses) else 1, np.int64)
     counts[uses["token"]] = uses["uses"]
     bits = code_lengths(counts)
@@ -181,7 +181,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str | None = None
                     pa.array([payload[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())], ["id", "n", "marks", "payload"])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, block, start = TaskContext.get().partitionId(), 0, 0
+        part, block, start = 0, 0, 0
         rows: list[dict] = []
 
         def close() -> pa.RecordBatch:
@@ -196,6 +196,10 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str | None = None
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 for row in batch.slice(low, 500).to_pylist():
+                    if row["part"] != part:
+                        if rows:
+                            yield close()
+                        part, block, start, size = row["part"], 0, 0, 0
                     rows.append(row)
                     size += len(row["payload"])
                     if size >= BLOCK_BYTES:
@@ -204,10 +208,13 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str | None = None
         if rows:
             yield close()
 
+    # Parts are ranges of ids, cut before the texts are coded so that nothing is coded twice to find them.
     parts = max(1, math.ceil(int(counts.sum()) / TOKENS_PER_PART))
-    coded = held.df.mapInArrow(code, "id long, n long, marks binary, payload binary")
-    (coded.repartitionByRange(parts, F.col("id"), F.crc32("payload")).sortWithinPartitions("id", F.crc32("payload"))
-     .mapInArrow(blocks, BLOCKS).write.option("compression", "none").parquet(f"{folder}/blocks"))
+    cuts = held.df.agg(F.percentile_approx("id", [i / parts for i in range(1, parts)])).first()[0] if parts > 1 else None
+    part = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c < F.col("id"))) if cuts else F.lit(0)
+    coded = held.df.mapInArrow(tidy(code), "id long, n long, marks binary, payload binary").withColumn("part", F.when(F.col("id").isNull(), 0).otherwise(part))
+    (coded.repartition(parts, "part").sortWithinPartitions("part", "id", F.crc32("payload"))
+     .mapInArrow(tidy(blocks), BLOCKS).write.option("compression", "none").parquet(f"{folder}/blocks"))
     discard(held)
     sizes = spark.read.parquet(f"{folder}/blocks").groupBy("part").agg(F.sum(F.expr("aggregate(sizes, 0L, (a, x) -> a + x)")).alias("tokens")).toPandas().sort_values("part")
     before = sizes["tokens"].cumsum() - sizes["tokens"]
@@ -249,4 +256,4 @@ def read_tokens(spark: SparkSession, folder: str, with_tokens: bool = True) -> D
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32", "tokens"][:len(columns)])
 
     stored = spark.read.parquet(f"{folder}/blocks").join(F.broadcast(spark.read.parquet(f"{folder}/parts")), "part").withColumn("start", F.expr("start + before"))
-    return stored.drop("before").mapInArrow(decode, "doc_id long, start long, n_tokens long, ids_crc32 long" + ", tokens array<int>" * with_tokens)
+    return stored.drop("before").mapInArrow(tidy(decode), "doc_id long, start long, n_tokens long, ids_crc32 long" + ", tokens array<int>" * with_tokens)

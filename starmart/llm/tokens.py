@@ -8,10 +8,13 @@ from collections.abc import Iterable
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Pieces kept in each Python process (about 200 MB at most); later ones are encoded anew in each batch.
-KEPT_PIECES = 1_000_000
+# Pieces kept in each Python process (about 180 MB); later ones are encoded anew in each batch.
+KEPT_PIECES = 900_000
+# Texts that callers should encode in one batch.
+ENCODED_AT_ONCE = 2000
 _PIECE_START = re.compile(r"(?= \S)")
 _OPEN_SPACE = re.compile(r" (?:\s|$)")
 _LONG_PIECE = 40
@@ -22,13 +25,25 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def squeeze(ids: bytes) -> bytes:
+    """Token ids (unsigned 32-bit) in about a third of the bytes: each byte's place apart, then compressed."""
+    planes = np.frombuffer(ids, np.uint8).reshape(-1, 4).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def expand(squeezed: bytes, size: int) -> np.ndarray:
+    """The ``size`` ids that ``squeeze`` was given."""
+    planes = np.frombuffer(pa.decompress(squeezed, 4 * size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, size).T).view("<u4").ravel()
+
+
 class Encoder:
     """Encodes texts like ``Tokenizer.encode(text, add_special_tokens=False)``, faster.
 
     The tokenizer's own split pattern always starts a piece at a space that stands before a
-    visible character. A text is therefore cut there, each distinct piece of a batch is
-    encoded once, and pieces that come back in later batches are kept. Ids are little-endian
-    unsigned 32-bit integers.
+    visible character. A text is therefore cut there and each distinct piece of a batch is
+    encoded once. Pieces are kept for later batches; when half the room is taken, only those
+    that came before. Ids are little-endian unsigned 32-bit integers.
     """
 
     def __init__(self, path: str):
@@ -64,7 +79,7 @@ class Encoder:
                 known[word] = flat[low:high]
                 low = high
                 slot = hash(word) & 0x3FFFFF
-                if seen[slot] and room > 0 and len(word) <= _LONG_PIECE:
+                if (seen[slot] and room > 0 or room > KEPT_PIECES // 2) and len(word) <= _LONG_PIECE:
                     room -= 1
                 else:
                     passing.append(word)

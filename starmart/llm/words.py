@@ -7,15 +7,19 @@ words by ASCII characters only, which makes the byte view exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import os
+from collections.abc import Callable, Iterator
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 1 << 21
+TEXTS_AT_ONCE = 1000
 
 
 def byte_class(separators: bytes) -> np.ndarray:
@@ -54,6 +58,36 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def tidy(function: Callable) -> Callable:
+    """The function for ``mapInArrow``, returning freed memory to the system when a task ends.
+
+    Python workers live on between tasks, beside others on the same machine.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+        if trim:
+            trim(0)
+
+    return run
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Settings for tables of texts: Python workers find this package, and take few rows at a time.
+
+    Rows of text are thousands of times larger than those that Arrow's default of 10,000 rows in a
+    batch is made for. A session's own smaller number stays.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    known = spark.sparkContext.environment.get("PYTHONPATH") or os.environ.get("PYTHONPATH", "")
+    if root not in known.split(os.pathsep):
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [root, known]))
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(rows)) <= TEXTS_AT_ONCE:
+        spark.conf.set(rows, TEXTS_AT_ONCE)
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column and the offsets of its rows; a null is an empty text."""
     column = pc.fill_null(column, "").cast(pa.large_string())
