@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starmart.sources.sinks import discard, materialize
+from starmart.sources.sinks import Stored, discard, materialize
 
 
 def _towards_least(links: DataFrame, larger: bool) -> DataFrame:
@@ -37,18 +37,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     executor repeats one turn at most. The least node itself is part of the result; an id
     linked only to itself, or to a null, is not.
     """
+    def store(found: DataFrame) -> tuple[Stored, dict]:
+        """The stored links, and marks that tell whether two tables of links are the same."""
+        seen = Observation(f"links-{uuid.uuid4().hex}")
+        marks = F.expr("bit_xor(xxhash64(a, b))").alias("mark"), F.sum(F.expr("xxhash64(b, a) % 1000003")).alias("total")
+        return materialize(found.observe(seen, F.count("*").alias("rows"), *marks), "links"), seen.get
+
     a, b = links.columns
-    current = materialize(links.select(F.col(a).alias("a"), F.col(b).alias("b"))
-                          .filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                          .distinct(), "links")
-    state = None
+    current, state = store(links.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a <> b")
+                           .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while current.rows:
-        seen = Observation(f"links-{uuid.uuid4().hex}")
-        turned = _towards_least(_towards_least(current.df, True), False).observe(
-            seen, F.count("*").alias("rows"), F.expr("bit_xor(xxhash64(a, b))").alias("mark"), F.sum(F.expr("xxhash64(b, a) % 1000003")).alias("total"))
-        after = materialize(turned, "links")
+        after, now = store(_towards_least(_towards_least(current.df, True), False))
         discard(current)
-        current, now = after, seen.get
+        current = after
         if now == state:
             break
         state = now

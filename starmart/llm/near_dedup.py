@@ -4,8 +4,12 @@ One hash per shingle fills all bins of a signature (optimal densification lends
 the value of another bin), bins are banded into buckets, and each bucket proposes a star of
 links around its smallest document, so the number of proposals grows with the bucket and not
 with its square. Proposals are confirmed on full shingle sets. Where stars leave several
-groups in one bucket, the pairs across groups are compared by signature inside the join, and
-only the likely ones leave it, to be confirmed too. No bucket is capped.
+groups in one bucket, the pairs across groups are compared inside the join, and only those that
+can be links leave it, to be confirmed too. No bucket is capped.
+
+Sets are compared by parity sketches first: each shingle flips one bit, so the bits in which two
+sketches differ are a lower bound on the shingles that only one set has. This turns away nearly all
+other pairs and never a link.
 """
 
 from __future__ import annotations
@@ -18,15 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
-from starmart.llm.words import VISIBLE, mix, runs, utf8, words
-from starmart.sources.sinks import discard, materialize
+from starmart.llm.words import VISIBLE, mix, runs, tidy, utf8, words
+from starmart.sources.sinks import Stored, discard, materialize
 
 SHINGLE = 5
 SIMILARITY_PERCENT = 75
-BINS, BAND_ROWS, PLANES = 128, 4, 4
-# A pair at the similarity limit agrees in 0.77 of its bins (chance agreement of 4 bits
-# included), with a standard deviation of 0.038; the estimate passes it at 5 deviations less.
-LEAST_AGREEING_BINS = 74
+BINS, BAND_ROWS = 128, 4
+SKETCH_BITS = 2048
 # Ids of up to this many documents (about 16 MB) are sent to every task; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -68,13 +70,21 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out.reshape(len(sets), BINS)
 
 
+def sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, which of ``SKETCH_BITS`` bits an odd number of its shingles fall on."""
+    sizes = [len(s) for s in sets]
+    flat = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+    cell = np.repeat(np.arange(len(sets)), sizes) * SKETCH_BITS + (flat & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+    odd = np.bincount(cell, minlength=len(sets) * SKETCH_BITS).astype(np.uint8) & 1
+    return np.packbits(odd.reshape(len(sets), SKETCH_BITS), axis=1).view(np.uint64)
+
+
 def _longs(values: np.ndarray) -> pa.Array:
     rows, width = values.shape
     return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * width), pa.array(values.astype(np.uint64).view(np.int64).ravel()))
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    salt = np.arange(BINS, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407)
     for batch in batches:
         for first, sets in shingle_sets(batch.column(1)):
             sizes = np.array([len(s) for s in sets], dtype=np.int64)
@@ -82,14 +92,12 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             weights = np.array([0x9FB21C651E98DF25, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
             grouped = bins.reshape(len(sets), -1, BAND_ROWS)
             bands = mix((grouped * weights).sum(axis=2, dtype=np.uint64) + np.arange(grouped.shape[1], dtype=np.uint64))
-            bits = mix(bins ^ salt)
-            planes = np.concatenate([np.packbits(((bits >> np.uint64(p)) & np.uint64(1)).astype(np.uint8), axis=1).view(np.uint64) for p in range(PLANES)], axis=1)
             ids = np.zeros((2, len(sets)), np.uint64)
             for i, s in enumerate(sets):
                 ids[0, i], ids[1, i] = s.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(s)) if len(s) else 0
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, len(sets)), pa.array(sizes), pa.array(ids[0].view(np.int64)), pa.array(ids[1].view(np.int64)), _longs(bands), _longs(planes)],
-                ["id", "n", "set_a", "set_b", "bands", "planes"])
+                [batch.column(0).slice(first, len(sets)), pa.array(sizes), pa.array(ids[0].view(np.int64)), pa.array(ids[1].view(np.int64)), _longs(bands), _longs(sketches(sets))],
+                ["id", "n", "set_a", "set_b", "bands", "sketch"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,10 +108,10 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [batch.column(0).slice(first, len(sets)), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))], ["id", "shingles"])
 
 
-def _agree(left: str, right: str) -> F.Column:
-    """Whether two signatures agree in enough bins, from their bit planes (two words a plane)."""
-    differ = [" | ".join(f"({left}[{2 * p + w}] ^ {right}[{2 * p + w}])" for p in range(PLANES)) for w in (0, 1)]
-    return F.expr(f"{BINS} - bit_count({differ[0]}) - bit_count({differ[1]}) >= {LEAST_AGREEING_BINS}")
+def _may_link() -> F.Column:
+    """Whether rows ``a`` and ``b`` can be similar enough, by their sizes and sketches."""
+    differ = " + ".join(f"bit_count(sketch_a[{i}] ^ sketch_b[{i}])" for i in range(SKETCH_BITS // 64))
+    return F.expr(f"{100 + SIMILARITY_PERCENT} * greatest(abs(n_a - n_b), {differ}) <= {100 - SIMILARITY_PERCENT} * (n_a + n_b)")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -125,7 +133,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     count as one document. Other columns are ignored.
     """
     narrow = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    marks = materialize(narrow.mapInArrow(_fingerprints, "id long, n long, set_a long, set_b long, bands array<long>, planes array<long>"), "fingerprints").df
+    marks = materialize(narrow.mapInArrow(tidy(_fingerprints), "id long, n long, set_a long, set_b long, bands array<long>, sketch array<long>"), "fingerprints").df
     known = marks.filter("id is not null and n > 0")
     # Exact copies of a set are one node from here on, named by the least id.
     copies = materialize(known.groupBy("set_a", "set_b", "n").agg(F.min("id").alias("node")), "copies").df
@@ -134,27 +142,43 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     banded = nodes.select("id", F.explode("bands").alias("bucket"))
     heads = banded.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("last")).filter("head < last").drop("last")
     members = materialize(banded.join(heads, "bucket"), "buckets")
-    planes = nodes.select("id", "planes")
+
+    def known_as(name: str) -> DataFrame:
+        return nodes.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+
     ids = materialize(members.df.select("id").distinct(), "bucketed")
     wanted = F.broadcast(ids.df) if ids.rows <= BROADCAST_IDS else ids.df
-    sets = materialize(narrow.join(wanted, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"), "sets")
-
-    stars = members.df.filter("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
-    likely = (stars.join(planes.select(F.col("id").alias("a"), F.col("planes").alias("pa")), "a")
-              .join(planes.select(F.col("id").alias("b"), F.col("planes").alias("pb")), "b").filter(_agree("pa", "pb")).select("a", "b"))
-    links = materialize(_confirmed(likely, sets.df), "star-links")
-    groups = materialize(connected_components(links.df), "groups")
+    sets = materialize(narrow.join(wanted, "id", "left_semi").mapInArrow(tidy(_sets), "id long, shingles array<long>"), "sets")
+
+    def confirm(pairs: DataFrame, tag: str) -> Stored:
+        likely = pairs.join(known_as("a"), "a").join(known_as("b"), "b").filter(_may_link()).select("a", "b")
+        return materialize(_confirmed(likely, sets.df), tag)
+
+    def grouped(found: DataFrame) -> Stored:
+        return materialize(connected_components(found), "groups")
+
+    # A document tries its least bucket head first, and the other heads only if they are in other groups by then.
+    stars = members.df.filter("id <> head")
+    links = confirm(stars.groupBy("id").agg(F.min("head").alias("a")).select("a", F.col("id").alias("b")), "star-links").df
+    groups = grouped(links)
+    group = lambda name: groups.df.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
+    apart = (stars.select("head", "id").distinct().join(group("head"), "head", "left").join(group("id"), "id", "left")
+             .filter("coalesce(of_head, head) <> coalesce(of_id, id)").select(F.col("head").alias("a"), F.col("id").alias("b")))
+    more = confirm(apart, "star-links")
+    if more.rows:
+        links = links.unionByName(more.df)
+        groups = grouped(links)
 
     # Buckets that the stars left in several groups: pairs across groups.
     placed = members.df.join(groups.df, F.col("id") == F.col("node"), "left").select("bucket", "id", F.coalesce("component", "id").alias("group"))
     split = placed.groupBy("bucket").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g < h").select("bucket")
-    rest = materialize(placed.join(split, "bucket").join(planes, "id"), "split-buckets")
-    one = rest.df.select("bucket", F.col("id").alias("a"), F.col("group").alias("ga"), F.col("planes").alias("pa"))
-    two = rest.df.select(F.col("bucket").alias("other"), F.col("id").alias("b"), F.col("group").alias("gb"), F.col("planes").alias("pb"))
-    across = one.join(two, (F.col("bucket") == F.col("other")) & (F.col("ga") < F.col("gb")) & _agree("pa", "pb")).select("a", "b").distinct()
+    rest = materialize(placed.join(split, "bucket").join(nodes.select("id", "n", "sketch"), "id"), "split-buckets")
+    side = lambda name: rest.df.select(F.col("bucket").alias(f"bucket_{name}"), F.col("group").alias(f"group_{name}"), F.col("id").alias(name),
+                                       F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+    across = side("a").join(side("b"), F.expr("bucket_a = bucket_b and group_a < group_b") & _may_link()).select("a", "b").distinct()
     more = materialize(_confirmed(across, sets.df), "cross-links")
     if more.rows:
-        groups = materialize(connected_components(links.df.unionByName(more.df)), "groups")
+        groups = grouped(links.unionByName(more.df))
     for table in (members, ids, sets, rest):
         discard(table)
     component = (copies.withColumnRenamed("node", "least").join(groups.df, F.col("least") == F.col("node"), "left")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from starmart.llm.components import connected_components
-from starmart.llm.near_dedup import drop_near_duplicates, near_duplicates, signatures
+from starmart.llm.near_dedup import drop_near_duplicates, near_duplicates, signatures, sketches
 
 
 def shingles(text: str | None) -> set:
@@ -77,6 +77,15 @@ def test_signatures_estimate_similarity():
     assert set(bins[2]) == set(pool[:2]) and not bins[3].any()
 
 
+def test_sketches_bound_the_difference():
+    rng = np.random.default_rng(2)
+    pool = rng.integers(0, 2**63, 500, dtype=np.uint64)
+    for size in (0, 1, 30, 400):
+        a, b = sketches([pool[:450], np.concatenate([pool[size:450], pool[450:]])])
+        differ = np.unpackbits((a ^ b).view(np.uint8)).sum()
+        assert 0.8 * (size + 50) <= differ <= size + 50
+
+
 def test_long_chain_and_star_are_one_component_each(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "x long, y long")).collect()))
