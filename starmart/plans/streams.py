@@ -16,7 +16,8 @@ from starmart.streaming import versioned
 
 def _run(spark: SparkSession, data_dir: str, store_dir: str | None, start) -> str:
     store = (store_dir or scratch_path(spark, "stream")).rstrip("/")
-    landing = table_path(data_dir, "raw_voucher_redemptions")
+    # A pattern, because a stream reads a folder or what a pattern matches, and a table may be one file.
+    landing = table_path(data_dir, "raw_voucher_redemptions") + "*"
     streams.run_to_end(start(spark, landing, f"{store}/out", f"{store}/checkpoint"))
     return f"{store}/out"
 
