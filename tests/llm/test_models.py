@@ -60,6 +60,29 @@ def test_scores_separate_held_out_documents(spark):
     assert all(r["target_loss"] is not None for r in lm_scoring.score_documents(docs, wanted.limit(0)).filter("n_words > 0").collect())
 
 
+def test_losses_equal_those_of_plain_counts(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "CHUNK_BYTES", 3000)
+    rng = random.Random(4)
+    docs = {i: text(rng, "aa" if i % 3 else "bb", rng.randint(1, 60)).split() for i in range(80)}
+    good = {i for i in docs if i % 4 == 0}
+    count = lambda ids: (Counter(w for i in ids for w in docs[i]), Counter(p for i in ids for p in zip([None, *docs[i]], docs[i], strict=False)))
+    vocabulary, size = len(count(docs)[0]), sum(len(docs[i]) for i in good)
+
+    def loss(i: int, ids: set) -> float:
+        (word, pair), total, scale = count(ids - {i}), 0.0, size / sum(len(docs[j]) for j in ids)
+        for a, b in zip([None, *docs[i]], docs[i], strict=False):
+            single = (word[b] * scale + 0.5) / (size + 0.5 * vocabulary)
+            before = word[a] * scale
+            total -= np.log(0.4 * single + 0.6 * (min(pair[a, b] * scale, before) + 0.5 * single) / (before + 0.5))
+        return total / len(docs[i])
+
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id long, text string").repartition(3)
+    scores = lm_scoring.score_documents(rows, spark.createDataFrame([(i,) for i in good], "doc_id long")).collect()
+    assert sorted(r["doc_id"] for r in scores) == [*docs]
+    for r in scores:
+        assert (r["target_loss"], r["background_loss"]) == pytest.approx((loss(r["doc_id"], good), loss(r["doc_id"], {*docs})))
+
+
 def test_shards_are_even_and_move_little():
     names = [f"s{i}" for i in range(20)]
     table = sharding.fill_table(names)
