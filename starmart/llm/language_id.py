@@ -20,8 +20,10 @@ from starmart.sources.sinks import materialize
 
 UNKNOWN = "und"
 GRAMS = 1 << 16
-# A language has a model if at least this share of the declared rows names it, so there are 200 at most.
-LEAST_SHARE = 0.005
+# A language has a model if this many rows declare it; in a small corpus, this share of the declared rows is enough.
+LEAST_ROWS, LEAST_SHARE = 5, 0.005
+# Codes that name no language: undetermined, several, uncoded, none.
+NO_LANGUAGE = (UNKNOWN, "mul", "mis", "zxx")
 # Trigrams of text in no known language: any letters, evenly.
 UNKNOWN_GRAM = -np.log(27.0**3)
 UNKNOWN_PRIOR = 0.001
@@ -57,6 +59,11 @@ def _declared(column: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(column.cast("string"), F.lit("")), "^\\s*([A-Za-z]{2,3})(?:[-_].*)?\\s*$", 1))
 
 
+def has_letters(text: Column | str) -> Column:
+    """Whether a text has a letter of any script; without one it is in no language."""
+    return F.coalesce(F.rlike(text, F.lit(r"\p{L}")), F.lit(False))
+
+
 def identify_languages(rows: DataFrame, text: Column | str, declared: Column | str | None = None,
                        host: Column | str | None = None, suffix: Column | str | None = None) -> DataFrame:
     """Add ``language``, ``language_probability`` and ``language_known`` to every row.
@@ -105,15 +112,15 @@ def identify_languages(rows: DataFrame, text: Column | str, declared: Column | s
     # How often rows of a language declare each language; other declarations say nothing.
     said = {(r[0], r[1]): r[2] for r in votes.filter(F.col("declared").isin(languages)).groupBy("declared", "vote").agg(F.sum("count")).collect()}
     total = [sum(said.get((d, i), 0) for d in languages) for i in range(len(languages))]
-    claims = F.create_map(*[x for d in languages for x in (F.lit(d), F.array(*[F.lit(float((said.get((d, i), 0) + 1) / (total[i] + len(languages)))) for i in range(len(languages))]))])
+    claims = spark.createDataFrame([(d, [float((said.get((d, i), 0) + 1) / (total[i] + len(languages))) for i in range(len(languages))]) for d in languages], "claimed string, claim array<double>")
 
     struct = packed.schema["row"].dataType.simpleString()
     scored = packed.mapInArrow(tidy(score), f"row {struct}, text string, declared string, host string, suffix string, scores array<double>")
     side = F.broadcast(hosts.df) if hosts.rows <= BROADCAST_HOSTS else hosts.df
-    joined = scored.join(side, (F.col("host") == F.col("of_host")) & (F.col("suffix") == F.col("of_suffix")), "left")
+    joined = scored.join(side, (F.col("host") == F.col("of_host")) & (F.col("suffix") == F.col("of_suffix")), "left").join(F.broadcast(claims), F.col("declared") == F.col("claimed"), "left")
     prior = F.coalesce("prior", F.array(*map(F.lit, everywhere.tolist())))
     even = F.array(*[F.lit(1.0)] * len(languages))
-    belief = joined.withColumn("prior", prior).withColumn("claim", F.coalesce(F.try_element_at(claims, F.col("declared")), even)).withColumn("belief", F.expr(
+    belief = joined.withColumn("prior", prior).withColumn("claim", F.coalesce("claim", even)).withColumn("belief", F.expr(
         f"transform(scores, (s, i) -> s + if(i < {len(languages)}, ln(get(prior, i)) + ln(get(claim, i)), ln({UNKNOWN_PRIOR})))"))
     names = F.array(*map(F.lit, [*languages, UNKNOWN]))
     language = F.when(F.expr("array_min(scores) < 0"), F.get(names, (F.expr("array_position(belief, array_max(belief))") - 1).cast("int"))).otherwise(UNKNOWN)
@@ -129,21 +136,21 @@ def _unpacked(packed: DataFrame, rows: DataFrame, text: Column | str, language:
 
 def _languages(packed: DataFrame) -> list[str]:
     """Declared languages with enough rows to count a model."""
-    counts = packed.filter("declared <> ''").groupBy("declared").count()
+    counts = packed.filter((F.col("declared") != "") & ~F.col("declared").isin(*NO_LANGUAGE)).groupBy("declared").count()
     total = counts.agg(F.sum("count")).first()[0] or 0
-    return sorted(r[0] for r in counts.filter(F.col("count") >= LEAST_SHARE * total).collect())
+    return sorted(r[0] for r in counts.filter(F.col("count") >= min(LEAST_ROWS, LEAST_SHARE * total)).collect())
 
 
 def _train(packed: DataFrame, languages: list[str]) -> np.ndarray:
     """Log probabilities of the trigrams in each language, from all rows that declare it."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(languages) + 1, GRAMS), np.int64)
+        total = np.zeros((len(languages) + 1, GRAMS), np.int64)  # takes memory only for the languages that a task meets
         place = {name: i for i, name in enumerate(languages)}
         for batch in batches:
             own = np.array([place.get(d, len(languages)) for d in batch.column(1).to_pylist()], np.int64)
             for first, code, bounds in _grams(batch.column(0)):
-                at = np.repeat(own[first:first + len(bounds) - 1], np.diff(bounds))
-                total += np.bincount(at * GRAMS + code, minlength=total.size).reshape(total.shape)
+                met, at = np.unique(own[first:first + len(bounds) - 1], return_inverse=True)
+                total[met] += np.bincount(np.repeat(at, np.diff(bounds)) * GRAMS + code, minlength=len(met) * GRAMS).reshape(-1, GRAMS)
         used = np.flatnonzero(total[:-1])
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total.ravel()[used])], ["cell", "uses"])
 

@@ -36,17 +36,17 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document from its text, declared language and source."""
     found = language_id.identify_languages(_read(spark, data_dir, "documents").select("doc_id", "text", "lang", "source"), "text", "lang", "source")
-    return found.select("doc_id", F.col("lang").alias("declared"), "language", F.col("language_probability").alias("probability"), F.col("language_known").alias("kept"))
+    return found.select("doc_id", F.col("lang").alias("declared"), "language", F.col("language_probability").alias("probability"), language_id.has_letters("text").alias("kept"))
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every web page from its text, the markup's declaration, the host and the address suffix."""
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    pages = _read(spark, data_dir, "pages").select("page_id", "html", host.alias("host"))
     shown = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<[^>]*>|&[A-Za-z0-9#]+;", " ")
     declared = F.regexp_extract("html", r"""(?i)<html[^>]*\slang\s*=\s*["']?([A-Za-z-]+)""", 1)
-    found = language_id.identify_languages(pages, shown, declared, "host", F.substring_index("host", ".", -1))
-    return found.select("page_id", "host", "language", F.col("language_probability").alias("probability"), F.col("language_known").alias("kept"))
+    pages = _read(spark, data_dir, "pages").select("page_id", host.alias("host"), declared.alias("declared"), shown.alias("text"))
+    found = language_id.identify_languages(pages, "text", "declared", "host", F.substring_index("host", ".", -1))
+    return found.select("page_id", "host", "language", F.col("language_probability").alias("probability"), language_id.has_letters("text").alias("kept"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

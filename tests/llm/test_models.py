@@ -41,6 +41,15 @@ def test_languages_are_right_despite_wrong_declarations(pages):
     assert language_id.identify_languages(pages.limit(0), "text", "declared", "host").count() == 0
 
 
+def test_rare_languages_have_models(spark):
+    rng = random.Random(3)
+    rows = [(i, text(rng, "aa"), "aa") for i in range(2000)] + [(i, text(rng, "cc"), "cc" if i < 2006 else None) for i in range(2000, 2008)]
+    rows += [(3000 + i, text(rng, "aa"), "und") for i in range(30)]
+    docs = spark.createDataFrame(rows, "id long, text string, lang string").repartition(3)
+    found = {r["id"]: r["language"] for r in language_id.identify_languages(docs, "text", "lang").collect()}
+    assert found == {i: "cc" if 2000 <= i < 2008 else "aa" for i in found} and len(found) == len(rows)
+
+
 def test_scores_separate_held_out_documents(spark):
     rng, rows, good = random.Random(9), [], []
     for i in range(600):
