@@ -135,15 +135,30 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str =
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
-    """The documents without any benchmark window, with all their columns.
+    """The documents without any ten-word benchmark window, with all their columns.
 
-    A row is judged by its text alone: null and empty texts stay, repeated rows share a fate.
+    An item of fewer words may be a common phrase, which does not make a document a copy of the
+    benchmark: such items are cut from the text, and the document stays. A row is judged by its
+    text alone: null and empty texts stay, repeated rows share a fate.
     """
+    count = F.size(F.filter(F.split("text", r"[\x00-\x7F&&[^A-Za-z0-9]]+"), lambda word: word != ""))
+    items = benchmark.select("item_id", "text").filter("text is not null").withColumn("short", count < WINDOW_WORDS)
+    benchmark, short = items.filter("not short"), items.filter("short")
     key = F.struct(F.xxhash64(text_col), F.hash(text_col), F.length(text_col))
     judged = documents.select(key.alias("key"), F.col(text_col).alias("text"))
     found = materialize(find_contamination(judged, benchmark, "key").filter("size(hits) > 0").select("key").distinct(), "contaminated")
     side = F.broadcast(found.df) if found.rows <= BROADCAST_KEYS else found.df
-    return documents.join(side, key == side["key"], "left_anti")
+    kept = documents.join(side, key == side["key"], "left_anti")
+    return kept if short.isEmpty() else _cut_rows(kept, short, text_col)
+
+
+def _cut_rows(documents: DataFrame, benchmark: DataFrame, text_col: str) -> DataFrame:
+    """All rows and columns, with the words inside benchmark windows cut from the text."""
+    whole = documents.select(F.struct(*map(F.col, documents.columns)).alias("row"), F.col(text_col).alias("text"))
+    found = find_contamination(whole, benchmark, "row")
+    text = F.col("row").getField(text_col)
+    cut = F.when(F.size("hits") > 0, F.udf(remove_spans, "string")(text, "hits")).otherwise(text)
+    return found.select(*[(cut if c == text_col else F.col("row").getField(c)).alias(c) for c in documents.columns])
 
 
 def cut_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

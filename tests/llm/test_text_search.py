@@ -68,6 +68,15 @@ def plain_spans(text: str) -> list:
     return sorted((*m.span(), k) for k, p in enumerate(PATTERNS) for m in p.finditer(text) if valid(k, m[0]))
 
 
+def test_short_items_are_cut_and_their_documents_stay(spark):
+    passage = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, "We flew to New York, then home", 5), (1, "nothing here", 6), (None, f"so {passage} end", 7), (4, None, 8)], "doc_id long, text string, n int")
+    bench = spark.createDataFrame([("a", "new york"), ("b", passage), ("c", None), ("d", "?")], "item_id string, text string")
+    left = decontamination.drop_contaminated(docs, bench)
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=lambda r: r[2]) == [(1, "We flew to , then home", 5), (1, "nothing here", 6), (4, None, 8)]
+
+
 def test_exact_patterns_match_plain_search():
     rng = random.Random(5)  # random strings, no real data
     for _ in range(5000):
