@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, html_extraction, language_id, lm_scoring, near_dedup, nearest, packing, pii, sharding, token_store
+from starmart.llm import (alignment, decontamination, exact_dedup, html_extraction, language_id, lm_scoring, near_dedup, nearest, packing, pii, sharding,
+                          token_store)
 from starmart.llm.words import prepare_session
 from starmart.session import scratch_path
 from starmart.sources.scan import read_raw, table_path
@@ -93,3 +94,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth vector."""
     return nearest.nearest_neighbours(_read(spark, data_dir, "embeddings"), F.expr("vec_id % 100 = 0"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its links are."""
+    return alignment.align_tokens(_read(spark, data_dir, "documents"))
+
+
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document that stays for every document's text, and the number of its copies."""
+    return exact_dedup.exact_copies(_read(spark, data_dir, "documents"))
