@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import calendar as cal
 from starmart.functions.keys import surrogate_key
-from starmart.sources.schemas import DIFFICULTY_LEVELS, VOUCHER_VALUE_COLUMNS
+from starmart.operators.history import value_history
+from starmart.sources.schemas import COURSE_VALUE_COLUMNS, DIFFICULTY_LEVELS, VOUCHER_VALUE_COLUMNS
 
 CALENDAR_START = dt.date(2020, 1, 1)
 CALENDAR_END = dt.date(2030, 12, 31)
@@ -145,24 +146,12 @@ def dim_date(spark: SparkSession, as_of: dt.date | str, start: dt.date = CALENDA
 
 
 def dim_voucher_history(vouchers: DataFrame, changes: DataFrame) -> DataFrame:
-    """One row per voucher and interval in which its values held (a type-2 dimension).
+    """One row per voucher and interval in which its values held (a type-2 dimension, see ``value_history``)."""
+    versions = value_history(vouchers, changes, "voucher_id", [c for c, _ in VOUCHER_VALUE_COLUMNS])
+    return versions.select(surrogate_key("voucher_id").alias("voucher_key"), "*")
 
-    A voucher starts with its row in ``vouchers``, if it has one, and takes the values of each
-    change from its ``changed_at`` on. Of changes tied on that time the greatest values apply. A
-    change that changes nothing starts no version. Intervals include their start, not their end.
-    """
-    values = [c for c, _ in VOUCHER_VALUE_COLUMNS]
-    first = vouchers.select("voucher_id", F.lit(None).cast("timestamp").alias("effective_from"),
-                            F.struct(*values).alias("_v"))
-    later = changes.groupBy("voucher_id", F.col("changed_at").alias("effective_from")).agg(
-        F.max(F.struct(*values)).alias("_v"))
-    order = Window.partitionBy("voucher_id").orderBy(F.col("effective_from").asc_nulls_first())
-    before = F.lag(F.struct("_v")).over(order)
-    starts = (first.unionByName(later).withColumn("_before", before)
-              .filter(F.col("_before").isNull() | ~F.col("_before._v").eqNullSafe(F.col("_v"))))
-    until = F.lead(F.struct("effective_from")).over(order)
-    return starts.withColumn("_next", until).select(
-        surrogate_key("voucher_id").alias("voucher_key"), "voucher_id",
-        F.row_number().over(order).alias("version"), *[F.col(f"_v.{c}").alias(c) for c in values],
-        "effective_from", F.col("_next.effective_from").alias("effective_to"),
-        F.col("_next").isNull().alias("is_current"))
+
+def dim_course_history(courses: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per course and interval in which its values held (a type-2 dimension, see ``value_history``)."""
+    versions = value_history(courses, changes, "course_id", [c for c, _ in COURSE_VALUE_COLUMNS])
+    return versions.select(surrogate_key("course_id").alias("course_key"), "*")

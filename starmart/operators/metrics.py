@@ -399,3 +399,43 @@ def voucher_monthly_snapshot(redemptions: DataFrame, vouchers: DataFrame,
         F.coalesce(F.sum("_d").over(so_far), F.lit(0)).cast(MONEY_SUM).alias("discount_to_date")).select(
         "voucher_id", "year_month", "redemptions", "redemptions_to_date", "discount_to_date",
         (F.col("max_uses") - F.col("redemptions_to_date")).alias("uses_left"))
+
+
+def late_redemption_alerts(redemptions: DataFrame) -> DataFrame:
+    """Redemptions that arrived unusually late for their voucher.
+
+    The lag is the number of days from the redemption to the UTC date of its arrival. A voucher's limit is the mean lag
+    of all its redemptions plus three sample standard deviations. Lags are summed for each voucher with map-side
+    combining; only late rows, a small share, are joined to the limits.
+    """
+    arrived = F.date_from_unix_date(F.floor(F.unix_micros("created_at") / F.lit(86_400_000_000)).cast("int"))
+    rows = distinct_redemptions(redemptions).select("redemption_id", "voucher_id", "redemption_date", "created_at",
+                                                    F.date_diff(arrived, "redemption_date").alias("lag_days"))
+    limits = rows.groupBy("voucher_id").agg(
+        (F.avg("lag_days") + 3 * F.stddev_samp("lag_days")).alias("limit_days"), F.min("lag_days").alias("_least"))
+    late = rows.filter("lag_days > 0").join(limits, "voucher_id")
+    # Equal lags have no spread; rounding must not put them above their own mean.
+    return late.filter("lag_days > limit_days AND lag_days > _least").drop("_least").select(
+        "redemption_id", "voucher_id", "redemption_date", "created_at", "lag_days", "limit_days")
+
+
+def peak_valid_vouchers(vouchers: DataFrame) -> DataFrame:
+    """The greatest number of vouchers of each type that were valid on one day, the first such day, and how many there are.
+
+    A sweep over the days on which the number changes: each voucher adds one on its first day and takes it away after its
+    last. These are summed by type and day first, so the running total sees one row a day, however many vouchers there are.
+    """
+    valid = vouchers.filter("valid_from <= valid_until")
+    steps = valid.select("voucher_type", F.explode(F.array(
+        F.struct(F.col("valid_from").alias("day"), F.lit(1).alias("step")),
+        F.struct(F.date_add("valid_until", 1).alias("day"), F.lit(-1).alias("step")))).alias("s"))
+    days = steps.groupBy("voucher_type", "s.day").agg(F.sum("s.step").alias("step"))
+    order = Window.partitionBy("voucher_type").orderBy("day")
+    levels = days.select("voucher_type", "day", F.sum("step").over(order).alias("valid"),
+                         F.date_diff(F.lead("day").over(order), "day").alias("days"))
+    peaks = levels.groupBy("voucher_type", "valid").agg(F.min("day").alias("first"), F.sum("days").alias("days")).groupBy(
+        F.col("voucher_type").alias("_type")).agg(F.max(F.struct("valid", "first", "days")).alias("peak"))
+    types = vouchers.select("voucher_type").distinct()
+    return types.join(peaks, F.col("voucher_type").eqNullSafe(F.col("_type")), "left").select(
+        "voucher_type", F.coalesce("peak.valid", F.lit(0)).cast("long").alias("peak_vouchers"),
+        F.col("peak.first").alias("first_peak_date"), F.coalesce("peak.days", F.lit(0)).cast("long").alias("peak_days"))

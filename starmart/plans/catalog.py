@@ -90,4 +90,9 @@ JOBS = {
     "courses_bought_together": reports.courses_bought_together,
     "merge_duplicate_students": loads.merge_duplicate_students,
     "refresh_star_schema": loads.refresh_star_schema,
+    "dim_course_history": marts.dim_course_history,
+    "late_redemption_alerts": reports.late_redemption_alerts,
+    "peak_valid_vouchers": reports.peak_valid_vouchers,
+    "redemption_voucher_terms": reports.redemption_voucher_terms,
+    "employee_subtree_ranges": hierarchies.employee_subtree_ranges,
 }

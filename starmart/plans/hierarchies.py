@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import hierarchy as hier
+from starmart.operators import tree_ranges
 from starmart.plans.common import load, load_one
+from starmart.session import scratch_path
+from starmart.sources.sinks import publish_table
 
 
 def category_parents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +93,13 @@ def category_path_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def employee_level_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reached employees whose stored level differs from their depth."""
     return hier.employee_level_consistency(load_one(spark, data_dir, "raw_employees"))
+
+
+def employee_subtree_ranges(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Store the reporting tree numbered by branches, so that everyone below a manager fills one range.
+
+    The stored table is sorted by position: a branch is a few neighbouring row groups. ``tree_ranges.subtree`` and
+    ``chain_above`` answer questions from it.
+    """
+    ranges = tree_ranges.subtree_ranges(load_one(spark, data_dir, "raw_employees"), "employee_id", "manager_id")
+    return publish_table(ranges.repartitionByRange("position"), out_path or scratch_path(spark, "employee-ranges"), sort_by=["position"])

@@ -76,6 +76,11 @@ def dim_voucher_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return dims.dim_voucher_history(*load(spark, data_dir, "raw_vouchers", "voucher_changes"))
 
 
+def dim_course_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every course's values, with the time it held."""
+    return dims.dim_course_history(*load(spark, data_dir, "raw_courses", "course_changes"))
+
+
 def dim_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """Course dimension."""
     return dims.dim_course(load_one(spark, data_dir, "raw_courses"))

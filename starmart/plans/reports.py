@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators import history
 from starmart.operators import hierarchy as hier
 from starmart.operators import metrics
-from starmart.operators.dimensions import CALENDAR_END, CALENDAR_START, dim_date
+from starmart.operators.dimensions import CALENDAR_END, CALENDAR_START, dim_date, dim_voucher_history
 from starmart.plans.common import REPORT_DATE, load, load_one
 
 REDEMPTIONS = "raw_voucher_redemptions"
@@ -126,3 +127,19 @@ def voucher_monthly_snapshot(spark: SparkSession, data_dir: str,
     """Monthly redemptions, running totals and uses left of every redeemed voucher."""
     r, v = load(spark, data_dir, REDEMPTIONS, "raw_vouchers")
     return metrics.voucher_monthly_snapshot(r, v, as_of)
+
+
+def late_redemption_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redemptions that arrived unusually late for their voucher."""
+    return metrics.late_redemption_alerts(load_one(spark, data_dir, REDEMPTIONS))
+
+
+def peak_valid_vouchers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most vouchers of each type valid on one day, and when."""
+    return metrics.peak_valid_vouchers(load_one(spark, data_dir, "raw_vouchers"))
+
+
+def redemption_voucher_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms each voucher had on the day it was redeemed."""
+    r, v, changes = load(spark, data_dir, REDEMPTIONS, "raw_vouchers", "voucher_changes")
+    return history.redemption_voucher_terms(r, dim_voucher_history(v, changes))

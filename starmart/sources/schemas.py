@@ -148,9 +148,20 @@ RAW_TABLES: dict[str, TableSpec] = {
                  RAW_EMPLOYEES, RAW_DEPARTMENTS, RAW_DIVISIONS)
 }
 
+# What a change of a course may alter, in the order that decides between changes of one time.
+COURSE_VALUE_COLUMNS = tuple((c, t) for c, t in RAW_COURSES.columns
+                             if c not in ("course_id", "created_at", "updated_at"))
+
+COURSE_CHANGES = TableSpec(
+    "course_changes",
+    (("course_id", LONG),) + COURSE_VALUE_COLUMNS + (("changed_at", TS),),
+    optional=RAW_COURSES.optional,
+)
+
 ALL_TABLES: dict[str, TableSpec] = dict(RAW_TABLES, **{
     REDEMPTION_BATCH.name: REDEMPTION_BATCH,
     VOUCHER_CHANGES.name: VOUCHER_CHANGES,
+    COURSE_CHANGES.name: COURSE_CHANGES,
 })
 
 # Declared value domains of the enumerated columns.

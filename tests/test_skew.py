@@ -8,6 +8,8 @@ from collections import defaultdict
 from decimal import Decimal
 
 from starmart.operators import metrics
+from starmart.operators.dimensions import dim_voucher_history
+from starmart.operators.history import redemption_voucher_terms
 from tests.helpers import money, table
 
 
@@ -69,3 +71,24 @@ def test_hot_key_is_combined_before_its_shuffle(spark):
     ranks = {(x["course_id"], x["popularity_rank"]) for x in plan.collect()
              if x["voucher_type"] == "UNLIMITED"}
     assert min(rank for _, rank in ranks) == 1
+
+
+def test_hot_voucher_meets_the_terms_of_each_day(spark):
+    """A voucher with a third of all redemptions changes often; each redemption meets the version of its day."""
+    r, v, rows = _skewed(spark)
+    rnd = random.Random(11)
+    times = [dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=12 * rnd.randint(0, 900)) for _ in range(300)]
+    changes = [dict(voucher_id=rnd.choice([1, 1, 2, 99]), voucher_code="C", voucher_type="MULTI_USE", discount_type="FREE", discount_value=money(i), current_uses=0,
+                    valid_from=dt.date(2024, 3, 1), valid_until=dt.date(2024, 9, 1), is_active=i % 2 == 0, changed_at=t) for i, t in enumerate(sorted(set(times)))]
+    found = redemption_voucher_terms(r, dim_voucher_history(v, table(spark, "voucher_changes", changes))).collect()
+    assert len(found) == len({row["redemption_id"] for row in rows})
+    for row in found:
+        day = dt.datetime.combine(row["redemption_date"], dt.time(), dt.timezone.utc)
+        before = [c for c in changes if c["voucher_id"] == row["voucher_id"] and c["changed_at"] <= day]
+        if before:
+            last = before[-1]
+            valid = last["valid_from"] <= row["redemption_date"] <= last["valid_until"]
+            assert (row["discount_value"], row["was_active"], row["was_valid"]) == (last["discount_value"], last["is_active"], valid)
+            assert row["version"] == len(before) + (row["voucher_id"] != 99)
+        else:
+            assert (row["version"], row["discount_type"], row["was_valid"]) == (1, "PERCENTAGE", True)
