@@ -154,10 +154,10 @@ def apply_updates(existing: DataFrame, changes: DataFrame, key: str, value_cols:
 
 
 def judge_delivery(existing: DataFrame, delivery: DataFrame, required: Sequence[str],
-                   unique: str, order_by: str) -> DataFrame:
+                   unique: str, order_by: str, repeated: str = "repeated_value") -> DataFrame:
     """The delivery's rows with ``reason``: null if the table accepts them.
 
-    ``null_value`` rejects a row that lacks a required column, then ``repeated_<unique>`` one whose
+    ``null_value`` rejects a row that lacks a required column, then the reason ``repeated`` one whose
     ``unique`` value the table or an earlier accepted row has. Earlier is by ``order_by``, which must
     tell rows apart.
     """
@@ -167,7 +167,7 @@ def judge_delivery(existing: DataFrame, delivery: DataFrame, required: Sequence[
     first = (delivery.filter(~lacking).groupBy(F.col(unique).alias("_value")).agg(F.min(order_by).alias("_first"))
              .join(existing.select(F.col(unique).alias("_value")), "_value", "left_anti"))
     reason = F.when(lacking, "null_value").when(
-        F.col("_first").isNull() | (F.col("_first") != F.col(order_by)), f"repeated_{unique}")
+        F.col("_first").isNull() | (F.col("_first") != F.col(order_by)), repeated)
     return (delivery.join(first, delivery[unique] == first["_value"], "left")
             .select(*delivery.columns, reason.alias("reason")))
 

@@ -70,15 +70,14 @@ def sales_cube(fact: DataFrame, dim_voucher: DataFrame, dim_student: DataFrame,
             .select("grouped_by", *CUBE, "redemptions", "students", "gross_revenue", "total_discount"))
 
 
-def voucher_refresh(dim_voucher: DataFrame, fact: DataFrame, added: DataFrame, before: DataFrame,
-                    values: list[str]) -> DataFrame:
+def voucher_refresh(dim_voucher: DataFrame, fact: DataFrame, before: DataFrame, values: list[str]) -> DataFrame:
     """Every voucher after a refresh: what became of it, and its redemptions with those just added.
 
-    ``before`` has the vouchers as they were; ``values`` are the columns that count as a change.
+    ``fact`` has the column ``added``, true for new rows. ``before`` has the vouchers as they were; ``values`` are the
+    columns that count as a change.
     """
-    per = (fact.withColumn("_new", F.lit(0)).unionByName(added.withColumn("_new", F.lit(1)))
-           .groupBy("voucher_key").agg(F.sum("_new").alias("_new"), F.count(F.lit(1)).alias("_all"),
-                                       F.sum("discount_applied").alias("_discount")))
+    per = fact.groupBy("voucher_key").agg(F.count_if("added").alias("_new"), F.count(F.lit(1)).alias("_all"),
+                                          F.sum("discount_applied").alias("_discount"))
     old = before.select(F.col("voucher_id").alias("_id"), F.struct(*values).alias("_old"))
     change = (F.when(F.col("_id").isNull(), "new")
               .when(F.col("_old").eqNullSafe(F.struct(*values)), "same").otherwise("changed"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starmart.plans import hierarchies, loads, marts, quality, reports, star, streams
+from starmart.plans import hierarchies, loads, marts, quality, reports, star, stored, streams
 
 JOBS = {
     # reports
@@ -95,4 +95,8 @@ JOBS = {
     "peak_valid_vouchers": reports.peak_valid_vouchers,
     "redemption_voucher_terms": reports.redemption_voucher_terms,
     "employee_subtree_ranges": hierarchies.employee_subtree_ranges,
+    "recategorise_revenue": loads.recategorise_revenue,
+    "returning_students": stored.returning_students,
+    "price_discount_quantiles": stored.price_discount_quantiles,
+    "publish_tested_marts": stored.publish_tested_marts,
 }

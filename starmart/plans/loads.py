@@ -7,13 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import loading, merge, star
+from starmart.operators import category_revenue, loading, merge, star
 from starmart.operators.dimensions import dim_voucher
 from starmart.operators.facts import fact_voucher_redemption
 from starmart.plans.common import LOAD_TIME, REPORT_DATE, load
-from starmart.plans.marts import build_star_schema
+from starmart.plans.marts import FIRST_LOAD, build_star_schema
 from starmart.session import scratch_path
-from starmart.sources.schemas import COLUMN_DEFAULTS, RAW_COURSES, RAW_REDEMPTIONS, VOUCHER_VALUE_COLUMNS
+from starmart.sources.schemas import COLUMN_DEFAULTS, COURSE_VALUE_COLUMNS, RAW_COURSES, RAW_REDEMPTIONS, VOUCHER_VALUE_COLUMNS
 from starmart.sources.sinks import complete_folders, discard, materialize, publish_table
 from starmart.streaming import versioned
 
@@ -100,7 +100,7 @@ def load_courses(spark: SparkSession, data_dir: str, delivery: DataFrame, order_
     given = [c for c in RAW_COURSES.column_names if c in delivery.columns and c != RAW_COURSES.key]
     required = [c for c in given if c not in RAW_COURSES.nullable]
     judged = materialize(loading.judge_delivery(courses, delivery.select(order_by, *given), required,
-                                                RAW_COURSES.unique[0], order_by), "judged-courses")
+                                                RAW_COURSES.unique[0], order_by, "repeated_code"), "judged-courses")
     version = done[-1] + 1 if done else 0
     versioned.write_version(judged.df.filter("reason IS NOT NULL"), f"{store}/rejected", version)
     accepted = loading.assign_ids(courses, judged.df.filter("reason IS NULL").drop("reason"),
@@ -131,9 +131,9 @@ def refresh_star_schema(spark: SparkSession, data_dir: str, store_dir: str | Non
     """Apply pending redemptions and voucher changes to stored marts; report every voucher.
 
     ``store_dir`` holds the marts, which are built on first use, and what the loads keep. The facts of a
-    batch are a folder of their own beside the stored fact, named after the batch, and the
-    voucher dimension is written anew from the versioned voucher table. Running the refresh again,
-    also after an interruption, leaves the same tables.
+    batch become a part of the stored fact that bears the batch's name, so running the refresh again, also
+    after an interruption, replaces that part and nothing else. The voucher dimension is written anew
+    from the versioned voucher table.
     """
     store = (store_dir or scratch_path(spark, "refresh")).rstrip("/")
     marts = f"{store}/marts"
@@ -143,12 +143,37 @@ def refresh_star_schema(spark: SparkSession, data_dir: str, store_dir: str | Non
     vouchers = apply_voucher_changes(spark, data_dir, f"{store}/vouchers", now)
     dim = publish_table(dim_voucher(vouchers, as_of), f"{marts}/dim_voucher")
 
+    fact = f"{marts}/fact_voucher_redemption"
     load_redemption_batch(spark, data_dir, f"{store}/loads", now)
     for folder in complete_folders(spark, f"{store}/loads"):
-        target = f"{store}/facts/{folder.rsplit('/', 1)[-1]}"
-        if target not in complete_folders(spark, f"{store}/facts"):
-            fact_voucher_redemption(spark.read.parquet(folder)).write.mode("overwrite").parquet(target)
-    fact = spark.read.parquet(f"{marts}/fact_voucher_redemption")
-    added = spark.read.parquet(*complete_folders(spark, f"{store}/facts")).select(*fact.columns)
+        target = f"{fact}/{folder.rsplit('/', 1)[-1]}"
+        if target not in complete_folders(spark, fact):
+            publish_table(fact_voucher_redemption(spark.read.parquet(folder)), target, ["redemption_year"], ["redemption_date"])
     raw = load(spark, data_dir, "raw_vouchers")[0]
-    return star.voucher_refresh(dim, fact, added, raw, [c for c, _ in VOUCHER_VALUE_COLUMNS])
+    added = F.col("load_id") != FIRST_LOAD
+    return star.voucher_refresh(dim, spark.read.parquet(fact).withColumn("added", added), raw, [c for c, _ in VOUCHER_VALUE_COLUMNS])
+
+
+def recategorise_revenue(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Bring a stored revenue report per course category up to date with changed courses; report what moved.
+
+    The store keeps each course's totals with its category, and the report. Both start from the extract. Courses that
+    changed category take their totals out of one line of the report and into another, so redemptions are read once
+    only, for the first report. Applying the same changes again finds every course where it belongs.
+    """
+    store = (store_dir or scratch_path(spark, "category-revenue")).rstrip("/")
+    if not versioned.complete_versions(spark, f"{store}/report"):
+        redemptions, courses = load(spark, data_dir, "raw_voucher_redemptions", "raw_courses")
+        versioned.write_version(category_revenue.course_totals(redemptions, courses), f"{store}/courses", 0)
+        versioned.write_version(category_revenue.report(spark.read.parquet(versioned.version_path(f"{store}/courses", 0))), f"{store}/report", 0)
+    last = versioned.complete_versions(spark, f"{store}/report")[-1]
+    totals, report = (spark.read.parquet(versioned.version_path(f"{store}/{t}", last)) for t in ("courses", "report"))
+    changes = load(spark, data_dir, "course_changes")[0].select("course_id", "changed_at", *[c for c, _ in COURSE_VALUE_COLUMNS])
+    moves = materialize(category_revenue.moves(totals, loading.latest_changes(changes, "course_id", "changed_at")), "moved-courses")
+    if moves.rows:
+        versioned.write_version(category_revenue.moved(totals, moves.df), f"{store}/courses", last + 1)
+        versioned.write_version(category_revenue.restated(report, moves.df), f"{store}/report", last + 1)
+    discard(moves)
+    first, now = (spark.read.parquet(versioned.version_path(f"{store}/courses", v)) for v in (0, versioned.complete_versions(spark, f"{store}/report")[-1]))
+    before, after = (spark.read.parquet(versioned.version_path(f"{store}/report", v)) for v in (0, versioned.complete_versions(spark, f"{store}/report")[-1]))
+    return category_revenue.restatement(before, after, first, now)

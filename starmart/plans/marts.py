@@ -162,8 +162,10 @@ def build_marts(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE
 
 
 MART_LAYOUT = {
-    "fact_voucher_redemption": (["redemption_year"], ["redemption_date"]),
+    "fact_voucher_redemption": (["load_id", "redemption_year"], ["redemption_date"]),
 }
+# The stored fact keeps each load in a part of its own, so that later loads add to it and can be repeated. This is the first.
+FIRST_LOAD = "build"
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -174,7 +176,7 @@ def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None =
     The marts do not depend on each other, so up to ``parallel`` of them are built and
     written at once from separate threads; Spark runs their jobs side by side, so the
     small dimensions and the step-by-step tree walks overlap with the fact write. Each
-    mart replaces its previous table in full, the fact partitioned by
+    mart replaces its previous table in full, the fact partitioned by load and
     ``redemption_year``, so a rerun after an interrupted build leaves complete marts.
     ``out_dir`` defaults to a fresh folder under the shared checkpoint location.
     """
@@ -184,8 +186,10 @@ def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def publish(name: str) -> DataFrame:
         parts, sort = MART_LAYOUT.get(name, ([], []))
-        return publish_table(builders[name](), f"{base}/{name}", partition_by=parts,
-                             sort_by=sort)
+        mart = builders[name]()
+        if "load_id" in parts:
+            mart = mart.withColumn("load_id", F.lit(FIRST_LOAD))
+        return publish_table(mart, f"{base}/{name}", partition_by=parts, sort_by=sort)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         stored = dict(zip(builders, pool.map(publish, builders)))

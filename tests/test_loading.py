@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import loading
 from starmart.plans import loads
+from starmart.plans.star import star_voucher_utilization
 from starmart.sources.scan import read_source
 
 NOW = dt.datetime(2026, 12, 15, tzinfo=dt.timezone.utc)
@@ -66,7 +67,7 @@ def test_batch_load_is_idempotent(spark, sf_small, tmp_store):
 
 def _folder(spark, sf_dir, path, **tables):
     """A data folder at ``path`` with the given tables, and those of ``sf_dir`` they go with."""
-    for name in ("raw_voucher_redemptions", "redemption_batch", "raw_vouchers", "voucher_changes"):
+    for name in ("raw_voucher_redemptions", "redemption_batch", "raw_vouchers", "voucher_changes", *tables.keys() - {"redemption_batch", "voucher_changes"}):
         df = tables.get(name)
         (read_source(spark, sf_dir, name) if df is None else df).write.parquet(f"{path}/{name}.parquet")
     return str(path)
@@ -149,7 +150,28 @@ def test_refreshing_again_changes_nothing(spark, sf_small, tmp_path):
         return sorted(map(tuple, loads.refresh_star_schema(spark, sf_small, str(tmp_path)).collect()), key=repr)
 
     once = refresh()
-    (next((tmp_path / "facts").iterdir()) / "_SUCCESS").unlink()  # as if the last write had stopped
+    fact = tmp_path / "marts" / "fact_voucher_redemption"
+    (next(fact.glob("load_id=b*-*")) / "_SUCCESS").unlink()  # as if the last write had stopped
     again = refresh()
     # Vouchers are compared with the extract, so the report too stays the same.
     assert again == once and any(r[4] for r in once)
+    # Reports over the refreshed marts count the added redemptions.
+    known = sum(r["total_redemptions"] for r in star_voucher_utilization(spark, sf_small, str(tmp_path / "marts")).collect())
+    assert known == sum(r[5] for r in once)
+    batch = read_source(spark, sf_small, "redemption_batch").distinct().count()
+    assert spark.read.parquet(str(fact)).count() == batch + read_source(spark, sf_small, "raw_voucher_redemptions").distinct().count()
+
+
+def test_moved_courses_take_their_revenue_along_once(spark, sf_small, tmp_path):
+    def run(data_dir=sf_small):
+        return sorted(map(tuple, loads.recategorise_revenue(spark, data_dir, str(tmp_path / "store")).collect()))
+
+    once = run()
+    assert run() == once and len([*(tmp_path / "store" / "report").iterdir()]) == 2  # the second run stores nothing
+    assert any(r[3] for r in once) and all(r[6] == r[2] + r[3] - r[4] for r in once)
+    # Courses that return to their first category bring the report back to where it began.
+    back = read_source(spark, sf_small, "raw_courses").withColumn("changed_at", F.lit(NOW) + F.expr("INTERVAL 9 YEARS"))
+    changes = read_source(spark, sf_small, "course_changes")
+    again = run(_folder(spark, sf_small, tmp_path / "back", course_changes=changes.unionByName(back.select(*changes.columns))))
+    new = {r["category"] for r in changes.join(back, "course_id", "left_anti").select("category").distinct().collect()}
+    assert all(r[3] == r[4] == 0 and r[2] == r[6] for r in again if r[0] not in new)
