@@ -22,6 +22,8 @@ from starmart.sources.sinks import materialize
 
 # A superblock has 2 ** LEVELS leaves.
 LEVELS = 10
+# Shares into which the rows of a part are split where they meet the part's totals.
+SHARES = 128
 NODES = "part string, at long, total long, digest string"
 OUTER = "part string, at long, path array<string>, subroot string, root string"
 
@@ -85,8 +87,11 @@ def _rounds(leaves: DataFrame, levels: int) -> list[DataFrame]:
 def _numbered(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add each row's place ``at`` in its part, from 0, and the part's ``total``."""
     rows = number_rows(nodes, "_row", ["part", *order], -1)
-    parts = rows.groupBy("part").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("total"))
-    return rows.join(parts, "part").withColumn("at", F.col("_row") - F.col("_first")).drop("_row", "_first")
+    # A part may hold most rows, so each part's line is repeated for every share of them.
+    parts = rows.groupBy("part").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("total")).withColumn(
+        "_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    shared = rows.withColumn("_share", (F.col("_row") % SHARES).cast("int"))
+    return shared.join(parts, ["part", "_share"]).withColumn("at", F.col("_row") - F.col("_first")).drop("_row", "_first", "_share")
 
 
 def _outer(nodes: DataFrame, outer: DataFrame, levels: int) -> DataFrame:

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,85 +136,71 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str | None = None
     spark, path = documents.sparkSession, tokenizer_path(tokenizer)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([END_TOKEN], "<u4").tobytes()
+        end, uses = np.array([END_TOKEN], "<u4").tobytes(), np.zeros(0, np.int64)
         for batch in batches:
             for low in range(0, batch.num_rows, ENCODED_AT_ONCE):
                 part = batch.slice(low, ENCODED_AT_ONCE)
-                ids = [np.frombuffer(x + end, "<u4") for x in encoder(path).encode(part.column(1).to_pylist())]
-                # The low and the high bytes apart, which general compressors shrink better.
-                planes = [b"".join([(x >> s & 255).astype(np.uint8).tobytes() for s in (0, 8, 16)]) for x in ids]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(x) for x in ids], pa.int64()), pa.array(planes, pa.binary())], ["id", "n", "planes"])
+                texts = [x + end for x in encoder(path).encode(part.column(1).to_pylist())]
+                ids = np.frombuffer(b"".join(texts), "<u4")
+                own = np.bincount(ids, minlength=len(uses))
+                own[:len(uses)] += uses
+                uses, cuts = own, np.cumsum([0, *(len(x) // 4 for x in texts)]).tolist()
+                # The bytes of each weight apart, which general compressors shrink better.
+                sides = [(ids >> s & 255).astype(np.uint8).tobytes() for s in (0, 8, 16)]
+                planes = [b"".join([side[a:b] for side in sides]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(cuts)), pa.array(planes, pa.binary()), pa.nulls(len(planes), pa.binary())], ["id", "n", "planes", "uses"])
+        # One more row for each task: how often it has used each token.
+        yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([None], pa.int64()), pa.array([None], pa.binary()), pa.array([uses.tobytes()])], ["id", "n", "planes", "uses"])
 
     narrow = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    held = Stored(None, 0, scratch_path(spark, "tokens"))
-    narrow.mapInArrow(tidy(tokenise), "id long, n long, planes binary").write.option("compression", "zstd").parquet(held.path)
-    held = held._replace(df=spark.read.schema("id long, n long, planes binary").parquet(held.path))
+    held, kept = Stored(None, 0, scratch_path(spark, "tokens")), "id long, n long, planes binary, uses binary"
+    narrow.mapInArrow(tidy(tokenise), kept).write.option("compression", "zstd").parquet(held.path)
+    held = held._replace(df=spark.read.schema(kept).parquet(held.path))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
         for batch in batches:
-            for row in _ids(batch):
-                own = np.bincount(row)
-                if len(own) > len(total):
-                    own[:len(total)] += total
-                    total = own
-                else:
-                    total[:len(own)] += own
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "uses"])
+            for uses in batch.column(0).to_pylist():
+                total = np.frombuffer(uses, np.int64)
+                used = np.flatnonzero(total)
+                yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "uses"])
 
     # As many rows as the vocabulary has tokens.
-    uses = held.df.select("n", "planes").mapInArrow(tidy(count), "token long, uses long").groupBy("token").agg(F.sum("uses").alias("uses")).toPandas()
+    uses = held.df.filter("uses IS NOT NULL").select("uses").mapInArrow(tidy(count), "token long, uses long").groupBy("token").agg(F.sum("uses").alias("uses")).toPandas()
     counts = np.zeros(int(uses["token"].max()) + 1 if len(uses) else 1, np.int64)
     counts[uses["token"]] = uses["uses"]
     bits = code_lengths(counts)
     shared = spark.sparkContext.broadcast((bits, code_words(bits)))
 
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                ids, sizes = np.concatenate([*_ids(part)]), part.column(1).to_numpy()
-                payload, lengths, marks = encode_ids(ids, sizes, *shared.value)
-                cuts, stretches = np.cumsum([0, *lengths]), np.cumsum([0, *-(-sizes // STRETCH)])
-                yield pa.RecordBatch.from_arrays([
-                    part.column(0), part.column(1), pa.array([marks[a:b].astype("<i8").tobytes() for a, b in zip(stretches[:-1], stretches[1:], strict=True)], pa.binary()),
-                    pa.array([payload[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())], ["id", "n", "marks", "payload"])
-
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, block, start = 0, 0, 0
-        rows: list[dict] = []
+        """Code the documents of one part, which come in order, and put them into blocks."""
+        part, block, start, size = TaskContext.get().partitionId(), 0, 0, 0
+        held: list[tuple] = []
 
         def close() -> pa.RecordBatch:
-            nonlocal block, start
-            own = [part, block, start, [r["id"] for r in rows], [r["n"] for r in rows], [len(r["payload"]) for r in rows], b"".join(r["marks"] for r in rows), b"".join(r["payload"] for r in rows)]
-            block, start = block + 1, start + sum(r["n"] for r in rows)
-            rows.clear()
+            nonlocal block, start, size
+            ids, sizes, lengths, marks, payload = zip(*held, strict=True)
+            own = [part, block, start, [x for y in ids for x in y], np.concatenate(sizes), np.concatenate(lengths), np.concatenate(marks).astype("<i8").tobytes(), b"".join(payload)]
+            block, start, size = block + 1, start + int(own[4].sum()), 0
+            held.clear()
             kinds = [pa.int32(), pa.int32(), pa.int64(), *[pa.list_(pa.int64())] * 3, pa.binary(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(own, kinds, strict=True)], [c.split()[0] for c in BLOCKS.split(", ")])
 
-        size = 0
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                for row in batch.slice(low, 500).to_pylist():
-                    if row["part"] != part:
-                        if rows:
-                            yield close()
-                        part, block, start, size = row["part"], 0, 0, 0
-                    rows.append(row)
-                    size += len(row["payload"])
-                    if size >= BLOCK_BYTES:
-                        yield close()
-                        size = 0
-        if rows:
+            for low in range(0, batch.num_rows, 100):
+                rows = batch.slice(low, 100)
+                ids, sizes = np.concatenate([*_ids(rows)]), rows.column(1).to_numpy()
+                payload, lengths, marks = encode_ids(ids, sizes, *shared.value)
+                held.append((rows.column(0).to_pylist(), sizes, lengths, marks, payload))
+                size += len(payload)
+                if size >= BLOCK_BYTES:
+                    yield close()
+        if held:
             yield close()
 
-    # Parts are ranges of ids, cut before the texts are coded so that nothing is coded twice to find them.
+    # Parts are ranges of ids, so that their order is the order of the documents.
     parts = max(1, math.ceil(int(counts.sum()) / TOKENS_PER_PART))
-    cuts = held.df.agg(F.percentile_approx("id", [i / parts for i in range(1, parts)])).first()[0] if parts > 1 else None
-    part = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c < F.col("id"))) if cuts else F.lit(0)
-    coded = held.df.mapInArrow(tidy(code), "id long, n long, marks binary, payload binary").withColumn("part", F.when(F.col("id").isNull(), 0).otherwise(part))
-    (coded.repartition(parts, "part").sortWithinPartitions("part", "id", F.crc32("payload"))
+    documents = held.df.filter("n IS NOT NULL").select("id", "n", "planes")
+    (documents.repartitionByRange(parts, "id").sortWithinPartitions("id", F.crc32("planes"))
      .mapInArrow(tidy(blocks), BLOCKS).write.option("compression", "none").parquet(f"{folder}/blocks"))
     discard(held)
     sizes = spark.read.parquet(f"{folder}/blocks").groupBy("part").agg(F.sum(F.expr("aggregate(sizes, 0L, (a, x) -> a + x)")).alias("tokens")).toPandas().sort_values("part")
@@ -255,5 +242,5 @@ def read_tokens(spark: SparkSession, folder: str, with_tokens: bool = True) -> D
                     columns.append(pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(flat.view(np.int32))))
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32", "tokens"][:len(columns)])
 
-    stored = spark.read.parquet(f"{folder}/blocks").join(F.broadcast(spark.read.parquet(f"{folder}/parts")), "part").withColumn("start", F.expr("start + before"))
+    stored = spark.read.parquet(f"{folder}/blocks").join(spark.read.parquet(f"{folder}/parts"), "part").withColumn("start", F.expr("start + before"))
     return stored.drop("before").mapInArrow(tidy(decode), "doc_id long, start long, n_tokens long, ids_crc32 long" + ", tokens array<int>" * with_tokens)
