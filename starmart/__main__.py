@@ -7,7 +7,7 @@
         --checkpoint /checkpoints/fact [--continuous]
 
 Without ``--out`` the first rows of a job are shown; with it the result is written as
-Parquet. ``stream`` runs one of the redemption streams (fact, daily, usage) over a
+Parquet. ``stream`` runs one of the redemption streams (fact, daily, usage, spells) over a
 landing folder: by default it processes what has landed and stops; with
 ``--continuous`` it keeps running. Restarting with the same checkpoint resumes.
 """
@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--master", default="local[*]")
     run.add_argument("--rows", type=int, default=20)
     stream = sub.add_parser("stream", help="run a redemption stream")
-    stream.add_argument("kind", choices=["fact", "daily", "usage"])
+    stream.add_argument("kind", choices=["fact", "daily", "usage", "spells"])
     stream.add_argument("--landing", required=True)
     stream.add_argument("--out", required=True)
     stream.add_argument("--checkpoint", required=True)
@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
         from starmart.streaming import redemptions as streams
 
         start = {"fact": streams.start_fact_stream, "daily": streams.start_daily_totals_stream,
-                 "usage": streams.start_voucher_usage_stream}[args.kind]
+                 "usage": streams.start_voucher_usage_stream, "spells": streams.start_buying_spells_stream}[args.kind]
         spark = build_session(args.master)
         query = start(spark, args.landing, args.out, args.checkpoint,
                       trigger_once=not args.continuous)

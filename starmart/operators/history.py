@@ -1,4 +1,4 @@
-"""Type-2 histories: the values that each key held over time, and what held on a given day."""
+"""What held when: values over time (type-2 histories), terms on a given day, and spells of activity."""
 
 from __future__ import annotations
 
@@ -50,3 +50,24 @@ def redemption_voucher_terms(redemptions: DataFrame, history: DataFrame) -> Data
         F.col("redemption_date").between(F.col("valid_from"), F.col("valid_until")).alias("was_valid"))
     return distinct_redemptions(redemptions).select("redemption_id", "voucher_id", "redemption_date").join(terms, ["voucher_id", "redemption_date"], "left").select(
         "redemption_id", "voucher_id", "redemption_date", "version", "discount_type", "discount_value", "was_active", "was_valid")
+
+
+def buying_spells(redemptions: DataFrame, quiet_days: int = 30) -> DataFrame:
+    """Spells in which a student's distinct redemptions follow each other within ``quiet_days`` days.
+
+    Returns ``student_id``, ``first_date``, ``last_date``, ``redemptions`` and ``gross_revenue``. A student's redemptions
+    of one day are summed in each task before they are put in order, so a window holds at most a row a day.
+    """
+    days = distinct_redemptions(redemptions).groupBy("student_id", F.col("redemption_date").alias("first_date")).agg(
+        F.count(F.lit(1)).alias("redemptions"), F.sum("course_price_at_redemption").cast("decimal(20,2)").alias("gross_revenue"))
+    return merge_spells(days.withColumn("last_date", F.col("first_date")), quiet_days)
+
+
+def merge_spells(spells: DataFrame, quiet_days: int = 30) -> DataFrame:
+    """Join a student's spells that overlap or lie at most ``quiet_days`` days apart."""
+    order = Window.partitionBy("student_id").orderBy("first_date", "last_date")
+    until = F.max("last_date").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.date_diff("first_date", until) > quiet_days, F.lit(True))
+    return spells.withColumn("_starts", starts.cast("int")).withColumn("_spell", F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0))).groupBy(
+        "student_id", "_spell").agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"), F.sum("redemptions").alias("redemptions"),
+                                    F.sum("gross_revenue").cast("decimal(20,2)").alias("gross_revenue")).drop("_spell")

@@ -77,6 +77,8 @@ JOBS = {
     "stream_fact_voucher_redemption": streams.stream_fact_voucher_redemption,
     "stream_daily_redemption_totals": streams.stream_daily_redemption_totals,
     "stream_voucher_usage": streams.stream_voucher_usage,
+    "stream_buying_spells": streams.stream_buying_spells,
+    "stream_sales_after_voucher_change": streams.stream_sales_after_voucher_change,
     # stored marts, history and further checks
     "star_voucher_utilization": star.star_voucher_utilization,
     "star_course_revenue_impact": star.star_course_revenue_impact,

@@ -7,6 +7,7 @@ checkpoint; running the job again with the same folder reads only files that cam
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from starmart.session import scratch_path
 from starmart.sources.scan import table_path
@@ -40,3 +41,16 @@ def stream_voucher_usage(spark: SparkSession, data_dir: str,
     """Uses, students and dates per voucher, kept current as redemption files arrive."""
     out = _run(spark, data_dir, store_dir, streams.start_voucher_usage_stream)
     return versioned.read_latest(spark, out, streams.VOUCHER_USAGE_SCHEMA)
+
+
+def stream_buying_spells(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Spells of buying of every student, kept current as redemption files arrive."""
+    out = _run(spark, data_dir, store_dir, streams.start_buying_spells_stream)
+    return versioned.read_latest(spark, out, T.StructType.fromDDL(streams.SPELLS_SCHEMA))
+
+
+def stream_sales_after_voucher_change(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Voucher changes with the redemptions of the next seven days, appended as both arrive."""
+    changes = table_path(data_dir, "voucher_changes") + "*"
+    out = _run(spark, data_dir, store_dir, lambda session, landing, sink, checkpoint: streams.start_sales_after_change_stream(session, landing, changes, sink, checkpoint))
+    return spark.read.schema("voucher_id long, changed_at timestamp, redemption_id long, days_after int").parquet(out)

@@ -1,29 +1,28 @@
 """Structured Streaming over redemption files as they land.
 
-Input is a folder that receives Parquet files of raw redemptions over time. Repeated
-deliveries of a redemption are exact copies, so they share ``created_at``. Each micro-batch
-stores the rows it sees for the first time: its distinct redemptions less those that earlier
-micro-batches stored with a ``created_at`` in the batch's own range, which is all that has
-to be read back. There is no watermark, so a row counts however late it arrives.
-
-Every query runs from a checkpoint location: after a stop it resumes from the recorded
-offsets. A replayed micro-batch ignores its own earlier output and rewrites it, so nothing
-is lost or counted twice (see ``versioned``).
+Input is a folder that receives Parquet files of raw redemptions over time. Spark's own state remembers which redemptions
+came, so repeated deliveries count once. There is no watermark: a row counts however late it arrives, and the state grows
+with the redemptions. It is kept on disk (RocksDB), with its changes in the checkpoint folder.
+
+Every query runs from a checkpoint location: after a stop it resumes from the recorded offsets and state. Rows are
+appended through Spark's Parquet sink, whose log keeps a replayed micro-batch from adding its rows twice. Small running
+tables are written whole for each micro-batch (see ``versioned``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.operators.facts import FACT_COLUMNS, fact_voucher_redemption
-from starmart.sources.schemas import RAW_REDEMPTIONS
+from starmart.operators.facts import fact_voucher_redemption
+from starmart.operators.history import buying_spells, merge_spells
+from starmart.sources.schemas import RAW_REDEMPTIONS, VOUCHER_CHANGES, TableSpec
 from starmart.streaming import versioned
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 DAILY_TOTALS_SCHEMA = T.StructType([
     T.StructField("redemption_date", T.DateType()),
     T.StructField("redemptions", T.LongType()),
@@ -39,36 +38,21 @@ VOUCHER_USAGE_SCHEMA = T.StructType([
     T.StructField("last_redemption_date", T.DateType()),
 ])
 
+SPELLS_SCHEMA = "student_id long, first_date date, last_date date, redemptions long, gross_revenue decimal(20,2)"
 
-def redemption_stream(spark: SparkSession, landing_dir: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of raw redemptions landing in ``landing_dir`` (declared schema)."""
-    reader = spark.readStream.schema(RAW_REDEMPTIONS.schema)
+
+def arriving(spark: SparkSession, landing_dir: str, table: TableSpec = RAW_REDEMPTIONS,
+             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming DataFrame of a table's rows as files with them land in ``landing_dir``."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    reader = spark.readStream.schema(table.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir)
 
 
-def new_deliveries(batch: DataFrame, root: str, batch_id: int, convert=lambda df: df,
-                   time_col: str = "created_at", partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store the redemptions of a micro-batch that no earlier one stored; return them as stored.
-
-    ``convert`` turns raw rows into the stored ones, which keep ``redemption_id`` and have
-    the arrival time in ``time_col``.
-    """
-    spark = batch.sparkSession
-    distinct = batch.dropDuplicates(["redemption_id"])
-    rows = convert(distinct)
-    first, last = batch.agg(F.min("created_at"), F.max("created_at")).first()
-    if first is not None:
-        earlier = versioned.read_all_before(spark, root, batch_id, rows.schema).filter(
-            F.col(time_col).between(F.lit(first), F.lit(last))).select("redemption_id")
-        rows = rows.join(earlier, "redemption_id", "left_anti").select(*rows.columns)
-    versioned.write_version(rows, root, batch_id, partition_by)
-    return spark.read.schema(rows.schema).parquet(versioned.version_path(root, batch_id))
-
-
-def _run(writer, trigger_once: bool) -> StreamingQuery:
+def _run(writer, checkpoint_location: str, trigger_once: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint_location)
     if trigger_once:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -78,20 +62,15 @@ def start_fact_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
                       checkpoint_location: str, trigger_once: bool = True,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append fact rows of arriving redemptions to a Parquet sink partitioned by year."""
-    def append(batch: DataFrame, batch_id: int) -> None:
-        new_deliveries(batch, sink_dir, batch_id, fact_voucher_redemption, "dbt_created_at",
-                       ["redemption_year"])
-
-    writer = (redemption_stream(spark, landing_dir, max_files_per_trigger)
-              .writeStream.foreachBatch(append)
-              .option("checkpointLocation", checkpoint_location))
-    return _run(writer, trigger_once)
+    rows = arriving(spark, landing_dir, max_files_per_trigger=max_files_per_trigger).dropDuplicates(["redemption_id"])
+    writer = fact_voucher_redemption(rows).writeStream.format("parquet").option("path", sink_dir).partitionBy("redemption_year")
+    return _run(writer, checkpoint_location, trigger_once)
 
 
 def read_fact_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The rows of a fact sink's finished micro-batches."""
     like = fact_voucher_redemption(spark.createDataFrame([], RAW_REDEMPTIONS.schema))
-    return versioned.read_all_before(spark, sink_dir, None, like.schema).select(*FACT_COLUMNS)
+    return spark.read.schema(like.schema).parquet(sink_dir).select(*like.columns)
 
 
 def _merge_daily(prev: DataFrame, delta: DataFrame) -> DataFrame:
@@ -116,14 +95,12 @@ def start_daily_totals_stream(spark: SparkSession, landing_dir: str, table_root:
     then added to the previous version of the totals. Late-dated rows add to their own
     day, whenever they arrive.
     """
-    rows = redemption_stream(spark, landing_dir, max_files_per_trigger).select(
-        "redemption_id", "created_at", "redemption_date", "course_price_at_redemption",
-        "discount_applied")
+    rows = arriving(spark, landing_dir, max_files_per_trigger=max_files_per_trigger).select(
+        "redemption_id", "redemption_date", "course_price_at_redemption", "discount_applied").dropDuplicates(["redemption_id"])
     table = versioned.Versions(table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_deliveries(batch, f"{table_root}/deliveries", batch_id)
-        delta = fresh.groupBy("redemption_date").agg(
+        delta = batch.groupBy("redemption_date").agg(
             F.count(F.lit(1)).alias("redemptions"),
             F.sum("course_price_at_redemption").alias("gross_revenue"),
             F.sum("discount_applied").alias("total_discount"))
@@ -131,9 +108,7 @@ def start_daily_totals_stream(spark: SparkSession, landing_dir: str, table_root:
                                              DAILY_TOTALS_SCHEMA)
         table.write(_merge_daily(prev, delta), batch_id)
 
-    writer = (rows.writeStream.foreachBatch(merge)
-              .option("checkpointLocation", checkpoint_location))
-    return _run(writer, trigger_once)
+    return _run(rows.writeStream.foreachBatch(merge), checkpoint_location, trigger_once)
 
 
 def _merge_usage(prev: DataFrame, delta: DataFrame) -> DataFrame:
@@ -156,36 +131,62 @@ def start_voucher_usage_stream(spark: SparkSession, landing_dir: str, table_root
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep a per-voucher usage table (uses, distinct students, first and last date) current.
 
-    A micro-batch's new redemptions count as uses; its new (voucher, student) pairs, those no
-    earlier micro-batch stored, count as students. Both are stored, the pairs by a hash of the
-    pair, so a hot voucher's students spread over all tasks. Deltas are merged per voucher into
-    a versioned table, one row per voucher.
+    Every row stands for two things that may be new: its redemption, and its student among the voucher's. One state
+    remembers both, so a micro-batch brings each exactly once and reads back nothing but the usage table. A hot voucher's
+    redemptions and students are keys of their own and spread over all tasks.
     """
-    rows = redemption_stream(spark, landing_dir, max_files_per_trigger).select(
-        "redemption_id", "created_at", "voucher_id", "student_id", "redemption_date")
+    rows = arriving(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
+    use = F.struct(F.lit("redemption").alias("what"), F.col("redemption_id").alias("of"), F.lit(None).cast("long").alias("student"))
+    person = F.when(F.col("student_id").isNotNull(), F.struct(F.lit("student").alias("what"), F.col("voucher_id").alias("of"), F.col("student_id").alias("student")))
+    news = (rows.select("voucher_id", "redemption_date", F.explode(F.filter(F.array(use, person), lambda x: x.isNotNull())).alias("new"))
+            .select("voucher_id", "redemption_date", "new.*").dropDuplicates(["what", "of", "student"]))
     table = versioned.Versions(table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        fresh = new_deliveries(batch, f"{table_root}/deliveries", batch_id)
-        pairs = fresh.select("voucher_id", "student_id").distinct()
-        known = versioned.read_all_before(session, f"{table_root}/pairs", batch_id, pairs.schema)
-        versioned.write_version(pairs.join(known, ["voucher_id", "student_id"], "left_anti"),
-                                f"{table_root}/pairs", batch_id)
-        students = (session.read.schema(pairs.schema)
-                    .parquet(versioned.version_path(f"{table_root}/pairs", batch_id))
-                    .groupBy("voucher_id").agg(F.count(F.lit(1)).alias("students")))
-        delta = fresh.groupBy("voucher_id").agg(
-            F.count(F.lit(1)).alias("redemptions"),
-            F.min("redemption_date").alias("first_redemption_date"),
-            F.max("redemption_date").alias("last_redemption_date")).join(
-                students, "voucher_id", "left")
-        prev = versioned.read_version_before(session, table_root, batch_id, VOUCHER_USAGE_SCHEMA)
+        used = F.col("what") == "redemption"
+        delta = batch.groupBy("voucher_id").agg(
+            F.count_if(used).alias("redemptions"), F.count_if(~used).alias("students"),
+            F.min(F.when(used, F.col("redemption_date"))).alias("first_redemption_date"),
+            F.max(F.when(used, F.col("redemption_date"))).alias("last_redemption_date"))
+        prev = versioned.read_version_before(batch.sparkSession, table_root, batch_id, VOUCHER_USAGE_SCHEMA)
         table.write(_merge_usage(prev, delta), batch_id)
 
-    writer = (rows.writeStream.foreachBatch(merge)
-              .option("checkpointLocation", checkpoint_location))
-    return _run(writer, trigger_once)
+    return _run(news.writeStream.foreachBatch(merge), checkpoint_location, trigger_once)
+
+
+def start_buying_spells_stream(spark: SparkSession, landing_dir: str, table_root: str,
+                               checkpoint_location: str, trigger_once: bool = True,
+                               max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep each student's spells of buying current in a versioned table at ``table_root``.
+
+    The spells of a micro-batch are merged with the stored ones of the same students: a late redemption may extend a
+    spell, start one in the past or join two.
+    """
+    rows = arriving(spark, landing_dir, max_files_per_trigger=max_files_per_trigger).select(
+        "redemption_id", "student_id", "redemption_date", "course_price_at_redemption").dropDuplicates(["redemption_id"])
+    table = versioned.Versions(table_root)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        prev = versioned.read_version_before(batch.sparkSession, table_root, batch_id, T.StructType.fromDDL(SPELLS_SCHEMA))
+        table.write(merge_spells(prev.unionByName(buying_spells(batch))), batch_id)
+
+    return _run(rows.writeStream.foreachBatch(merge), checkpoint_location, trigger_once)
+
+
+def start_sales_after_change_stream(spark: SparkSession, landing_dir: str, changes_dir: str, sink_dir: str,
+                                    checkpoint_location: str, trigger_once: bool = True, days: int = 7) -> StreamingQuery:
+    """Append to a Parquet sink every voucher change with each redemption of the next ``days`` days.
+
+    Either stream may run ahead of the other; each keeps what the other may still need. A change waits under every day
+    that counts for it, so both sides meet on voucher and day, and a hot voucher's redemptions are spread over its days.
+    """
+    changes = arriving(spark, changes_dir, VOUCHER_CHANGES).select("voucher_id", "changed_at").dropDuplicates(["voucher_id", "changed_at"])
+    day = F.date_from_unix_date(F.floor(F.unix_micros("changed_at") / F.lit(86_400_000_000)).cast("int"))
+    waiting = changes.select("voucher_id", "changed_at", day.alias("_day"), F.explode(F.sequence(F.lit(1), F.lit(days))).alias("days_after")).select(
+        "voucher_id", "changed_at", "days_after", F.date_add("_day", F.col("days_after")).alias("redemption_date"))
+    sales = arriving(spark, landing_dir).select("redemption_id", "voucher_id", "redemption_date").dropDuplicates(["redemption_id"])
+    found = waiting.join(sales, ["voucher_id", "redemption_date"]).select("voucher_id", "changed_at", "redemption_id", "days_after")
+    return _run(found.writeStream.format("parquet").option("path", sink_dir), checkpoint_location, trigger_once)
 
 
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:

@@ -10,7 +10,7 @@ PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroup
                 "MapInPandas", "PythonMapInArrow")
 WRITING = {"build_star_schema", "publish_fact_voucher_redemption", "quarantine_redemptions",
            "load_redemption_batch", "apply_voucher_changes", "stream_fact_voucher_redemption",
-           "stream_daily_redemption_totals", "stream_voucher_usage", "merge_duplicate_students",
+           "stream_daily_redemption_totals", "stream_voucher_usage", "stream_buying_spells", "stream_sales_after_voucher_change", "merge_duplicate_students",
            "refresh_star_schema", "recategorise_revenue", "publish_tested_marts"} | {
                name for name in JOBS if name.startswith("star_")}
 

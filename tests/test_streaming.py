@@ -6,7 +6,11 @@ import datetime as dt
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from starmart.operators.history import buying_spells
+from starmart.oracle_compare import compare, duckdb_connection
+from starmart.plans.reference_sql import reference_sql
 from starmart.sources.scan import read_source
 from starmart.streaming import redemptions as streams
 from starmart.streaming import versioned
@@ -56,3 +60,19 @@ def test_rows_far_behind_the_newest_one_count_and_repeats_do_not(spark, sf_small
         streams.run_to_end(streams.start_fact_stream(spark, landing, out, str(tmp_path / "ckpt")), timeout_s=300)
     ids = sorted(r[0] for r in streams.read_fact_sink(spark, out).select("redemption_id").collect())
     assert ids == sorted(r[0] for r in raw.select("redemption_id").collect())
+
+
+def test_late_redemptions_join_spells_and_restarts_lose_nothing(spark, sf_small, tmp_path):
+    """The older half of the redemptions and changes arrives last, each part after a restart."""
+    raw, changes = read_source(spark, sf_small, "raw_voucher_redemptions"), read_source(spark, sf_small, "voucher_changes")
+    names = ("redemptions", "changes", "spells", "sales", "spells_state", "sales_state")
+    redemptions_dir, changes_dir, spells, sales, spells_state, sales_state = (str(tmp_path / n) for n in names)
+    for part in (1, 0):
+        _deliver(raw.filter(F.col("redemption_id") % 2 == part), redemptions_dir)
+        _deliver(changes.filter((F.dayofmonth("changed_at") % 2 == part)), changes_dir)
+        streams.run_to_end(streams.start_buying_spells_stream(spark, redemptions_dir, spells, spells_state), timeout_s=300)
+        streams.run_to_end(streams.start_sales_after_change_stream(spark, redemptions_dir, changes_dir, sales, sales_state), timeout_s=300)
+    found = versioned.read_latest(spark, spells, T.StructType.fromDDL(streams.SPELLS_SCHEMA))
+    assert sorted(map(str, found.collect())) == sorted(map(str, buying_spells(raw).select(*found.columns).collect()))
+    expected = duckdb_connection(sf_small).execute(reference_sql()["stream_sales_after_voucher_change"]).fetchall()
+    assert expected and compare([tuple(r) for r in spark.read.parquet(sales).collect()], expected) is None
