@@ -20,8 +20,9 @@ from starmart.sources.sinks import materialize
 
 UNKNOWN = "und"
 GRAMS = 1 << 16
-# A language has a model if this many rows declare it; in a small corpus, this share of the declared rows is enough.
-LEAST_ROWS, LEAST_SHARE = 5, 0.005
+# A language has a model if this many rows declare it, and is among so many that most rows declare (256 KB each in
+# every task). What cannot be compared with a model stays as declared.
+LEAST_ROWS, MODELS = 5, 100
 # Codes that name no language: undetermined, several, uncoded, none.
 NO_LANGUAGE = (UNKNOWN, "mul", "mis", "zxx")
 # Trigrams of text in no known language: any letters, evenly.
@@ -70,8 +71,10 @@ def identify_languages(rows: DataFrame, text: Column | str, declared: Column | s
 
     ``declared`` is the language that markup or metadata states, ``host`` the site and ``suffix`` the
     end of its address; each may be null or left out. A text without letters (also a null or empty
-    one), or whose letters fit no language of the corpus, is ``und`` and not known. An input column
-    with the name of an added one is replaced. With no declared language at all, every row is ``und``.
+    one), or whose letters fit no language of the corpus, is ``und`` and not known. A text with letters
+    whose declared language has no model (see ``LEAST_ROWS``) keeps that language, also as not known: few
+    rows tell too little to overrule it. An input column with the name of an added one is replaced. With no
+    declared language at all, every row is ``und``.
     """
     spark = rows.sparkSession
     column = lambda x: F.lit(None).cast("string") if x is None else F.col(x) if isinstance(x, str) else x
@@ -80,8 +83,9 @@ def identify_languages(rows: DataFrame, text: Column | str, declared: Column | s
     packed = rows.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), column(text).alias("text"), _declared(column(declared)).alias("declared"),
                          F.coalesce(F.lower(column(host).cast("string")), F.lit("")).alias("host"), F.coalesce(F.lower(column(suffix).cast("string")), F.lit("")).alias("suffix"))
     languages = _languages(packed)
+    unchecked = has_letters("text") & _names_language(F.col("declared")) & ~F.col("declared").isin(languages)
     if not languages:
-        return _unpacked(packed, rows, text, F.lit(UNKNOWN), F.lit(0.0))
+        return _unpacked(packed, rows, text, F.when(unchecked, F.col("declared")).otherwise(UNKNOWN), F.lit(0.0), F.lit(False))
     shared = spark.sparkContext.broadcast(_train(packed, languages))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,20 +129,24 @@ def identify_languages(rows: DataFrame, text: Column | str, declared: Column | s
     names = F.array(*map(F.lit, [*languages, UNKNOWN]))
     language = F.when(F.expr("array_min(scores) < 0"), F.get(names, (F.expr("array_position(belief, array_max(belief))") - 1).cast("int"))).otherwise(UNKNOWN)
     sure = F.when(F.expr("array_min(scores) < 0"), F.expr("1 / aggregate(belief, 0D, (a, b) -> a + exp(b - array_max(belief)))")).otherwise(0.0)
-    return _unpacked(belief, rows, text, language, sure)
+    return _unpacked(belief, rows, text, F.when(unchecked, F.col("declared")).otherwise(language), F.when(unchecked, 0.0).otherwise(sure),
+                     ~unchecked & (language != UNKNOWN))
 
 
-def _unpacked(packed: DataFrame, rows: DataFrame, text: Column | str, language: Column, sure: Column) -> DataFrame:
-    added = {"language": language, "language_probability": sure, "language_known": language != UNKNOWN}
+def _unpacked(packed: DataFrame, rows: DataFrame, text: Column | str, language: Column, sure: Column, known: Column) -> DataFrame:
+    added = {"language": language, "language_probability": sure, "language_known": known}
     own = [(F.col("text") if isinstance(text, str) and c == text else F.col("row").getField(c)).alias(c) for c in rows.columns if c not in added]
     return packed.select(*own, *[v.alias(k) for k, v in added.items()])
 
 
+def _names_language(declared: Column) -> Column:
+    return (declared != "") & ~declared.isin(*NO_LANGUAGE)
+
+
 def _languages(packed: DataFrame) -> list[str]:
     """Declared languages with enough rows to count a model."""
-    counts = packed.filter((F.col("declared") != "") & ~F.col("declared").isin(*NO_LANGUAGE)).groupBy("declared").count()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    return sorted(r[0] for r in counts.filter(F.col("count") >= min(LEAST_ROWS, LEAST_SHARE * total)).collect())
+    counts = packed.filter(_names_language(F.col("declared"))).groupBy("declared").count()
+    return sorted(r[0] for r in counts.filter(F.col("count") >= LEAST_ROWS).orderBy(F.desc("count"), "declared").limit(MODELS).collect())
 
 
 def _train(packed: DataFrame, languages: list[str]) -> np.ndarray:

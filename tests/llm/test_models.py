@@ -41,6 +41,19 @@ def test_languages_are_right_despite_wrong_declarations(pages):
     assert language_id.identify_languages(pages.limit(0), "text", "declared", "host").count() == 0
 
 
+@pytest.mark.parametrize("others", [600, 1500])
+def test_rarely_declared_languages_keep_their_label(spark, others, monkeypatch):
+    """Whatever the size of the corpus, and beside more codes than there may be models."""
+    rng = random.Random(others)
+    rows = [(i, text(rng, "aa"), "aa") for i in range(others)] + [(-1 - i, text(rng, "aa", 20), "sco-GB") for i in range(4)]
+    rows += [(10_000 + i, text(rng, "aa"), "".join(rng.choices("qxz", k=3))) for i in range(300)]
+    monkeypatch.setattr(language_id, "MODELS", 3)
+    docs = spark.createDataFrame(rows, "id long, text string, lang string").repartition(4)
+    found = {r["id"]: r for r in language_id.identify_languages(docs, "text", "lang").collect()}
+    assert all(found[-1 - i]["language"] == "sco" and not found[-1 - i]["language_known"] for i in range(4))
+    assert all(found[i]["language"] == "aa" and found[i]["language_known"] for i in range(others)) and len(found) == len(rows)
+
+
 def test_rare_languages_have_models(spark):
     rng = random.Random(3)
     rows = [(i, text(rng, "aa"), "aa") for i in range(2000)] + [(i, text(rng, "cc"), "cc" if i < 2006 else None) for i in range(2000, 2008)]
