@@ -88,11 +88,15 @@ def spans(text: str) -> list[tuple[int, int, int, bool, int]]:
     base = base_spans(text)
     found = [(*s, True) for s in base]
     loose = [(k, p) for k, p in _LOOSE if (_SPELLED if k == "email" else _DIGIT).search(text)]
+    taken = bytearray(len(text) if loose else 0)  # 1 for every character of a span
+    for low, high, *_ in found if loose else ():
+        taken[low:high] = b"\1" * (high - low)
     for kind, pattern in loose:
         for match in pattern.finditer(text):
             low, high = match.span()
-            if all(high <= a or b <= low for a, b, *_ in found):
+            if taken.find(1, low, high) < 0:
                 found.append((low, high, KINDS.index(kind), False))
+                taken[low:high] = b"\1" * (high - low)
     return [(*s, _votes(text, *s)) for s in sorted(found)]
 
 

@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Pieces kept in each Python process (about 180 MB); later ones are encoded anew in each batch.
-KEPT_PIECES = 900_000
+# Pieces kept in each Python process (about 140 MB); later ones are encoded anew in each batch.
+KEPT_PIECES = 700_000
 # Texts that callers should encode in one batch.
 ENCODED_AT_ONCE = 2000
 _PIECE_START = re.compile(r"(?= \S)")
