@@ -16,7 +16,6 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.tokens import tokenizer_path
-from starmart.llm.words import tidy
+from starmart.llm.words import kept_between_tasks, tidy
 from starmart.sources.sinks import materialize
 
 PIECE_FILE = "piece_bpe_32k.model"
@@ -171,7 +170,7 @@ class Aligner:
                 np.repeat(np.repeat(np.arange(len(texts)), sizes), links[flat]))
 
 
-@cache
+@kept_between_tasks
 def aligner(first: str, second: str) -> Aligner:
     """The process's aligner for two tokenizer files."""
     return Aligner(first, second)
@@ -334,7 +333,7 @@ def align_tokens(documents: DataFrame, first: str | None = None, second: str | N
             yield chunk()
 
     narrow = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    chunks = materialize(narrow.mapInArrow(tidy(align), CHUNK), "aligned-chunks")
+    chunks = materialize(narrow.mapInArrow(tidy(align, "aligner"), CHUNK), "aligned-chunks")
     levels, count = [chunks.df.select("run", F.posexplode("runs").alias("part", "blocks"))], chunks.rows
     merges = []
     while count > runs_at_once:

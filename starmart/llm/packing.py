@@ -110,7 +110,7 @@ def token_pieces(documents: DataFrame, tokenizer: str | None = None, id_col: str
 
     kind = documents.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, piece int, start long, length long, ids_crc32 long" + ", tokens binary" * with_tokens
-    return documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(tidy(cut), schema).withColumnRenamed("id", id_col)
+    return documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(tidy(cut, "encoder"), schema).withColumnRenamed("id", id_col)
 
 
 def place_pieces(pieces: DataFrame, rows: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

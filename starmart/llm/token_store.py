@@ -154,7 +154,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str | None = None
 
     narrow = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     held, kept = Stored(None, 0, scratch_path(spark, "tokens")), "id long, n long, planes binary, uses binary"
-    narrow.mapInArrow(tidy(tokenise), kept).write.option("compression", "zstd").parquet(held.path)
+    narrow.mapInArrow(tidy(tokenise, "encoder"), kept).write.option("compression", "zstd").parquet(held.path)
     held = held._replace(df=spark.read.schema(kept).parquet(held.path))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

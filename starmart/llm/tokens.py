@@ -5,16 +5,17 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
+from starmart.llm.words import kept_between_tasks
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Pieces kept in each Python process (about 140 MB); later ones are encoded anew in each batch.
-KEPT_PIECES = 700_000
+# Pieces kept in each Python process (about 120 MB); later ones are encoded anew in each batch.
+KEPT_PIECES = 600_000
 # Texts that callers should encode in one batch.
-ENCODED_AT_ONCE = 2000
+ENCODED_AT_ONCE = 300
 _PIECE_START = re.compile(r"(?= \S)")
 _OPEN_SPACE = re.compile(r" (?:\s|$)")
 _LONG_PIECE = 40
@@ -109,7 +110,7 @@ class Encoder:
         return out
 
 
-@cache
+@kept_between_tasks
 def encoder(path: str) -> Encoder:
     """The process's encoder for a tokenizer file."""
     return Encoder(path)

@@ -58,12 +58,30 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def tidy(function: Callable) -> Callable:
+_KEPT: dict[str, Callable] = {}
+
+
+def kept_between_tasks(make: Callable) -> Callable:
+    """Like ``functools.cache``, for what a Python worker keeps until it gets a task of another kind."""
+    _KEPT[make.__name__] = cache(make)
+    return _KEPT[make.__name__]
+
+
+def forget_others(kept: str | None) -> None:
+    """Free what earlier tasks of this worker kept, but for ``kept``."""
+    for name, made in _KEPT.items():
+        if name != kept:
+            made.cache_clear()
+
+
+def tidy(function: Callable, keeps: str | None = None) -> Callable:
     """The function for ``mapInArrow``, returning freed memory to the system when a task ends.
 
-    Python workers live on between tasks, beside others on the same machine.
+    Python workers live on between tasks, beside others on the same machine. ``keeps`` names what the function
+    made with ``kept_between_tasks`` and uses again in its next task.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_others(keeps)
         yield from function(batches)
         pa.default_memory_pool().release_unused()
         trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
