@@ -12,10 +12,10 @@ import pyarrow as pa
 from starmart.llm.words import kept_between_tasks
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Pieces kept in each Python process (about 120 MB); later ones are encoded anew in each batch.
-KEPT_PIECES = 600_000
+# Pieces kept in each Python process (about 140 MB); later ones are encoded anew in each batch.
+KEPT_PIECES = 700_000
 # Texts that callers should encode in one batch.
-ENCODED_AT_ONCE = 300
+ENCODED_AT_ONCE = 1000
 _PIECE_START = re.compile(r"(?= \S)")
 _OPEN_SPACE = re.compile(r" (?:\s|$)")
 _LONG_PIECE = 40
