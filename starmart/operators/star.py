@@ -7,6 +7,8 @@ partial row per task) and joined to the dimensions afterwards.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,9 +66,15 @@ def sales_cube(fact: DataFrame, dim_voucher: DataFrame, dim_student: DataFrame,
               .join(dim_course.select("course_key", "category"), "course_key")
               .join(dim_student.select("student_key", "country"), "student_key"))
     grain = joined.groupBy(*CUBE, "student_key").agg(*_totals())
-    names = F.filter(F.array(*[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE]), lambda c: c.isNotNull())
-    return (grain.cube(*CUBE).agg(F.array_join(names, ",").alias("grouped_by"), *_totals(),
-                                  F.count_distinct("student_key").alias("students"))
+    # A student has one country, so students without regard to country are the sum of those per country.
+    rest = [c for c in CUBE if c != "country"]
+    sets = [["country", *subset] for size in range(len(rest) + 1) for subset in combinations(rest, size)]
+    names = F.array_compact(F.array(*[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE]))
+    per_country = grain.groupingSets(sets, *CUBE).agg(names.alias("names"), *_totals(), F.count_distinct("student_key").alias("students"))
+    both = per_country.withColumn("by_country", F.explode(F.array(F.lit(True), F.lit(False)))).withColumns({
+        "grouped_by": F.array_join(F.when(F.col("by_country"), F.col("names")).otherwise(F.array_remove("names", "country")), ","),
+        "country": F.when(F.col("by_country"), F.col("country"))})
+    return (both.groupBy("grouped_by", *CUBE).agg(*_totals(), F.sum("students").alias("students"))
             .select("grouped_by", *CUBE, "redemptions", "students", "gross_revenue", "total_discount"))
 
 

@@ -101,4 +101,5 @@ JOBS = {
     "returning_students": stored.returning_students,
     "price_discount_quantiles": stored.price_discount_quantiles,
     "publish_tested_marts": stored.publish_tested_marts,
+    "erase_closed_accounts": stored.erase_closed_accounts,
 }

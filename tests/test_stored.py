@@ -105,3 +105,34 @@ def test_any_damage_of_the_fact_is_repaired(spark, sf_small, tmp_path):
     assert after.count() == right.count() and after.exceptAll(right).isEmpty()
     assert untouched and {f: f.stat().st_mtime_ns for f in (tmp_path / "fact").glob("redemption_year=2024/*.parquet")} == untouched
     assert all(r["missing_rows"] == r["changed_rows"] == r["surplus_rows"] == 0 for r in stored.repair_fact(spark, sf_small, path).collect())
+
+
+def test_a_stopped_erasure_is_completed_and_leaves_no_old_copy(spark, sf_small, tmp_path, monkeypatch):
+    write = stored.publish_table
+
+    def run(stop: str | None = None) -> list[tuple]:
+        def publish(df, path, *layout):
+            if stop and path.endswith(stop):
+                raise InterruptedError(path)
+            return write(df, path, *layout)
+        monkeypatch.setattr(stored, "publish_table", publish)
+        return sorted(map(tuple, stored.erase_closed_accounts(spark, sf_small, str(tmp_path)).collect()))
+
+    for stop in ("1/dim_student", "0/redemptions"):  # while the new state is written, and while the old one is emptied
+        with pytest.raises(InterruptedError):
+            run(stop)
+    (tmp_path / "v=000000000000" / "redemptions" / "_SUCCESS").unlink()  # as if it had stopped within that write
+    assert run() == run()
+    old, new = (tmp_path / f"v=00000000000{i}" for i in (0, 1))
+    assert not (tmp_path / "v=000000000002").exists()
+    assert all(spark.read.parquet(str(old / name)).isEmpty() for name in stored.STUDENT_STORE)
+
+    students = read_source(spark, sf_small, "raw_students")
+    gone = {r[0] for r in students.filter("NOT is_active").select("student_id").collect()}
+    tables = {name: spark.read.parquet(str(new / name)) for name in stored.STUDENT_STORE}
+    for name in ("students", "dim_student"):
+        assert gone and {r[0] for r in tables[name].select("student_id").collect()} == {r[0] for r in students.select("student_id").collect()} - gone
+    totals = [F.count("*"), F.sum("course_price_at_redemption"), F.sum("discount_applied")]
+    before = marts.facts.fact_voucher_redemption(read_source(spark, sf_small, REDEMPTIONS).distinct())
+    by = ["course_key", "voucher_key", "redemption_year", "redemption_month"]
+    assert sorted(map(str, tables["fact_voucher_redemption"].groupBy(by).agg(*totals).collect())) == sorted(map(str, before.groupBy(by).agg(*totals).collect()))
