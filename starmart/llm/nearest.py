@@ -6,7 +6,8 @@ of all rows, and the rows of these cells are ranked by their exact distance. The
 sample that also gives the centroids, so that the cells passed hold nearly all true neighbours.
 
 Rows and queries meet in blocks: all cells of one first-half centroid, split where they hold many
-rows, against at most ``BLOCK_QUERIES`` queries. No task's work grows with the table.
+rows, against about ``BLOCK_QUERIES`` of the queries that pass them. Rows are copied only where more queries
+come, and rows that no query passes are not sent at all. No task's work grows with the table.
 """
 
 from __future__ import annotations
@@ -124,10 +125,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value.cells(rows), pa.int64())], ["id", "vector", "asks", "cell"])
 
     placed = materialize(valid.mapInArrow(tidy(place), f"id {kind}, vector array<double>, asks boolean, cell long"), "vectors").df
-    counts = placed.groupBy("cell").agg(F.count("*").alias("n"), F.count_if("asks").alias("asking")).toPandas()  # a row for each cell
+    counts = placed.groupBy("cell").agg(F.count("*").alias("n")).toPandas()  # a row for each cell
     held = index.held(counts["cell"].to_numpy(), counts["n"].to_numpy())
     blocks = np.maximum(1, np.ceil(held.sum(axis=1) / BLOCK_ROWS)).astype(int).tolist()
-    groups = max(1, math.ceil(int(counts["asking"].sum()) / BLOCK_QUERIES))
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each query and first-half centroid whose cells it passes."""
@@ -148,12 +148,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
             yield pa.RecordBatch.from_arrays([*(c.take(pa.array(at, pa.int64())) for c in batch.columns), pa.array(unit, pa.int32()), pa.array(cells, pa.list_(pa.int64()))], ["query_id", "vector", "unit", "cells"])
 
     every = lambda c: F.explode(F.sequence(F.lit(0), c - 1))
-    parts = F.get(F.array(*map(F.lit, blocks)), F.col("unit"))
+    of_unit = lambda numbers: F.get(F.array(*map(F.lit, numbers)), F.col("unit"))
+    parts = of_unit(blocks)
     own = lambda column, count: F.pmod(F.xxhash64(column), count).cast("int")
-    asking = (placed.filter("asks").select("id", "vector").mapInArrow(tidy(visit), f"query_id {kind}, vector array<double>, unit int, cells array<long>")
-              .withColumn("asked", own("query_id", F.lit(groups))).withColumn("block", every(parts)))
-    held_rows = (placed.select("id", "vector", "cell", (F.col("cell") / seconds).cast("int").alias("unit"))
-                 .withColumn("block", own("id", parts)).withColumn("asked", every(F.lit(groups))))
+    visits = materialize(placed.filter("asks").select("id", "vector").mapInArrow(tidy(visit), f"query_id {kind}, vector array<double>, unit int, cells array<long>"), "visits").df
+    come = dict(visits.groupBy("unit").count().collect())  # a row for each centroid
+    groups = of_unit([math.ceil(come.get(unit, 0) / BLOCK_QUERIES) for unit in range(len(blocks))])
+    asking = visits.withColumn("asked", own("query_id", groups)).withColumn("block", every(parts))
+    held_rows = (placed.select("id", "vector", "cell", (F.col("cell") / seconds).cast("int").alias("unit")).filter(groups > 0)
+                 .withColumn("block", own("id", parts)).withColumn("asked", every(groups)))
 
     def rank(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = []
