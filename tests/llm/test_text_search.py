@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 import numpy as np
 import pytest
 
-from starmart.llm import decontamination, pii
+from starmart.llm import decontamination, pii, queries
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -86,6 +87,19 @@ def test_exact_patterns_match_plain_search():
     assert pii.base_spans("9" * 200_000 + "a" * 200_000 + "@") == []  # long runs take linear time
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # Invented addresses and numbers. The first text has a card number and an address from the same place on.
+    texts = ["4111111111111111@mail.example.com", "call +1 (555) 010-0199, +1 (555) 010-0198 or é jo@mail.example.com", "from 10.0.0.1 and 10.0.0.2, 10.0.0.3", "999.1.1.1", "", None]
+    spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r["doc_id"]: r for r in queries.personal_data(spark, str(tmp_path)).collect()}
+    assert len(got) == len(texts)
+    for at, text in enumerate(texts):
+        found = sorted((low, kind, high) for low, high, kind in plain_spans(text or ""))
+        digest = hashlib.sha256(",".join(f"{pii.KINDS[kind]}:{low}:{high}" for low, kind, high in found).encode()).hexdigest()
+        assert [got[at][f"n_{name}"] for name in pii.KINDS] == [sum(s[1] == i for s in found) for i in range(4)]
+        assert got[at]["base_sha256"] == digest
+
+
 def test_votes_tell_spelled_out_addresses_from_plain_text(spark):
     # Invented people and addresses.
     rows = [(i, f"write to p{i}@mail.example.com now") for i in range(60)] + [(i, f"call +1 (555) 010-{i:04}") for i in range(60, 120)]
