@@ -48,9 +48,9 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the tokenised documents into training sequences of at most 2048 tokens."""
+    """Pack the tokenised documents into training sequences of at most 2048 tokens, each of one language."""
     prepare_session(spark)
-    return packed_sequences(docs)
+    return packed_sequences(docs, lang_col="lang")
 
 
 STAGES = [

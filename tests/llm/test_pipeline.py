@@ -40,3 +40,16 @@ def test_documents_stay_when_no_model_can_judge_them(spark):
     more = docs.unionByName(spark.createDataFrame([(i, "plain words of the common language", "en", "b") for i in range(10, 90)], schema))
     kept = {r["doc_id"]: r["lang"] for r in corpus_pipeline.identify_language(spark, more, "").collect()}
     assert kept == {1: "en", 2: None} | dict.fromkeys(range(10, 90), "en")
+
+
+def test_sequences_hold_documents_of_one_identified_language(spark):
+    rng = random.Random(2)
+    text = lambda parts: " ".join("".join(rng.choices(parts, k=3)) for _ in range(40))
+    kinds = {"en": ["the", "wha", "ough", "ing"], "es": ["ci\u00f3", "llo", "que", "ado"]}
+    rows = [(i, text(kinds[lang]), lang, "a", 1) for i, lang in enumerate(["en", "es"] * 30)]
+    rows += [(100, text(kinds["es"]), "en", "a", 1), (101, text(kinds["en"]), None, "a", 1)]  # declared wrongly, and not at all
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    packed = corpus_pipeline.pack_sequences(spark, corpus_pipeline.identify_language(spark, docs, ""), "").collect()
+    want = {r[0]: r[2] for r in rows} | {100: "es", 101: "en"}
+    assert {i: r["lang"] for r in packed for i in r["doc_ids"]} == want
+    assert len({r["sequence_id"] for r in packed}) == len(packed)
