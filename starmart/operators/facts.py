@@ -43,10 +43,11 @@ def distinct_redemptions_by_date(redemptions: DataFrame) -> DataFrame:
     that pair keeps every copy in one partition and the de-duplication needs no second
     exchange. Each partition then holds a contiguous range of dates (split inside a date
     by id, so one busy day cannot overload a task), which makes a year-partitioned write
-    produce few, date-sorted files instead of one file per task and year.
+    produce few, date-sorted files instead of one file per task and year. Rows come sorted by
+    year and date, as the stored fact is: they are several times smaller before its keys are added.
     """
     keys = ["redemption_date", "redemption_id"]
-    return redemptions.repartitionByRange(*keys).dropDuplicates(keys)
+    return redemptions.repartitionByRange(*keys).dropDuplicates(keys).sortWithinPartitions(F.year("redemption_date"), "redemption_date")
 
 
 def redemption_keys(r: DataFrame | None = None) -> dict[str, Column]:

@@ -162,7 +162,7 @@ def build_marts(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE
 
 
 MART_LAYOUT = {
-    "fact_voucher_redemption": (["load_id", "redemption_year"], ["redemption_date"]),
+    "fact_voucher_redemption": (["load_id", "redemption_year"], None),  # its rows come sorted by year and date
 }
 # The stored fact keeps each load in a part of its own, so that later loads add to it and can be repeated. This is the first.
 FIRST_LOAD = "build"
@@ -207,5 +207,4 @@ def publish_fact_voucher_redemption(spark: SparkSession, data_dir: str,
     target = out_path or scratch_path(spark, "fact")
     r = facts.distinct_redemptions_by_date(load_one(spark, data_dir, "raw_voucher_redemptions"))
     fact = facts.fact_voucher_redemption(r)
-    return publish_table(fact, target, partition_by=["redemption_year"],
-                         sort_by=["redemption_date"])
+    return publish_table(fact, target, partition_by=["redemption_year"], sort_by=None)

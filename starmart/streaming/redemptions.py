@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.operators.facts import fact_voucher_redemption
 from starmart.operators.history import buying_spells, merge_spells
 from starmart.sources.schemas import RAW_REDEMPTIONS, VOUCHER_CHANGES, TableSpec
+from starmart.sources.sinks import COMPRESSION
 from starmart.streaming import versioned
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -63,7 +64,7 @@ def start_fact_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append fact rows of arriving redemptions to a Parquet sink partitioned by year."""
     rows = arriving(spark, landing_dir, max_files_per_trigger=max_files_per_trigger).dropDuplicates(["redemption_id"])
-    writer = fact_voucher_redemption(rows).writeStream.format("parquet").option("path", sink_dir).partitionBy("redemption_year")
+    writer = fact_voucher_redemption(rows).writeStream.format("parquet").option("path", sink_dir).option("compression", COMPRESSION).partitionBy("redemption_year")
     return _run(writer, checkpoint_location, trigger_once)
 
 
