@@ -13,6 +13,12 @@ def _bucket(key: str) -> F.Column:
     return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).alias("bucket")
 
 
+def _row_marks(df: DataFrame) -> list[F.Column]:
+    """Two hashes of a whole row. Hashing passes over nulls, so where they stand is hashed too."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])
+    return [F.xxhash64(nulls, *df.columns), F.xxhash64(*reversed(df.columns), nulls)]
+
+
 def compare_buckets(stored: DataFrame, right: DataFrame, part: str, key: str) -> DataFrame:
     """Every bucket of keys in each ``part``: its stored rows, and whether both sides are ``alike``.
 
@@ -20,9 +26,8 @@ def compare_buckets(stored: DataFrame, right: DataFrame, part: str, key: str) ->
     can hide a difference. Both sides are summed in each task before they meet.
     """
     def marks(df: DataFrame, name: str) -> DataFrame:
-        hashes = [F.xxhash64(*df.columns), F.xxhash64(*reversed(df.columns))]
         return df.groupBy(F.col(part), _bucket(key)).agg(F.struct(
-            F.count(F.lit(1)).alias("rows"), *[F.sum(h.cast("decimal(20,0)")).alias(f"mark_{i}") for i, h in enumerate(hashes)]).alias(name))
+            F.count(F.lit(1)).alias("rows"), *[F.sum(h.cast("decimal(20,0)")).alias(f"mark_{i}") for i, h in enumerate(_row_marks(df))]).alias(name))
 
     j = marks(stored, "stored").join(marks(right, "right"), [part, "bucket"], "full_outer")
     return j.select(part, "bucket", F.coalesce("stored.rows", F.lit(0)).alias("stored_rows"), F.col("stored").eqNullSafe(F.col("right")).alias("alike"))
@@ -31,14 +36,15 @@ def compare_buckets(stored: DataFrame, right: DataFrame, part: str, key: str) ->
 def compare_rows(stored: DataFrame, right: DataFrame, buckets: DataFrame, part: str, key: str) -> DataFrame:
     """Per ``part``: stored rows, and those missing, changed or surplus in the buckets that differ.
 
-    A surplus row repeats its ``key`` or has one that the right table lacks in that part.
+    A surplus row repeats its ``key`` or has one that the right table lacks in that part. Rows are compared by hashes
+    of all their values, so only these and the keys are shuffled.
     """
     different = buckets.filter(~F.col("alike")).select(F.col(part).alias("_part"), F.col("bucket").alias("_bucket"))
 
     def rows(df: DataFrame, name: str) -> DataFrame:
         own = df.withColumn("_own", _bucket(key)).join(F.broadcast(different), F.col(part).eqNullSafe(F.col("_part")) & (F.col("_own") == F.col("_bucket")), "left_semi").drop("_own")
-        values = F.struct(*df.columns)
-        return own.groupBy(part, key).agg(F.count(F.lit(1)).alias(f"{name}_n"), F.min(values).alias(f"{name}_least"), F.max(values).alias(f"{name}_most"))
+        values = F.struct(*[h.alias(f"mark_{i}") for i, h in enumerate(_row_marks(df))])
+        return own.select(part, key, values.alias("_row")).groupBy(part, key).agg(F.count(F.lit(1)).alias(f"{name}_n"), F.min("_row").alias(f"{name}_least"), F.max("_row").alias(f"{name}_most"))
 
     j = rows(stored, "stored").join(rows(right, "right"), [part, key], "full_outer")
     both = F.col("stored_n").isNotNull() & F.col("right_n").isNotNull()
