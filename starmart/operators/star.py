@@ -42,12 +42,22 @@ def course_revenue_impact(fact: DataFrame, dim_course: DataFrame) -> DataFrame:
             .withColumnRenamed("total_discount", "total_discounts"))
 
 
+def _short(table: DataFrame, *keys: str) -> DataFrame:
+    """The table with hashed keys as bytes, which take half the room of their digits in a shuffle."""
+    return table.withColumns({c: F.unhex(c) for c in keys})
+
+
 def student_voucher_usage(fact: DataFrame, dim_student: DataFrame) -> DataFrame:
-    """Distinct vouchers used and total savings per student full name and country."""
-    return (fact_totals(fact, "student_key", "voucher_key").join(dim_student, "student_key")
-            .groupBy("full_name", "country").agg(
-                F.count_distinct("voucher_key").alias("vouchers_used"),
-                F.sum("total_discount").cast(MONEY_SUM).alias("total_savings")))
+    """Distinct vouchers used and total savings per student full name and country.
+
+    A student uses most vouchers once, so adding up the fact by student and voucher first would only be one more shuffle.
+    """
+    used = _short(fact.select("student_key", "voucher_key", "discount_applied"), "student_key", "voucher_key")
+    students = _short(dim_student.select("student_key", "full_name", "country"), "student_key")
+    return (used.join(students, "student_key").groupBy("full_name", "country", "voucher_key")
+            .agg(F.sum("discount_applied").alias("savings")).groupBy("full_name", "country").agg(
+                F.count("voucher_key").alias("vouchers_used"),
+                F.sum("savings").cast(MONEY_SUM).alias("total_savings")))
 
 
 CUBE = ("year", "category", "country", "voucher_type")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from starmart.plans.catalog import JOBS
@@ -81,3 +83,8 @@ def test_a_subtree_s_courses_are_chosen_before_copies_are_removed(spark, sf_smal
     plan = _plan(JOBS["category_subtree_revenue"](spark, sf_small))
     semi = max(i for i, line in enumerate(plan.split("\n")) if "LeftSemi" in line)
     assert any("redemption_id" in line and "hashpartitioning" in line for line in plan.split("\n")[:semi])
+
+
+def test_stored_redemptions_are_dealt_out_by_student_once(spark, sf_small):
+    plan = _plan(JOBS["star_student_voucher_usage"](spark, sf_small))
+    assert not re.search(r"hashpartitioning\(student_key#\d+, voucher_key", plan)
