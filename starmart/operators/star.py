@@ -7,9 +7,7 @@ partial row per task) and joined to the dimensions afterwards.
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MONEY_SUM = "decimal(20,2)"
@@ -69,22 +67,37 @@ def sales_cube(fact: DataFrame, dim_voucher: DataFrame, dim_student: DataFrame,
 
     ``grouped_by`` names the subset; its other columns are null. Redemptions that lack one of
     the four dimension rows are left out.
+
+    Each join replaces a key by the value it stands for, and the join to students leaves all rows of a student in one
+    task. There, one row of each student is marked for every subset, so that distinct students are sums of marks, and
+    subtotals are made from a table with one row for each combination of the four values.
     """
-    per = fact_totals(fact, "redemption_date_key", "voucher_key", "student_key", "course_key")
     days = dim_date.select(F.col("date_key").alias("redemption_date_key"), F.year("full_date").alias("year"))
-    joined = (per.join(days, "redemption_date_key").join(dim_voucher.select("voucher_key", "voucher_type"), "voucher_key")
-              .join(dim_course.select("course_key", "category"), "course_key")
-              .join(dim_student.select("student_key", "country"), "student_key"))
-    grain = joined.groupBy(*CUBE, "student_key").agg(*_totals())
+    rows = _short(fact.join(F.broadcast(days), "redemption_date_key").select(
+        "year", "voucher_key", "course_key", "student_key", "course_price_at_redemption", "discount_applied"), "voucher_key", "course_key", "student_key")
+    joined = (rows.join(_short(dim_voucher.select("voucher_key", "voucher_type"), "voucher_key"), "voucher_key").drop("voucher_key")
+              .join(_short(dim_course.select("course_key", "category"), "course_key"), "course_key").drop("course_key")
+              .join(_short(dim_student.select("student_key", "country"), "student_key"), "student_key"))
     # A student has one country, so students without regard to country are the sum of those per country.
-    rest = [c for c in CUBE if c != "country"]
-    sets = [["country", *subset] for size in range(len(rest) + 1) for subset in combinations(rest, size)]
-    names = F.array_compact(F.array(*[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE]))
-    per_country = grain.groupingSets(sets, *CUBE).agg(names.alias("names"), *_totals(), F.count_distinct("student_key").alias("students"))
-    both = per_country.withColumn("by_country", F.explode(F.array(F.lit(True), F.lit(False)))).withColumns({
-        "grouped_by": F.array_join(F.when(F.col("by_country"), F.col("names")).otherwise(F.array_remove("names", "country")), ","),
-        "country": F.when(F.col("by_country"), F.col("country"))})
-    return (both.groupBy("grouped_by", *CUBE).agg(*_totals(), F.sum("students").alias("students"))
+    # Subsets that begin alike follow each other, the longest first: they share a sort.
+    subsets = [("year", "category", "voucher_type"), ("year", "category"), ("year",), (),
+               ("category", "voucher_type"), ("category",), ("voucher_type", "year"), ("voucher_type",)]
+    marked = joined.withColumn("marks", F.lit(0))  # a bit for each subset
+    for at, subset in enumerate(subsets):
+        own = Window.partitionBy("student_key", "country", *subset).orderBy(F.lit(1))
+        marked = marked.withColumn("marks", F.col("marks") + F.when(F.row_number().over(own) == 1, 1 << at).otherwise(0))
+    cells = marked.groupBy(*CUBE).agg(
+        F.count(F.lit(1)).alias("redemptions"), F.sum("course_price_at_redemption").alias("gross_revenue"), F.sum("discount_applied").alias("total_discount"),
+        *[F.sum(F.getbit("marks", F.lit(at)).cast("long")).alias(f"students_{at}") for at in range(len(subsets))])
+
+    def subtotal(at: int, by_country: bool) -> F.Column:
+        kept = [c for c in CUBE if c in subsets[at] or c == "country" and by_country]
+        return F.struct(F.lit(",".join(kept)).alias("grouped_by"), F.col(f"students_{at}").alias("students"),
+                        *[(F.col(c) if c in kept else F.lit(None).cast(cells.schema[c].dataType)).alias(c) for c in CUBE])
+
+    both = F.array(*[subtotal(at, by_country) for at in range(len(subsets)) for by_country in (True, False)])
+    return (cells.select("redemptions", "gross_revenue", "total_discount", F.inline(both)).groupBy("grouped_by", *CUBE)
+            .agg(*_totals(), F.sum("students").alias("students"))
             .select("grouped_by", *CUBE, "redemptions", "students", "gross_revenue", "total_discount"))
 
 

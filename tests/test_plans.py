@@ -85,6 +85,10 @@ def test_a_subtree_s_courses_are_chosen_before_copies_are_removed(spark, sf_smal
     assert any("redemption_id" in line and "hashpartitioning" in line for line in plan.split("\n")[:semi])
 
 
+def test_the_cube_shuffles_no_copies_of_rows_for_its_subtotals(spark, sf_small):
+    assert "Expand" not in _plan(JOBS["star_sales_cube"](spark, sf_small))
+
+
 def test_stored_redemptions_are_dealt_out_by_student_once(spark, sf_small):
     plan = _plan(JOBS["star_student_voucher_usage"](spark, sf_small))
     assert not re.search(r"hashpartitioning\(student_key#\d+, voucher_key", plan)
