@@ -180,13 +180,14 @@ def start_sales_after_change_stream(spark: SparkSession, landing_dir: str, chang
 
     Either stream may run ahead of the other; each keeps what the other may still need. A change waits under every day
     that counts for it, so both sides meet on voucher and day, and a hot voucher's redemptions are spread over its days.
+    Repeated deliveries are removed from what was found, which is far less to remember than every redemption.
     """
-    changes = arriving(spark, changes_dir, VOUCHER_CHANGES).select("voucher_id", "changed_at").dropDuplicates(["voucher_id", "changed_at"])
+    changes = arriving(spark, changes_dir, VOUCHER_CHANGES).select("voucher_id", "changed_at")
     day = F.date_from_unix_date(F.floor(F.unix_micros("changed_at") / F.lit(86_400_000_000)).cast("int"))
     waiting = changes.select("voucher_id", "changed_at", day.alias("_day"), F.explode(F.sequence(F.lit(1), F.lit(days))).alias("days_after")).select(
         "voucher_id", "changed_at", "days_after", F.date_add("_day", F.col("days_after")).alias("redemption_date"))
-    sales = arriving(spark, landing_dir).select("redemption_id", "voucher_id", "redemption_date").dropDuplicates(["redemption_id"])
-    found = waiting.join(sales, ["voucher_id", "redemption_date"]).select("voucher_id", "changed_at", "redemption_id", "days_after")
+    sales = arriving(spark, landing_dir).select("redemption_id", "voucher_id", "redemption_date")
+    found = waiting.join(sales, ["voucher_id", "redemption_date"]).select("voucher_id", "changed_at", "redemption_id", "days_after").dropDuplicates()
     return _run(found.writeStream.format("parquet").option("path", sink_dir), checkpoint_location, trigger_once)
 
 

@@ -76,3 +76,16 @@ def test_late_redemptions_join_spells_and_restarts_lose_nothing(spark, sf_small,
     assert sorted(map(str, found.collect())) == sorted(map(str, buying_spells(raw).select(*found.columns).collect()))
     expected = duckdb_connection(sf_small).execute(reference_sql()["stream_sales_after_voucher_change"]).fetchall()
     assert expected and compare([tuple(r) for r in spark.read.parquet(sales).collect()], expected) is None
+
+
+def test_only_redemptions_after_a_change_are_remembered_for_repeats(spark, sf_small, tmp_path):
+    raw, changes = read_source(spark, sf_small, "raw_voucher_redemptions"), read_source(spark, sf_small, "voucher_changes")
+    redemptions_dir, changes_dir, sales = (str(tmp_path / n) for n in ("redemptions", "changes", "sales"))
+    _deliver(raw.unionByName(raw), redemptions_dir)
+    _deliver(changes.unionByName(changes), changes_dir)
+    query = streams.start_sales_after_change_stream(spark, redemptions_dir, changes_dir, sales, str(tmp_path / "state"))
+    streams.run_to_end(query, timeout_s=300)
+    found = [tuple(r) for r in spark.read.parquet(sales).collect()]
+    assert found and len(found) == len(set(found))
+    remembered = [s["numRowsTotal"] for s in query.lastProgress["stateOperators"] if s["operatorName"] == "dedupe"]
+    assert remembered == [len(found)]
