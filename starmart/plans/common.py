@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.session import bound_tasks
 from starmart.sources.scan import read_source
 
 # Reporting date of the current extract: the day after its last redemption date.
@@ -17,8 +18,9 @@ LOAD_TIME = dt.datetime(2026, 12, 15, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 def load(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """Staged (declared-schema) DataFrames of the named raw tables."""
+    bound_tasks(spark)
     return [read_source(spark, data_dir, t) for t in tables]
 
 
 def load_one(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_source(spark, data_dir, table)
+    return load(spark, data_dir, table)[0]

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import star
 from starmart.plans.marts import build_star_schema
-from starmart.session import scratch_path
+from starmart.session import bound_tasks, scratch_path
 
 FACT = "fact_voucher_redemption"
 
 
 def stored_marts(spark: SparkSession, data_dir: str, marts_dir: str | None, *names: str) -> list[DataFrame]:
     """The named marts as stored."""
+    bound_tasks(spark)
     if marts_dir is None:
         marts_dir = scratch_path(spark, "star")
         build_star_schema(spark, data_dir, marts_dir, marts=names)

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from starmart.plans.catalog import JOBS
+from starmart.session import SHUFFLED_AT_ONCE
 
 PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                 "MapInPandas", "PythonMapInArrow")
@@ -92,3 +93,14 @@ def test_the_cube_shuffles_no_copies_of_rows_for_its_subtotals(spark, sf_small):
 def test_stored_redemptions_are_dealt_out_by_student_once(spark, sf_small):
     plan = _plan(JOBS["star_student_voucher_usage"](spark, sf_small))
     assert not re.search(r"hashpartitioning\(student_key#\d+, voucher_key", plan)
+
+
+@pytest.mark.parametrize("own, kept", [("64MB", SHUFFLED_AT_ONCE), ("1m", 1 << 20)])
+def test_tasks_take_a_bounded_part_of_a_shuffle(spark, sf_small, own, kept):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, own)
+    JOBS["student_voucher_usage"](spark, sf_small)
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name))
+    spark.conf.set(name, before)
+    assert size == kept
