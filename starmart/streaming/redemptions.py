@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.facts import fact_voucher_redemption
 from starmart.operators.history import buying_spells, merge_spells
+from starmart.session import SHUFFLED_AT_ONCE
 from starmart.sources.schemas import RAW_REDEMPTIONS, VOUCHER_CHANGES, TableSpec
 from starmart.sources.sinks import COMPRESSION
 from starmart.streaming import versioned
@@ -43,12 +44,17 @@ SPELLS_SCHEMA = "student_id long, first_date date, last_date date, redemptions l
 
 
 def arriving(spark: SparkSession, landing_dir: str, table: TableSpec = RAW_REDEMPTIONS,
-             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of a table's rows as files with them land in ``landing_dir``."""
+             max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Streaming DataFrame of a table's rows as files with them land in ``landing_dir``.
+
+    A micro-batch takes as many files, or as many bytes of them, as given (at least one file); else all that wait.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     reader = spark.readStream.schema(table.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(landing_dir)
 
 
@@ -62,8 +68,13 @@ def _run(writer, checkpoint_location: str, trigger_once: bool) -> StreamingQuery
 def start_fact_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
                       checkpoint_location: str, trigger_once: bool = True,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append fact rows of arriving redemptions to a Parquet sink partitioned by year."""
-    rows = arriving(spark, landing_dir, max_files_per_trigger=max_files_per_trigger).dropDuplicates(["redemption_id"])
+    """Append fact rows of arriving redemptions to a Parquet sink partitioned by year.
+
+    The sink sorts a task's fact rows by year, and they are many times larger than the files they come from. So unless
+    ``max_files_per_trigger`` is given, a micro-batch takes ``SHUFFLED_AT_ONCE`` bytes for each task, however much waits.
+    """
+    at_once = SHUFFLED_AT_ONCE * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = arriving(spark, landing_dir, max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=at_once).dropDuplicates(["redemption_id"])
     writer = fact_voucher_redemption(rows).writeStream.format("parquet").option("path", sink_dir).option("compression", COMPRESSION).partitionBy("redemption_year")
     return _run(writer, checkpoint_location, trigger_once)
 

@@ -62,6 +62,18 @@ def test_rows_far_behind_the_newest_one_count_and_repeats_do_not(spark, sf_small
     assert ids == sorted(r[0] for r in raw.select("redemption_id").collect())
 
 
+def test_a_micro_batch_of_facts_takes_a_bounded_part_of_what_waits(spark, sf_small, tmp_path, monkeypatch):
+    raw = read_source(spark, sf_small, "raw_voucher_redemptions").distinct()
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "fact")
+    for part in range(3):
+        _deliver(raw.filter(F.col("redemption_id") % 3 == part), landing)
+    monkeypatch.setattr(streams, "SHUFFLED_AT_ONCE", 1)
+    query = streams.start_fact_stream(spark, landing, out, str(tmp_path / "ckpt"))
+    streams.run_to_end(query, timeout_s=300)
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 3
+    assert streams.read_fact_sink(spark, out).count() == raw.count()
+
+
 def test_late_redemptions_join_spells_and_restarts_lose_nothing(spark, sf_small, tmp_path):
     """The older half of the redemptions and changes arrives last, each part after a restart."""
     raw, changes = read_source(spark, sf_small, "raw_voucher_redemptions"), read_source(spark, sf_small, "voucher_changes")
