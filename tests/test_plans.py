@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import pytest
@@ -104,3 +105,16 @@ def test_tasks_take_a_bounded_part_of_a_shuffle(spark, sf_small, own, kept):
     size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name))
     spark.conf.set(name, before)
     assert size == kept
+
+
+def test_shuffles_of_larger_tables_start_with_more_partitions(spark, sf_small, monkeypatch):
+    name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    monkeypatch.setattr("starmart.session.SHUFFLED_AT_ONCE", 1 << 10)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    plan = _plan(JOBS["student_voucher_usage"](spark, sf_small))
+    files = sum(os.path.getsize(f"{sf_small}/{table}.parquet") for table in ("raw_voucher_redemptions", "raw_students"))
+    spark.conf.set(size, before)
+    spark.conf.unset(name)
+    numbers = [int(n) for n in re.findall(r"hashpartitioning\(redemption_id#\d+L, (\d+)\)", plan)]
+    assert numbers and min(numbers) * (1 << 10) >= 2 * files
