@@ -17,11 +17,12 @@ FACT = "fact_voucher_redemption"
 
 def stored_marts(spark: SparkSession, data_dir: str, marts_dir: str | None, *names: str) -> list[DataFrame]:
     """The named marts as stored."""
-    bound_tasks(spark)
     if marts_dir is None:
         marts_dir = scratch_path(spark, "star")
         build_star_schema(spark, data_dir, marts_dir, marts=names)
-    return [spark.read.parquet(f"{marts_dir.rstrip('/')}/{name}") for name in names]
+    paths = [f"{marts_dir.rstrip('/')}/{name}" for name in names]
+    bound_tasks(spark, *paths)
+    return [spark.read.parquet(path) for path in paths]
 
 
 def star_voucher_utilization(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
