@@ -118,3 +118,13 @@ def test_shuffles_of_larger_tables_start_with_more_partitions(spark, sf_small, m
     spark.conf.unset(name)
     numbers = [int(n) for n in re.findall(r"hashpartitioning\(redemption_id#\d+L, (\d+)\)", plan)]
     assert numbers and min(numbers) * (1 << 10) >= 2 * files
+
+
+def test_tasks_read_a_bounded_part_of_the_files(spark, sf_small):
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "128MB")
+    JOBS["student_voucher_usage"](spark, sf_small)
+    size = spark.conf.get(name)
+    spark.conf.set(name, before)
+    assert size == str(32 << 20)
