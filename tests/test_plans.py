@@ -128,3 +128,19 @@ def test_tasks_read_a_bounded_part_of_the_files(spark, sf_small):
     size = spark.conf.get(name)
     spark.conf.set(name, before)
     assert size == str(32 << 20)
+
+
+@pytest.mark.parametrize("name", ["monthly_revenue_by_country"])
+def test_more_redemptions_make_more_tasks_and_not_larger_ones(spark, sf_small, monkeypatch, name):
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes"]
+    number = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = [spark.conf.get(size) for size in sizes]
+    for most in ("SHUFFLED_AT_ONCE", "READ_AT_ONCE"):
+        monkeypatch.setattr(f"starmart.session.{most}", 1 << 14)
+    JOBS[name](spark, sf_small)
+    found, partitions = [spark.conf.get(size) for size in sizes], int(spark.conf.get(number, "1"))
+    for size, value in zip(sizes, before, strict=True):
+        spark.conf.set(size, value)
+    spark.conf.unset(number)
+    assert found == [str(1 << 14)] * 2
+    assert partitions * (1 << 14) >= 2 * os.path.getsize(f"{sf_small}/raw_voucher_redemptions.parquet")
