@@ -130,7 +130,7 @@ def test_tasks_read_a_bounded_part_of_the_files(spark, sf_small):
     assert size == str(32 << 20)
 
 
-@pytest.mark.parametrize("name", ["monthly_revenue_by_country", "order_total_reconciliation", "voucher_monthly_snapshot", "course_popularity", "refresh_star_schema"])
+@pytest.mark.parametrize("name", ["monthly_revenue_by_country", "order_total_reconciliation", "voucher_monthly_snapshot", "course_popularity", "refresh_star_schema", "publish_tested_marts"])
 def test_more_redemptions_make_more_tasks_and_not_larger_ones(spark, sf_small, monkeypatch, name):
     sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes"]
     number = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
